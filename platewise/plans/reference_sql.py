@@ -1,0 +1,268 @@
+"""Independent SQL statements of what the core models return, for DuckDB.
+
+Each constant is one self-contained query over the raw tables registered as views under their
+own names (``org``, ``listing_orders``, ...). The tests run them in DuckDB and compare the
+result with the Spark jobs. Shared pieces (text parsing, the staging models) are written once
+as SQL fragments and spliced into the statements.
+"""
+
+from __future__ import annotations
+
+# Characters removed at both ends of text: ASCII white space, NEL and Unicode separators.
+_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+_TS_RE = (r"\d{4}-\d{2}-\d{2}(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
+          r"(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?")
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _date(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast({col} AS DATE) END)"
+
+
+def _ts(col: str) -> str:
+    d = f"try_cast(substr({col}, 1, 10) AS DATE)"
+    h = f"(CASE WHEN length({col}) >= 16 THEN try_cast(substr({col}, 12, 2) AS BIGINT) ELSE 0 END)"
+    mi = f"(CASE WHEN length({col}) >= 16 THEN try_cast(substr({col}, 15, 2) AS BIGINT) ELSE 0 END)"
+    s = (f"(CASE WHEN length({col}) >= 16 AND substr({col}, 17, 1) = ':' "
+         f"THEN try_cast(substr({col}, 18, 2) AS BIGINT) ELSE 0 END)")
+    frac = f"regexp_extract({col}, '^[^.]*\\.(\\d+)', 1)"
+    us = f"(CASE WHEN {frac} <> '' THEN CAST(rpad(substr({frac}, 1, 6), 6, '0') AS BIGINT) ELSE 0 END)"
+    off = f"regexp_extract({col}, '([+-])(\\d{{2}}):(\\d{{2}})$', 0)"
+    off_s = (f"(CASE WHEN length({col}) >= 16 AND {off} <> '' THEN "
+             f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+             f"(CAST(substr({off}, 2, 2) AS BIGINT) * 3600 + CAST(substr({off}, 5, 2) AS BIGINT) * 60) ELSE 0 END)")
+    micros = f"((date_diff('day', DATE '1970-01-01', {d}) * 86400 + {h} * 3600 + {mi} * 60 + {s} - {off_s}) * 1000000 + {us})"
+    return (f"(CASE WHEN regexp_full_match({col}, '{_TS_RE}') AND {d} IS NOT NULL "
+            f"THEN make_timestamp({micros}) END)")
+
+
+def _ratio(n: str, d: str) -> str:
+    return f"(CASE WHEN ({d}) > 0 THEN ((20000 * ({n}) + ({d})) // (2 * ({d})))::DOUBLE / 10000 END)"
+
+
+STG_ORG_CTE = f"""stg_org AS (
+  SELECT id AS org_id, {_strip('name')} AS org_name, ts AS created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, name ASC NULLS FIRST) AS rn
+    FROM (SELECT *, {_ts('"timestamp"')} AS ts FROM org WHERE id IS NOT NULL)) WHERE rn = 1)"""
+
+STG_PLATFORM_CTE = f"""stg_platform AS (
+  SELECT id AS platform_id, {_strip('"group"')} AS platform_group, {_strip('name')} AS platform_name,
+         upper({_strip('country')}) AS country_code
+  FROM platform WHERE id IS NOT NULL)"""
+
+STG_OUTLET_CTE = f"""stg_outlet AS (
+  SELECT id AS outlet_id, org_id, {_strip('name')} AS outlet_name, latitude, longitude, ts AS created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, name ASC NULLS FIRST,
+           org_id ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn
+    FROM (SELECT *, {_ts('"timestamp"')} AS ts FROM outlet
+          WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180))
+  WHERE rn = 1)"""
+
+STG_LISTING_CTE = f"""stg_listing AS (
+  SELECT id AS listing_id, outlet_id, platform_id, ts AS created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, outlet_id ASC NULLS FIRST,
+           platform_id ASC NULLS FIRST) AS rn
+    FROM (SELECT *, {_ts('"timestamp"')} AS ts FROM listing WHERE id IS NOT NULL)) WHERE rn = 1)"""
+
+STG_ORDERS_CTE = f"""stg_orders AS (
+  SELECT order_id, listing_id, p AS placed_at, CAST(p AS DATE) AS order_date, status FROM (
+    SELECT order_id, listing_id, coalesce({_ts('placed_at')}, TIMESTAMP '1970-01-01 00:00:00') AS p,
+           lower({_strip('status')}) AS status
+    FROM listing_orders WHERE order_id IS NOT NULL AND listing_id IS NOT NULL))"""
+
+STG_ORDERS_DAILY_CTE = f"""stg_orders_daily AS (
+  SELECT order_date, listing_id, daily_orders, snapshot_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_date, listing_id
+           ORDER BY snapshot_at DESC NULLS LAST, daily_orders DESC NULLS LAST) AS rn
+    FROM (SELECT {_date('"date"')} AS order_date, listing_id, orders AS daily_orders,
+                 {_ts('"timestamp"')} AS snapshot_at
+          FROM orders_daily WHERE "date" IS NOT NULL AND listing_id IS NOT NULL)
+    WHERE order_date IS NOT NULL) WHERE rn = 1)"""
+
+STG_RANK_CTE = f"""stg_rank AS (
+  SELECT listing_id, rank_date, snapshot_at, is_online, "rank" FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id, rank_date, snapshot_at
+           ORDER BY "rank" ASC, is_online DESC NULLS LAST) AS rn
+    FROM (SELECT listing_id, {_date('"date"')} AS rank_date, {_ts('"timestamp"')} AS snapshot_at, is_online, "rank"
+          FROM rank_snapshots WHERE listing_id IS NOT NULL AND "date" IS NOT NULL AND "rank" >= 0)
+    WHERE rank_date IS NOT NULL) WHERE rn = 1)"""
+
+STG_RATINGS_AGG_CTE = f"""stg_ratings_agg AS (
+  SELECT rating_date, listing_id, rating_count, average_rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY rating_date, listing_id
+           ORDER BY rating_count DESC, average_rating DESC) AS rn
+    FROM (SELECT {_date('"date"')} AS rating_date, listing_id, cnt_ratings AS rating_count,
+                 avg_rating AS average_rating
+          FROM ratings_agg WHERE "date" IS NOT NULL AND listing_id IS NOT NULL AND cnt_ratings >= 0
+                AND avg_rating BETWEEN 0 AND 5)
+    WHERE rating_date IS NOT NULL) WHERE rn = 1)"""
+
+STG_WEATHER_CTE = """stg_weather AS (
+  SELECT outlet_id, timezone('UTC', "timestamp") AS weather_timestamp,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS weather_date,
+         CAST(hour(timezone('UTC', "timestamp")) AS BIGINT) AS weather_hour,
+         wind_speed_10m, temperature_2m, relative_humidity_2m
+  FROM weather WHERE outlet_id IS NOT NULL AND "timestamp" IS NOT NULL)"""
+
+DAILY_ORDER_COUNTS_CTE = """daily_order_counts AS (
+  SELECT order_date, listing_id, count(DISTINCT order_id) AS actual_orders,
+         count(DISTINCT CASE WHEN status = 'completed' THEN order_id END) AS completed_orders,
+         count(DISTINCT CASE WHEN status = 'cancelled' THEN order_id END) AS cancelled_orders
+  FROM stg_orders GROUP BY order_date, listing_id)"""
+
+INT_DAILY_ORDERS_CTE = """int_daily_orders AS (
+  SELECT coalesce(t.order_date, c.order_date) AS order_date, coalesce(t.listing_id, c.listing_id) AS listing_id,
+         CAST(coalesce(t.daily_orders, 0) AS BIGINT) AS aggregated_orders,
+         CAST(coalesce(c.actual_orders, 0) AS BIGINT) AS actual_orders,
+         CAST(coalesce(c.completed_orders, 0) AS BIGINT) AS completed_orders,
+         CAST(coalesce(c.cancelled_orders, 0) AS BIGINT) AS cancelled_orders
+  FROM stg_orders_daily t FULL OUTER JOIN daily_order_counts c
+    ON t.order_date = c.order_date AND t.listing_id = c.listing_id)"""
+
+INT_DAILY_RANK_CTE = """int_daily_rank AS (
+  SELECT rank_date, listing_id, avg("rank") AS avg_daily_rank, CAST(min("rank") AS BIGINT) AS min_daily_rank,
+         CAST(max("rank") AS BIGINT) AS max_daily_rank, count(*) AS rank_snapshot_count,
+         count(*) FILTER (WHERE is_online) AS online_snapshot_count,
+         count(*) FILTER (WHERE NOT is_online) AS offline_snapshot_count,
+         count(*) FILTER (WHERE is_online) > 0 AS was_online_any_time
+  FROM stg_rank GROUP BY rank_date, listing_id)"""
+
+INT_DAILY_RATINGS_CTE = """int_daily_ratings AS (
+  SELECT rating_date, listing_id, rating_count AS cumulative_rating_count,
+         average_rating AS cumulative_average_rating,
+         rating_count - lag(rating_count, 1, 0) OVER w AS daily_rating_count_delta,
+         average_rating - lag(average_rating) OVER w AS daily_rating_delta
+  FROM stg_ratings_agg WINDOW w AS (PARTITION BY listing_id ORDER BY rating_date))"""
+
+INT_DAILY_WEATHER_CTE = """int_daily_weather AS (
+  SELECT weather_date, outlet_id, avg(wind_speed_10m) AS avg_wind_speed, max(wind_speed_10m) AS max_wind_speed,
+         avg(temperature_2m) AS avg_temperature, min(temperature_2m) AS min_temperature,
+         max(temperature_2m) AS max_temperature, avg(relative_humidity_2m) AS avg_humidity,
+         max(relative_humidity_2m) AS max_humidity, count(*) AS weather_reading_count
+  FROM stg_weather GROUP BY weather_date, outlet_id)"""
+
+INT_HOURLY_WEATHER_CTE = """int_hourly_weather AS (
+  SELECT weather_date, weather_hour, outlet_id, avg(wind_speed_10m) AS avg_wind_speed,
+         avg(temperature_2m) AS avg_temperature, avg(relative_humidity_2m) AS avg_humidity,
+         count(*) AS reading_count
+  FROM stg_weather GROUP BY weather_date, weather_hour, outlet_id)"""
+
+DATE_SPINE_CTE = """date_spine AS (
+  SELECT DISTINCT report_date FROM (
+    SELECT order_date AS report_date FROM int_daily_orders UNION ALL
+    SELECT rating_date FROM int_daily_ratings UNION ALL
+    SELECT rank_date FROM int_daily_rank))"""
+
+LISTING_DATE_GRID_CTE = """listing_date_grid AS (
+  SELECT s.report_date, l.listing_id, l.outlet_id, l.platform_id
+  FROM stg_listing l JOIN date_spine s ON s.report_date >= CAST(l.created_at AS DATE)
+  WHERE l.created_at IS NOT NULL)"""
+
+DAILY_REPORTING_CTE = f"""daily_reporting AS (
+  SELECT g.report_date, g.listing_id, g.outlet_id, g.platform_id, org.org_id, org.org_name,
+         o.outlet_name, o.latitude AS outlet_latitude, o.longitude AS outlet_longitude,
+         p.platform_name, p.platform_group, p.country_code,
+         coalesce(d.aggregated_orders, 0) AS aggregated_orders, coalesce(d.actual_orders, 0) AS actual_orders,
+         coalesce(d.completed_orders, 0) AS completed_orders, coalesce(d.cancelled_orders, 0) AS cancelled_orders,
+         {_ratio('coalesce(d.completed_orders, 0)', 'coalesce(d.actual_orders, 0)')} AS completion_rate,
+         r.cumulative_rating_count, r.cumulative_average_rating,
+         CAST(coalesce(r.daily_rating_count_delta, 0) AS BIGINT) AS daily_new_ratings, r.daily_rating_delta,
+         k.avg_daily_rank, k.min_daily_rank AS best_rank_of_day, k.max_daily_rank AS worst_rank_of_day,
+         k.was_online_any_time AS was_online,
+         {_ratio('k.online_snapshot_count', 'k.rank_snapshot_count')} AS online_percentage,
+         w.avg_temperature, w.min_temperature, w.max_temperature, w.avg_wind_speed, w.max_wind_speed,
+         w.avg_humidity, w.max_humidity, w.weather_reading_count,
+         CASE WHEN coalesce(r.cumulative_average_rating, 0) < 3.5 THEN 'Low'
+              WHEN coalesce(r.cumulative_average_rating, 0) < 4.2 THEN 'Medium' ELSE 'High' END AS rating_tier,
+         CASE WHEN coalesce(d.actual_orders, 0) = 0 THEN 'No Orders' WHEN d.actual_orders < 10 THEN 'Low Volume'
+              WHEN d.actual_orders < 50 THEN 'Medium Volume' ELSE 'High Volume' END AS order_volume_tier,
+         CASE WHEN w.avg_temperature IS NULL THEN 'No Data' WHEN w.avg_temperature < 10 THEN 'Cold'
+              WHEN w.avg_temperature < 25 THEN 'Moderate' ELSE 'Hot' END AS temperature_category,
+         CASE WHEN w.avg_wind_speed IS NULL THEN 'No Data' WHEN w.avg_wind_speed < 10 THEN 'Calm'
+              WHEN w.avg_wind_speed < 30 THEN 'Moderate Wind' ELSE 'Strong Wind' END AS wind_category,
+         CAST((SELECT max(report_date) FROM date_spine) + INTERVAL 1 DAY AS TIMESTAMP) AS loaded_at
+  FROM listing_date_grid g
+  LEFT JOIN stg_outlet o ON g.outlet_id = o.outlet_id
+  LEFT JOIN stg_org org ON o.org_id = org.org_id
+  LEFT JOIN stg_platform p ON g.platform_id = p.platform_id
+  LEFT JOIN int_daily_orders d ON g.report_date = d.order_date AND g.listing_id = d.listing_id
+  LEFT JOIN int_daily_ratings r ON g.report_date = r.rating_date AND g.listing_id = r.listing_id
+  LEFT JOIN int_daily_rank k ON g.report_date = k.rank_date AND g.listing_id = k.listing_id
+  LEFT JOIN int_daily_weather w ON g.report_date = w.weather_date AND g.outlet_id = w.outlet_id)"""
+
+LISTING_DIRECTORY_CTE = """listing_directory AS (
+  SELECT l.listing_id, l.outlet_id, l.platform_id, l.created_at, o.outlet_name, o.latitude, o.longitude,
+         org.org_id, org.org_name, p.platform_name, p.platform_group, p.country_code
+  FROM stg_listing l
+  LEFT JOIN stg_outlet o ON l.outlet_id = o.outlet_id
+  LEFT JOIN stg_org org ON o.org_id = org.org_id
+  LEFT JOIN stg_platform p ON l.platform_id = p.platform_id)"""
+
+# Which fragments each fragment reads, so a statement includes exactly what it needs.
+_CTES = {
+    "stg_org": (STG_ORG_CTE, []),
+    "stg_platform": (STG_PLATFORM_CTE, []),
+    "stg_outlet": (STG_OUTLET_CTE, []),
+    "stg_listing": (STG_LISTING_CTE, []),
+    "stg_orders": (STG_ORDERS_CTE, []),
+    "stg_orders_daily": (STG_ORDERS_DAILY_CTE, []),
+    "stg_rank": (STG_RANK_CTE, []),
+    "stg_ratings_agg": (STG_RATINGS_AGG_CTE, []),
+    "stg_weather": (STG_WEATHER_CTE, []),
+    "daily_order_counts": (DAILY_ORDER_COUNTS_CTE, ["stg_orders"]),
+    "int_daily_orders": (INT_DAILY_ORDERS_CTE, ["stg_orders_daily", "daily_order_counts"]),
+    "int_daily_rank": (INT_DAILY_RANK_CTE, ["stg_rank"]),
+    "int_daily_ratings": (INT_DAILY_RATINGS_CTE, ["stg_ratings_agg"]),
+    "int_daily_weather": (INT_DAILY_WEATHER_CTE, ["stg_weather"]),
+    "int_hourly_weather": (INT_HOURLY_WEATHER_CTE, ["stg_weather"]),
+    "date_spine": (DATE_SPINE_CTE, ["int_daily_orders", "int_daily_ratings", "int_daily_rank"]),
+    "listing_date_grid": (LISTING_DATE_GRID_CTE, ["stg_listing", "date_spine"]),
+    "listing_directory": (LISTING_DIRECTORY_CTE, ["stg_listing", "stg_outlet", "stg_org", "stg_platform"]),
+    "daily_reporting": (DAILY_REPORTING_CTE, ["listing_date_grid", "stg_outlet", "stg_org", "stg_platform",
+                                              "int_daily_orders", "int_daily_ratings", "int_daily_rank",
+                                              "int_daily_weather"]),
+}
+
+
+def with_models(body: str, *models: str) -> str:
+    """``WITH <the named models and everything they read> <body>``."""
+    order: list[str] = []
+
+    def visit(name: str) -> None:
+        if name in order:
+            return
+        for dep in _CTES[name][1]:
+            visit(dep)
+        order.append(name)
+
+    for name in models:
+        visit(name)
+    return "WITH " + ",\n".join(_CTES[n][0] for n in order) + "\n" + body
+
+
+def _model(name: str) -> str:
+    return with_models(f"SELECT * FROM {name}", name)
+
+
+STG_ORG_SQL = _model("stg_org")
+STG_PLATFORM_SQL = _model("stg_platform")
+STG_OUTLET_SQL = _model("stg_outlet")
+STG_LISTING_SQL = _model("stg_listing")
+STG_ORDERS_SQL = _model("stg_orders")
+STG_ORDERS_DAILY_SQL = _model("stg_orders_daily")
+STG_RANK_SQL = _model("stg_rank")
+STG_RATINGS_AGG_SQL = _model("stg_ratings_agg")
+STG_WEATHER_SQL = _model("stg_weather")
+DAILY_ORDER_COUNTS_SQL = _model("daily_order_counts")
+INT_DAILY_ORDERS_SQL = _model("int_daily_orders")
+INT_DAILY_RANK_SQL = _model("int_daily_rank")
+INT_DAILY_RATINGS_SQL = _model("int_daily_ratings")
+INT_DAILY_WEATHER_SQL = _model("int_daily_weather")
+INT_HOURLY_WEATHER_SQL = _model("int_hourly_weather")
+DATE_SPINE_SQL = _model("date_spine")
+LISTING_DATE_GRID_SQL = _model("listing_date_grid")
+LISTING_DIRECTORY_SQL = _model("listing_directory")
+DAILY_REPORTING_SQL = _model("daily_reporting")
