@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import report
+from platewise.plans import quality, report, summaries
 from platewise.plans.models import Models
 from platewise.sources.raw import RawTables
 
@@ -100,3 +100,105 @@ def listing_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_reporting(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The flagship report; ``loaded_at`` stamps the rows (default: end of the last report day)."""
     return report.build_daily_reporting(_models(spark, source_dir), loaded_at)
+
+
+# Summaries of the report and the order models.
+
+def _report(spark: SparkSession, source_dir: str) -> tuple[Models, DataFrame]:
+    m = _models(spark, source_dir)
+    return m, report.build_daily_reporting(m)
+
+
+def platform_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.platform_daily_summary(_report(spark, source_dir)[1])
+
+
+def org_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.org_monthly_summary(_report(spark, source_dir)[1])
+
+
+def weekly_listing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.weekly_listing_summary(_report(spark, source_dir)[1])
+
+
+def rolling_completion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.rolling_completion_rate(_report(spark, source_dir)[1])
+
+
+def top_listings_per_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.top_listings_per_platform(_report(spark, source_dir)[1])
+
+
+def totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.totals_reconciliation(_models(spark, source_dir).int_daily_orders)
+
+
+def order_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.order_status_breakdown(_models(spark, source_dir).stg_orders)
+
+
+def order_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return summaries.order_hour_profile(m.stg_orders, m.stg_listing)
+
+
+def orders_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.orders_rollup(_report(spark, source_dir)[1])
+
+
+def org_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.org_platform_mix(_report(spark, source_dir)[1])
+
+
+def orders_by_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.orders_by_temperature(_report(spark, source_dir)[1])
+
+
+def offline_with_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.offline_with_orders(_report(spark, source_dir)[1])
+
+
+def invalid_outlet_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.invalid_outlet_coordinates(_report(spark, source_dir)[1])
+
+
+# Data checks.
+
+def raw_not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_not_null_violations(_models(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_models(spark, source_dir))
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_keys(_models(spark, source_dir))
+
+
+def order_status_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_status_violations(_models(spark, source_dir))
+
+
+def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    m, r = _report(spark, source_dir)
+    return quality.range_violations(m, r)
+
+
+def duplicate_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    m, r = _report(spark, source_dir)
+    return quality.duplicate_grain(m, r)
+
+
+def future_dated_rows(spark: SparkSession, source_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Daily model rows dated after ``today`` (default: the current UTC date)."""
+    return quality.future_dated_rows(_models(spark, source_dir), today)
+
+
+def raw_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_format_violations(_models(spark, source_dir))
+
+
+def quality_suite(spark: SparkSession, source_dir: str, today: dt.date | None = None) -> DataFrame:
+    m, r = _report(spark, source_dir)
+    return quality.quality_suite(m, r, today)

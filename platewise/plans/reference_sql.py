@@ -266,3 +266,184 @@ DATE_SPINE_SQL = _model("date_spine")
 LISTING_DATE_GRID_SQL = _model("listing_date_grid")
 LISTING_DIRECTORY_SQL = _model("listing_directory")
 DAILY_REPORTING_SQL = _model("daily_reporting")
+
+
+# Summaries of the report and of the order models.
+
+PLATFORM_DAILY_SUMMARY_SQL = with_models(f"""
+SELECT report_date, platform_id, count(*) AS listings, count(*) FILTER (WHERE actual_orders > 0) AS active_listings,
+       CAST(sum(actual_orders) AS BIGINT) AS actual_orders, CAST(sum(completed_orders) AS BIGINT) AS completed_orders,
+       CAST(sum(cancelled_orders) AS BIGINT) AS cancelled_orders,
+       {_ratio('sum(completed_orders)', 'sum(actual_orders)')} AS completion_rate, avg(avg_daily_rank) AS avg_rank
+FROM daily_reporting GROUP BY report_date, platform_id""", "daily_reporting")
+
+ORG_MONTHLY_SUMMARY_SQL = with_models(f"""
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, org_id, count(DISTINCT listing_id) AS listings,
+       CAST(sum(actual_orders) AS BIGINT) AS actual_orders, CAST(sum(completed_orders) AS BIGINT) AS completed_orders,
+       CAST(sum(cancelled_orders) AS BIGINT) AS cancelled_orders,
+       CAST(sum(aggregated_orders) AS BIGINT) AS aggregated_orders,
+       {_ratio('sum(completed_orders)', 'sum(actual_orders)')} AS completion_rate,
+       CAST(sum(daily_new_ratings) AS BIGINT) AS new_ratings
+FROM daily_reporting GROUP BY 1, 2""", "daily_reporting")
+
+WEEKLY_LISTING_SUMMARY_SQL = with_models("""
+SELECT listing_id, CAST(date_trunc('week', report_date) AS DATE) AS week_start, count(*) AS report_days,
+       CAST(sum(actual_orders) AS BIGINT) AS actual_orders, CAST(sum(completed_orders) AS BIGINT) AS completed_orders,
+       CAST(sum(cancelled_orders) AS BIGINT) AS cancelled_orders,
+       CAST(sum(aggregated_orders) AS BIGINT) AS aggregated_orders,
+       avg(online_percentage) AS avg_online_percentage, min(best_rank_of_day) AS best_rank
+FROM daily_reporting GROUP BY 1, 2""", "daily_reporting")
+
+ROLLING_COMPLETION_RATE_SQL = with_models(f"""
+SELECT listing_id, report_date, c AS completed_7d, a AS actual_7d, {_ratio('c', 'a')} AS rate_7d FROM (
+  SELECT a.listing_id, a.report_date, CAST(sum(b.completed_orders) AS BIGINT) AS c,
+         CAST(sum(b.actual_orders) AS BIGINT) AS a
+  FROM daily_reporting a JOIN daily_reporting b
+    ON a.listing_id = b.listing_id AND b.report_date BETWEEN a.report_date - 6 AND a.report_date
+  GROUP BY a.listing_id, a.report_date, a.platform_id, a.platform_name, a.platform_group, a.country_code)""",
+                                          "daily_reporting")
+
+TOP_LISTINGS_PER_PLATFORM_SQL = with_models("""
+SELECT platform_id, month, position, listing_id, orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform_id, month ORDER BY orders DESC, listing_id ASC) AS position
+  FROM (SELECT platform_id, CAST(date_trunc('month', report_date) AS DATE) AS month, listing_id,
+               CAST(sum(actual_orders) AS BIGINT) AS orders
+        FROM daily_reporting GROUP BY 1, 2, 3))
+WHERE position <= 10""", "daily_reporting")
+
+TOTALS_RECONCILIATION_SQL = with_models("""
+SELECT order_date, listing_id, aggregated_orders, actual_orders, aggregated_orders - actual_orders AS difference,
+       CASE WHEN actual_orders <> 0 THEN (aggregated_orders - actual_orders) / actual_orders END AS relative_difference
+FROM int_daily_orders WHERE aggregated_orders <> actual_orders AND order_date <> DATE '1970-01-01'""",
+                                        "int_daily_orders")
+
+ORDER_STATUS_BREAKDOWN_SQL = with_models("""
+SELECT order_date, listing_id,
+       count(DISTINCT order_id) FILTER (WHERE status = 'completed') AS completed,
+       count(DISTINCT order_id) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(DISTINCT order_id) FILTER (WHERE status = 'pending') AS pending,
+       count(DISTINCT order_id) FILTER (WHERE status = 'processing') AS processing,
+       count(DISTINCT order_id) FILTER (WHERE status NOT IN ('completed', 'cancelled', 'pending', 'processing'))
+         AS other_status,
+       count(DISTINCT order_id) FILTER (WHERE status IS NULL) AS missing_status,
+       count(DISTINCT order_id) AS total
+FROM stg_orders GROUP BY order_date, listing_id""", "stg_orders")
+
+ORDER_HOUR_PROFILE_SQL = with_models(f"""
+SELECT platform_id, weekday, hour, n AS orders, c AS cancelled, {_ratio('c', 'n')} AS cancel_share FROM (
+  SELECT l.platform_id, CAST(isodow(o.placed_at) AS BIGINT) AS weekday, CAST(hour(o.placed_at) AS BIGINT) AS hour,
+         count(DISTINCT o.order_id) AS n, count(DISTINCT o.order_id) FILTER (WHERE o.status = 'cancelled') AS c
+  FROM stg_orders o LEFT JOIN stg_listing l ON o.listing_id = l.listing_id
+  WHERE o.placed_at <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY 1, 2, 3)""", "stg_orders", "stg_listing")
+
+ORDERS_ROLLUP_SQL = with_models("""
+SELECT CASE grouping(org_id, outlet_id, listing_id) WHEN 0 THEN 'listing' WHEN 1 THEN 'outlet'
+            WHEN 3 THEN 'org' ELSE 'total' END AS level,
+       org_id, outlet_id, listing_id, CAST(sum(actual_orders) AS BIGINT) AS actual_orders,
+       CAST(sum(completed_orders) AS BIGINT) AS completed_orders
+FROM daily_reporting GROUP BY ROLLUP (org_id, outlet_id, listing_id)""", "daily_reporting")
+
+ORG_PLATFORM_MIX_SQL = with_models("SELECT org_id, t AS total_orders, " + ", ".join(
+    _ratio(f"p{p}", "t") + f" AS share_p{p}" for p in range(1, 7)) + ", " + _ratio(
+    "t - " + " - ".join(f"p{p}" for p in range(1, 7)), "t") + """ AS share_other FROM (
+  SELECT org_id, sum(actual_orders) AS t, """ + ", ".join(
+    f"sum(CASE WHEN platform_id = {p} THEN actual_orders ELSE 0 END) AS p{p}" for p in range(1, 7)) + """
+  FROM daily_reporting GROUP BY org_id) WHERE t > 0""", "daily_reporting")
+
+ORDERS_BY_TEMPERATURE_SQL = with_models("""
+SELECT platform_id, temperature_category, count(*) AS listing_days, avg(actual_orders) AS avg_actual_orders,
+       CASE WHEN sum(actual_orders) <> 0 THEN sum(cancelled_orders) / sum(actual_orders) END AS cancel_share
+FROM daily_reporting GROUP BY 1, 2""", "daily_reporting")
+
+OFFLINE_WITH_ORDERS_SQL = with_models("""
+SELECT report_date, listing_id, platform_id, actual_orders, online_percentage, avg_daily_rank
+FROM daily_reporting WHERE actual_orders > 0 AND was_online = false""", "daily_reporting")
+
+INVALID_OUTLET_COORDINATES_SQL = with_models("""
+SELECT DISTINCT outlet_id, outlet_latitude, outlet_longitude FROM daily_reporting
+WHERE outlet_latitude IS NULL OR outlet_longitude IS NULL OR outlet_latitude NOT BETWEEN -90 AND 90
+   OR outlet_longitude NOT BETWEEN -180 AND 180""", "daily_reporting")
+
+
+# Data checks.
+
+RAW_NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS failures FROM {t}"
+    for t, c in [("listing", "id"), ("listing_orders", "order_id"), ("listing_orders", "listing_id"),
+                 ("orders_daily", "date"), ("orders_daily", "listing_id"), ("org", "id"), ("outlet", "id"),
+                 ("outlet", "org_id"), ("platform", "id"), ("rank_snapshots", "listing_id"), ("rank_snapshots", "date"),
+                 ("ratings_agg", "date"), ("ratings_agg", "listing_id"), ("weather", "outlet_id"),
+                 ("weather", "timestamp")])
+
+DUPLICATE_KEYS_SQL = with_models(" UNION ALL ".join(
+    f"SELECT '{r}' AS relation, '{c}' AS column_name, CAST({c} AS BIGINT) AS value, count(*) AS occurrences "
+    f"FROM {r} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for r, c in [("listing", "id"), ("listing_orders", "order_id"), ("org", "id"), ("outlet", "id"),
+                 ("platform", "id"), ("stg_listing", "listing_id"), ("stg_orders", "order_id"),
+                 ("stg_outlet", "outlet_id"), ("stg_org", "org_id"), ("stg_platform", "platform_id")]),
+    "stg_listing", "stg_orders", "stg_outlet", "stg_org", "stg_platform")
+
+ORPHAN_KEYS_SQL = with_models(" UNION ALL ".join(
+    f"SELECT '{ch}' AS child_model, '{c}' AS child_column, CAST({c} AS BIGINT) AS value, count(*) AS occurrences "
+    f"FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {c}"
+    for ch, c, p, pc in [("stg_listing", "outlet_id", "stg_outlet", "outlet_id"),
+                         ("stg_listing", "platform_id", "stg_platform", "platform_id"),
+                         ("stg_orders", "listing_id", "stg_listing", "listing_id"),
+                         ("stg_orders_daily", "listing_id", "stg_listing", "listing_id"),
+                         ("stg_outlet", "org_id", "stg_org", "org_id")]),
+    "stg_listing", "stg_outlet", "stg_platform", "stg_orders", "stg_orders_daily", "stg_org")
+
+ORDER_STATUS_VIOLATIONS_SQL = with_models("""
+SELECT status, count(*) AS occurrences FROM stg_orders
+WHERE status IS NOT NULL AND status NOT IN ('completed', 'cancelled', 'pending', 'processing') GROUP BY status""",
+                                          "stg_orders")
+
+RANGE_VIOLATIONS_SQL = with_models(" UNION ALL ".join(
+    f"SELECT '{r}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS failures FROM {r}"
+    for r, c, cond in [("stg_orders_daily", "daily_orders", "daily_orders < 0"),
+                       ("stg_outlet", "latitude", "latitude NOT BETWEEN -90 AND 90"),
+                       ("stg_outlet", "longitude", "longitude NOT BETWEEN -180 AND 180"),
+                       ("stg_ratings_agg", "average_rating", "average_rating NOT BETWEEN 0 AND 5"),
+                       ("daily_reporting", "completion_rate", "completion_rate NOT BETWEEN 0 AND 1"),
+                       ("daily_reporting", "cumulative_average_rating", "cumulative_average_rating NOT BETWEEN 0 AND 5")]),
+    "stg_orders_daily", "stg_outlet", "stg_ratings_agg", "daily_reporting")
+
+DUPLICATE_GRAIN_SQL = with_models(" UNION ALL ".join(
+    f"SELECT '{r}' AS relation, {d} AS date_value, CAST({i} AS BIGINT) AS id_value, count(*) AS occurrences "
+    f"FROM {r} GROUP BY {d}, {i} HAVING count(*) > 1"
+    for r, d, i in [("int_daily_orders", "order_date", "listing_id"), ("int_daily_ratings", "rating_date", "listing_id"),
+                    ("int_daily_rank", "rank_date", "listing_id"), ("int_daily_weather", "weather_date", "outlet_id"),
+                    ("daily_reporting", "report_date", "listing_id")]),
+    "int_daily_orders", "int_daily_ratings", "int_daily_rank", "int_daily_weather", "daily_reporting")
+
+
+def future_dated_rows_sql(today: str = "current_date") -> str:
+    """Rows of the daily models dated after ``today`` (an SQL date expression)."""
+    return with_models(" UNION ALL ".join(
+        f"SELECT {d} AS date_value, '{s}' AS source FROM {r} WHERE {d} > {today}"
+        for r, d, s in [("int_daily_orders", "order_date", "orders"), ("int_daily_ratings", "rating_date", "ratings"),
+                        ("int_daily_rank", "rank_date", "ranks"), ("int_daily_weather", "weather_date", "weather")]),
+        "int_daily_orders", "int_daily_ratings", "int_daily_rank", "int_daily_weather")
+
+
+FUTURE_DATED_ROWS_SQL = future_dated_rows_sql()
+
+_STRICT_TS_RE = r"\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+
+def _format_ok_sql(c: str, kind: str) -> str:
+    if kind == "date":
+        return f"{_date(c)} IS NOT NULL"
+    if kind == "timestamp":
+        return f"(regexp_full_match({c}, '{_STRICT_TS_RE}') AND try_cast(substr({c}, 1, 10) AS DATE) IS NOT NULL)"
+    return f"{_ts(c)} IS NOT NULL"
+
+
+RAW_FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(\"{c}\") AS checked, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND NOT coalesce({_format_ok_sql(chr(34) + c + chr(34), k)}, false))"
+    f" AS failures FROM {t}"
+    for t, c, k in [("org", "timestamp", "date"), ("orders_daily", "date", "date"), ("rank_snapshots", "date", "date"),
+                    ("ratings_agg", "date", "date"), ("outlet", "timestamp", "timestamp"),
+                    ("listing", "timestamp", "timestamp"), ("orders_daily", "timestamp", "timestamp"),
+                    ("rank_snapshots", "timestamp", "timestamp"), ("listing_orders", "placed_at", "placed_at")])
