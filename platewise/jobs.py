@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import quality, report, summaries
+from platewise.plans import activity, history, quality, report, summaries, weather
 from platewise.plans.models import Models
 from platewise.sources.raw import RawTables
 
@@ -202,3 +202,86 @@ def raw_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, source_dir: str, today: dt.date | None = None) -> DataFrame:
     m, r = _report(spark, source_dir)
     return quality.quality_suite(m, r, today)
+
+
+# History, lineage and activity.
+
+def outlet_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.outlet_history(_models(spark, source_dir).raw["outlet"])
+
+
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.listing_history(_models(spark, source_dir).raw["listing"])
+
+
+def restatement_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.restatement_log(_models(spark, source_dir).raw["orders_daily"])
+
+
+def report_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.report_lag_profile(_models(spark, source_dir).raw["orders_daily"])
+
+
+def duplicate_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.duplicate_order_report(_models(spark, source_dir).raw["listing_orders"])
+
+
+def late_snapshot_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.late_snapshot_report(_models(spark, source_dir).stg_rank)
+
+
+def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _models(spark, source_dir).raw
+    return history.data_freshness(raw["listing_orders"], raw["orders_daily"], raw["rank_snapshots"],
+                                  raw["ratings_agg"], raw["weather"])
+
+
+def backfill_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _models(spark, source_dir).raw
+    return history.backfill_date_range(raw["listing_orders"], raw["orders_daily"], raw["rank_snapshots"],
+                                       raw["ratings_agg"])
+
+
+def dropped_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.dropped_fact_rows(_models(spark, source_dir))
+
+
+def ratings_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return activity.ratings_as_of(report.listing_date_grid(m), m.stg_ratings_agg)
+
+
+def online_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.online_streaks(_models(spark, source_dir).int_daily_rank)
+
+
+def listing_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.listing_activity_span(_models(spark, source_dir).stg_orders)
+
+
+def rating_change_per_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.rating_change_per_listing(_models(spark, source_dir).int_daily_ratings)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    m, r = _report(spark, source_dir)
+    return activity.cohort_retention(m.stg_listing, r)
+
+
+# Weather-side models.
+
+def weather_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.weather_locations(_models(spark, source_dir).raw["outlet"])
+
+
+def weather_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.weather_coverage_gaps(_models(spark, source_dir).stg_weather)
+
+
+def weather_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.weather_dedup(_models(spark, source_dir).stg_weather)
+
+
+def orders_with_hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return weather.orders_with_hourly_weather(m.stg_orders, m.stg_listing, m.int_hourly_weather)

@@ -447,3 +447,160 @@ RAW_FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
                     ("ratings_agg", "date", "date"), ("outlet", "timestamp", "timestamp"),
                     ("listing", "timestamp", "timestamp"), ("orders_daily", "timestamp", "timestamp"),
                     ("rank_snapshots", "timestamp", "timestamp"), ("listing_orders", "placed_at", "placed_at")])
+
+
+# History, lineage and activity.
+
+OUTLET_HISTORY_SQL = f"""
+SELECT outlet_id, org_id, outlet_name, latitude, longitude, valid_from,
+       lead(valid_from) OVER (PARTITION BY outlet_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY outlet_id ORDER BY valid_from) IS NULL AS is_current
+FROM (SELECT id AS outlet_id, org_id, {_strip('name')} AS outlet_name, latitude, longitude, ts AS valid_from FROM (
+        SELECT *, row_number() OVER (PARTITION BY id, ts ORDER BY name ASC NULLS FIRST, org_id ASC NULLS FIRST,
+               latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn
+        FROM (SELECT *, {_ts('"timestamp"')} AS ts FROM outlet
+              WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+        WHERE ts IS NOT NULL) WHERE rn = 1)"""
+
+LISTING_HISTORY_SQL = f"""
+SELECT listing_id, outlet_id, platform_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY listing_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY listing_id ORDER BY valid_from) IS NULL AS is_current
+FROM (SELECT id AS listing_id, outlet_id, platform_id, ts AS valid_from FROM (
+        SELECT *, row_number() OVER (PARTITION BY id, ts ORDER BY outlet_id ASC NULLS FIRST,
+               platform_id ASC NULLS FIRST) AS rn
+        FROM (SELECT *, {_ts('"timestamp"')} AS ts FROM listing WHERE id IS NOT NULL) WHERE ts IS NOT NULL)
+      WHERE rn = 1)"""
+
+_REPORTS_CTE = f"""WITH reports AS (
+  SELECT * FROM (SELECT {_date('"date"')} AS order_date, listing_id, orders, {_ts('"timestamp"')} AS reported_at
+                 FROM orders_daily WHERE "date" IS NOT NULL AND listing_id IS NOT NULL AND "timestamp" IS NOT NULL)
+  WHERE order_date IS NOT NULL AND reported_at IS NOT NULL)"""
+
+RESTATEMENT_LOG_SQL = _REPORTS_CTE + """
+SELECT order_date, listing_id, reports, first_reported_at, last_reported_at, first_total, last_total,
+       last_total - first_total AS net_change,
+       CAST(floor(date_diff('second', CAST(order_date + 1 AS TIMESTAMP), last_reported_at) / 3600) AS BIGINT) AS hours_late
+FROM (SELECT order_date, listing_id, count(*) AS reports, min(reported_at) AS first_reported_at,
+             max(reported_at) AS last_reported_at,
+             arg_min_null(orders, (reported_at, orders IS NULL, -orders)) AS first_total,
+             arg_max_null(orders, (reported_at, orders IS NOT NULL, orders)) AS last_total
+      FROM reports GROUP BY order_date, listing_id)"""
+
+REPORT_LAG_PROFILE_SQL = _REPORTS_CTE + """
+SELECT order_date, CAST(date_diff('day', order_date, CAST(reported_at AS DATE)) AS BIGINT) AS lag_days,
+       count(*) AS reports, count(DISTINCT listing_id) AS listings
+FROM reports GROUP BY 1, 2"""
+
+DUPLICATE_ORDER_REPORT_SQL = f"""
+SELECT order_id, count(*) AS "rows", count(*) - count(DISTINCT (order_id, listing_id, placed_at, status)) AS exact_repeats,
+       count(DISTINCT lower({_strip('status')})) AS statuses, count(DISTINCT listing_id) AS listings,
+       count(DISTINCT placed_at) AS placements
+FROM listing_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2"""
+
+LATE_SNAPSHOT_REPORT_SQL = with_models("""
+SELECT listing_id, rank_date, snapshot_at,
+       CAST(date_diff('day', rank_date, CAST(snapshot_at AS DATE)) AS BIGINT) AS days_late
+FROM stg_rank WHERE snapshot_at IS NOT NULL AND CAST(snapshot_at AS DATE) <> rank_date""", "stg_rank")
+
+DATA_FRESHNESS_SQL = f"""
+SELECT 'listing_orders' AS source, max({_ts('placed_at')}) AS latest_at, count(*) AS "rows" FROM listing_orders
+UNION ALL SELECT 'orders_daily', max({_ts('"timestamp"')}), count(*) FROM orders_daily
+UNION ALL SELECT 'rank_snapshots', max({_ts('"timestamp"')}), count(*) FROM rank_snapshots
+UNION ALL SELECT 'ratings_agg', CAST(max({_date('"date"')}) AS TIMESTAMP), count(*) FROM ratings_agg
+UNION ALL SELECT 'weather', max(timezone('UTC', "timestamp")), count(*) FROM weather"""
+
+BACKFILL_DATE_RANGE_SQL = f"""
+SELECT strftime(min(d), '%Y-%m-%d') AS min_date, strftime(max(d), '%Y-%m-%d') AS max_date FROM (
+  SELECT CAST({_ts('placed_at')} AS DATE) AS d FROM listing_orders
+  UNION ALL SELECT {_date('"date"')} FROM orders_daily
+  UNION ALL SELECT {_date('"date"')} FROM rank_snapshots
+  UNION ALL SELECT {_date('"date"')} FROM ratings_agg)"""
+
+DROPPED_FACT_ROWS_SQL = with_models("""
+SELECT source, reason, count(*) AS "rows", count(DISTINCT listing_id) AS listings FROM (
+  SELECT f.source, f.listing_id,
+         CASE WHEN f.d = DATE '1970-01-01' THEN 'placeholder_date' WHEN l.listing_id IS NULL THEN 'unknown_listing'
+              WHEN l.created_at IS NULL THEN 'no_created_at' ELSE 'before_created' END AS reason
+  FROM (SELECT 'orders' AS source, order_date AS d, listing_id FROM daily_order_counts
+        UNION ALL SELECT 'totals', order_date, listing_id FROM stg_orders_daily
+        UNION ALL SELECT 'ratings', rating_date, listing_id FROM int_daily_ratings
+        UNION ALL SELECT 'ranks', rank_date, listing_id FROM int_daily_rank) f
+  LEFT JOIN stg_listing l ON f.listing_id = l.listing_id
+  WHERE l.listing_id IS NULL OR l.created_at IS NULL OR f.d < CAST(l.created_at AS DATE))
+GROUP BY source, reason""", "daily_order_counts", "stg_orders_daily", "int_daily_ratings", "int_daily_rank",
+                                    "stg_listing")
+
+RATINGS_AS_OF_SQL = with_models("""
+SELECT g.report_date, g.listing_id, r.rating_date AS as_of_date, r.rating_count, r.average_rating,
+       CAST(date_diff('day', r.rating_date, g.report_date) AS BIGINT) AS days_stale
+FROM listing_date_grid g ASOF LEFT JOIN stg_ratings_agg r
+  ON g.listing_id = r.listing_id AND g.report_date >= r.rating_date""", "listing_date_grid", "stg_ratings_agg")
+
+ONLINE_STREAKS_SQL = with_models("""
+SELECT listing_id, min(rank_date) AS start_date, max(rank_date) AS end_date,
+       CAST(date_diff('day', min(rank_date), max(rank_date)) + 1 AS BIGINT) AS days
+FROM (SELECT listing_id, rank_date,
+             date_diff('day', DATE '1970-01-01', rank_date)
+               - row_number() OVER (PARTITION BY listing_id ORDER BY rank_date) AS grp
+      FROM int_daily_rank WHERE was_online_any_time)
+GROUP BY listing_id, grp""", "int_daily_rank")
+
+LISTING_ACTIVITY_SPAN_SQL = with_models("""
+SELECT listing_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT order_date) AS active_days, count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'completed') AS completed
+FROM stg_orders WHERE placed_at <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY listing_id""", "stg_orders")
+
+RATING_CHANGE_PER_LISTING_SQL = with_models("""
+SELECT listing_id, first_date, last_date, first_average, last_average, last_average - first_average AS average_change,
+       first_count, last_count, last_count - first_count AS count_change, observed_days FROM (
+  SELECT listing_id, min(rating_date) AS first_date, max(rating_date) AS last_date,
+         arg_min(cumulative_average_rating, rating_date) AS first_average,
+         arg_max(cumulative_average_rating, rating_date) AS last_average,
+         arg_min(cumulative_rating_count, rating_date) AS first_count,
+         arg_max(cumulative_rating_count, rating_date) AS last_count, count(*) AS observed_days
+  FROM int_daily_ratings GROUP BY listing_id) WHERE observed_days >= 2""", "int_daily_ratings")
+
+COHORT_RETENTION_SQL = with_models(f"""
+, cohorts AS (SELECT listing_id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month
+              FROM stg_listing WHERE created_at IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', report_date) AS DATE) AS week_start FROM daily_reporting),
+active AS (SELECT c.cohort_month, a.week_start, count(*) AS active_listings
+           FROM (SELECT DISTINCT listing_id, CAST(date_trunc('week', report_date) AS DATE) AS week_start
+                 FROM daily_reporting WHERE actual_orders > 0) a JOIN cohorts c USING (listing_id)
+           GROUP BY 1, 2)
+SELECT s.cohort_month, w.week_start, s.cohort_size, coalesce(a.active_listings, 0) AS active_listings,
+       {_ratio('coalesce(a.active_listings, 0)', 's.cohort_size')} AS retention
+FROM sizes s JOIN weeks w ON s.cohort_month <= w.week_start
+LEFT JOIN active a ON a.cohort_month = s.cohort_month AND a.week_start = w.week_start""",
+                                   "stg_listing", "daily_reporting").replace("\n, cohorts AS", ",\ncohorts AS", 1)
+
+
+# Weather-side models.
+
+WEATHER_LOCATIONS_SQL = """
+SELECT id AS outlet_id, latitude, longitude FROM outlet WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+WEATHER_COVERAGE_GAPS_SQL = with_models("""
+SELECT * FROM (SELECT outlet_id, weather_date, count(DISTINCT weather_hour) AS distinct_hours, count(*) AS readings,
+                      24 - count(DISTINCT weather_hour) AS missing_hours,
+                      count(*) - count(DISTINCT weather_hour) AS extra_readings
+               FROM stg_weather GROUP BY 1, 2)
+WHERE missing_hours > 0 OR extra_readings > 0""", "stg_weather")
+
+WEATHER_DEDUP_SQL = with_models("""
+SELECT outlet_id, weather_timestamp, weather_date, weather_hour, wind_speed_10m, temperature_2m, relative_humidity_2m
+FROM (SELECT *, row_number() OVER (PARTITION BY outlet_id, weather_timestamp ORDER BY
+        (temperature_2m IS NULL)::INT + (relative_humidity_2m IS NULL)::INT + (wind_speed_10m IS NULL)::INT,
+        temperature_2m ASC NULLS LAST, relative_humidity_2m ASC NULLS LAST, wind_speed_10m ASC NULLS LAST) AS rn
+      FROM stg_weather) WHERE rn = 1""", "stg_weather")
+
+ORDERS_WITH_HOURLY_WEATHER_SQL = with_models("""
+SELECT o.order_id, o.listing_id, o.placed_at, l.outlet_id, h.avg_temperature, h.avg_wind_speed, h.avg_humidity
+FROM (SELECT DISTINCT order_id, listing_id, placed_at FROM stg_orders
+      WHERE placed_at <> TIMESTAMP '1970-01-01 00:00:00') o
+LEFT JOIN stg_listing l ON o.listing_id = l.listing_id
+LEFT JOIN int_hourly_weather h ON h.outlet_id = l.outlet_id AND h.weather_date = CAST(o.placed_at AS DATE)
+  AND h.weather_hour = hour(o.placed_at)""", "stg_orders", "stg_listing", "int_hourly_weather")
