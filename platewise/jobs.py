@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import activity, history, quality, report, summaries, weather
+from platewise.plans import activity, analytics, history, quality, report, summaries, weather
 from platewise.plans.models import Models
 from platewise.sources.raw import RawTables
 
@@ -285,3 +285,35 @@ def weather_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_with_hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return weather.orders_with_hourly_weather(m.stg_orders, m.stg_listing, m.int_hourly_weather)
+
+
+# Analyses.
+
+def weather_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weather_sensitivity(_report(spark, source_dir)[1])
+
+
+def order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_anomalies(_report(spark, source_dir)[1])
+
+
+def rank_orders_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rank_orders_correlation(_report(spark, source_dir)[1])
+
+
+def colocated_outlet_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.colocated_outlet_groups(_models(spark, source_dir).stg_outlet)
+
+
+def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return analytics.approx_distinct_orders(m.stg_orders, m.stg_listing)
+
+
+def approx_rank_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return analytics.approx_rank_quantiles(m.stg_rank, m.stg_listing)
+
+
+def heavy_hitter_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.heavy_hitter_listings(_models(spark, source_dir).stg_orders)

@@ -1,0 +1,44 @@
+"""Frequent items in one pass with bounded error (Misra-Gries summaries)."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for b in batches:
+            seen += len(b)
+            vc = b["item"].dropna().astype("int64").value_counts()
+            counts = counts.add(vc, fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                # Subtract the (capacity+1)-th largest count from every counter and drop the
+                # ones that reach zero: each unit removed is shared by capacity+1 items, so no
+                # count is under-estimated by more than seen / (capacity + 1).
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        out = pd.DataFrame({"item": counts.index.astype("int64"), "count": counts.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({"item": [0], "count": [seen], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, int]:
+    """Estimated counts of the items of ``column`` that may be frequent, and the row count.
+
+    Every task summarises its partition in at most ``capacity`` counters; the summaries are
+    merged by key. An item's estimate is never above its true count and at most
+    ``rows / (capacity + 1)`` below it. Rows with a NULL item count in the total only.
+    """
+    summaries = df.select(F.col(column).alias("item")).mapInPandas(
+        _summarise(capacity), "item long, count long, is_total boolean").checkpoint()
+    total = summaries.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    est = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("est"))
+    return est, int(total)

@@ -604,3 +604,25 @@ FROM (SELECT DISTINCT order_id, listing_id, placed_at FROM stg_orders
 LEFT JOIN stg_listing l ON o.listing_id = l.listing_id
 LEFT JOIN int_hourly_weather h ON h.outlet_id = l.outlet_id AND h.weather_date = CAST(o.placed_at AS DATE)
   AND h.weather_hour = hour(o.placed_at)""", "stg_orders", "stg_listing", "int_hourly_weather")
+
+
+# Analyses with an exact answer.
+
+ORDER_ANOMALIES_SQL = with_models("""
+SELECT listing_id, report_date, actual_orders, baseline_rows, baseline_mean, baseline_std,
+       (actual_orders - baseline_mean) / baseline_std AS z_score
+FROM (SELECT listing_id, report_date, actual_orders,
+             count(*) OVER w AS baseline_rows, avg(actual_orders) OVER w AS baseline_mean,
+             stddev_pop(actual_orders) OVER w AS baseline_std
+      FROM daily_reporting
+      WINDOW w AS (PARTITION BY listing_id ORDER BY report_date
+                   RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+WHERE baseline_rows >= 14 AND baseline_std > 0 AND abs((actual_orders - baseline_mean) / baseline_std) >= 3""",
+                                  "daily_reporting")
+
+RANK_ORDERS_CORRELATION_SQL = with_models("""
+SELECT listing_id, n AS n_days, CASE WHEN vr > 0 AND vo > 0 THEN c END AS correlation
+FROM (SELECT listing_id, count(*) AS n, var_pop(avg_daily_rank) AS vr, var_pop(actual_orders) AS vo,
+             corr(avg_daily_rank, actual_orders) AS c
+      FROM daily_reporting WHERE avg_daily_rank IS NOT NULL GROUP BY listing_id)
+WHERE n >= 10""", "daily_reporting")
