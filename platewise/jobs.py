@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import activity, analytics, history, quality, report, summaries, weather
+from platewise.plans import activity, analytics, history, quality, refresh, report, summaries, weather
 from platewise.plans.models import Models
+from platewise.session import new_work_dir
 from platewise.sources.raw import RawTables
+from platewise.sources.tables import ensure_database
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -317,3 +319,33 @@ def approx_rank_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def heavy_hitter_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.heavy_hitter_listings(_models(spark, source_dir).stg_orders)
+
+
+# Operational jobs that write: each run uses a fresh folder under the shared work folder.
+
+def _fresh_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    path = new_work_dir(spark, purpose)
+    return "platewise_" + path.rsplit("/", 1)[-1][:16], path
+
+
+def weather_response_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten the stored weather answers, export them and append them to a weather table."""
+    raw = RawTables.from_folder(spark, source_dir)
+    database, path = _fresh_database(spark, "weather_response_load")
+    ensure_database(spark, database, f"{path}/{database}.db")
+    readings, _ = refresh.load_weather_responses(spark, raw["weather_responses"], f"{path}/exports",
+                                                 f"{database}.weather", "responses", f"{database}.weather_rejects")
+    return readings
+
+
+def publish_models(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Register the models as views over the raw tables and store the report as a table."""
+    database, path = _fresh_database(spark, "publish_models")
+    return refresh.publish_models(spark, _models(spark, source_dir), database, loaded_at, f"{path}/{database}.db")
+
+
+def daily_reporting_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                           loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Merge the report rows touched since the last run into the stored report."""
+    state = state_dir or new_work_dir(spark, "daily_reporting_upsert")
+    return refresh.daily_reporting_upsert(spark, _models(spark, source_dir), state, loaded_at)

@@ -626,3 +626,28 @@ FROM (SELECT listing_id, count(*) AS n, var_pop(avg_daily_rank) AS vr, var_pop(a
              corr(avg_daily_rank, actual_orders) AS c
       FROM daily_reporting WHERE avg_daily_rank IS NOT NULL GROUP BY listing_id)
 WHERE n >= 10""", "daily_reporting")
+
+
+# Loading stored weather answers.
+
+WEATHER_RESPONSE_LOAD_SQL = f"""
+WITH parsed AS (
+  SELECT request_id, outlet_id, status_code, body,
+         CASE WHEN json_valid(body) THEN try_cast(json_extract(body, '$.hourly.time') AS VARCHAR[]) END AS t,
+         CASE WHEN json_valid(body) THEN try_cast(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) END AS temp,
+         CASE WHEN json_valid(body) THEN try_cast(json_extract(body, '$.hourly.relative_humidity_2m') AS DOUBLE[]) END AS hum,
+         CASE WHEN json_valid(body) THEN try_cast(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) END AS wind
+  FROM weather_responses),
+accepted AS (
+  SELECT * FROM parsed
+  WHERE status_code = 200 AND body IS NOT NULL AND t IS NOT NULL AND temp IS NOT NULL AND hum IS NOT NULL
+    AND wind IS NOT NULL AND len(temp) >= len(t) AND len(hum) >= len(t) AND len(wind) >= len(t)),
+readings AS (
+  SELECT outlet_id, t[i] AS tt, temp[i] AS temperature_2m, hum[i] AS relative_humidity_2m, wind[i] AS wind_speed_10m
+  FROM accepted, generate_series(1, len(t)) AS g(i))
+SELECT outlet_id, date_trunc('millisecond', {_ts('tt')}) AS "timestamp", temperature_2m, relative_humidity_2m,
+       wind_speed_10m
+FROM readings WHERE {_ts('tt')} IS NOT NULL"""
+
+# After one run into an empty store, the stored report is the report over the whole input.
+DAILY_REPORTING_UPSERT_SQL = DAILY_REPORTING_SQL
