@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import activity, analytics, history, quality, refresh, report, summaries, weather
+from platewise.plans import activity, analytics, history, learning, quality, refresh, report, summaries, weather
 from platewise.plans.models import Models
 from platewise.session import new_work_dir
 from platewise.sources.raw import RawTables
@@ -349,3 +349,18 @@ def daily_reporting_upsert(spark: SparkSession, source_dir: str, state_dir: str
     """Merge the report rows touched since the last run into the stored report."""
     state = state_dir or new_work_dir(spark, "daily_reporting_upsert")
     return refresh.daily_reporting_upsert(spark, _models(spark, source_dir), state, loaded_at)
+
+
+# Learning jobs.
+
+def listing_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.listing_segments(_report(spark, source_dir)[1])
+
+
+def order_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.order_volume_forecast(_report(spark, source_dir)[1])
+
+
+def cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return learning.cancellation_risk(learning.order_examples(m.stg_orders, m.stg_listing, m.int_hourly_weather))
