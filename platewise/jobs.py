@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.plans import activity, analytics, history, learning, quality, refresh, report, summaries, weather
 from platewise.plans.models import Models
 from platewise.session import new_work_dir
+from platewise.streaming import jobs as streams
 from platewise.sources.raw import RawTables
 from platewise.sources.tables import ensure_database
 
@@ -364,3 +365,28 @@ def order_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return learning.cancellation_risk(learning.order_examples(m.stg_orders, m.stg_listing, m.int_hourly_weather))
+
+
+# Streaming jobs: the raw table's file is read as a stream until no new data is left.
+
+def streaming_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_order_counts(spark, streams.stream_raw(spark, source_dir, "listing_orders"))
+
+
+def streaming_hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_hourly_weather(spark, streams.stream_raw(spark, source_dir, "weather"))
+
+
+def streaming_rank_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_rank_daily(spark, streams.stream_raw(spark, source_dir, "rank_snapshots"))
+
+
+def streaming_latest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_latest_totals(spark, streams.stream_raw(spark, source_dir, "orders_daily"))
+
+
+def streaming_weather_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    database, path = _fresh_database(spark, "streaming_weather_load")
+    ensure_database(spark, database, f"{path}/{database}.db")
+    return streams.streaming_weather_load(spark, streams.stream_raw(spark, source_dir, "weather_responses"),
+                                          f"{database}.weather", f"{path}/state")

@@ -651,3 +651,10 @@ FROM readings WHERE {_ts('tt')} IS NOT NULL"""
 
 # After one run into an empty store, the stored report is the report over the whole input.
 DAILY_REPORTING_UPSERT_SQL = DAILY_REPORTING_SQL
+
+# After every row has arrived, each stream equals its batch model.
+STREAMING_ORDER_COUNTS_SQL = DAILY_ORDER_COUNTS_SQL
+STREAMING_HOURLY_WEATHER_SQL = INT_HOURLY_WEATHER_SQL
+STREAMING_RANK_DAILY_SQL = INT_DAILY_RANK_SQL
+STREAMING_LATEST_TOTALS_SQL = STG_ORDERS_DAILY_SQL
+STREAMING_WEATHER_LOAD_SQL = WEATHER_RESPONSE_LOAD_SQL

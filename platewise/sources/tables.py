@@ -51,15 +51,18 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def current_version(self) -> int | None:
+    def current_version(self, before: int | None = None) -> int | None:
+        """The last committed version (optionally the last one below ``before``)."""
         m = read_markers(self.spark, f"{self.root}/_commits/*")
         if m is None or "version" not in m.columns:
             return None
+        if before is not None:
+            m = m.where(F.col("version") < before)
         row = m.agg(F.max("version")).first()
         return None if row[0] is None else int(row[0])
 
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        v = self.current_version(before)
         return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
 
     def commit(self, df: DataFrame, version: int, **payload) -> None:

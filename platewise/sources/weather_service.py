@@ -115,13 +115,14 @@ def export_readings(spark: SparkSession, readings: DataFrame, export_root: str,
                     end_date: str) -> str:
     """Write readings as Parquet with millisecond timestamps, at a path named after the range."""
     path = f"{export_root.rstrip('/')}/weather_{start_date}_{end_date}.parquet"
+    session = readings.sparkSession
     key = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "TIMESTAMP_MILLIS")
+    before = session.conf.get(key)
+    session.conf.set(key, "TIMESTAMP_MILLIS")
     try:
         readings.write.mode("overwrite").parquet(path)
     finally:
-        spark.conf.set(key, before)
+        session.conf.set(key, before)
     return path
 
 
@@ -150,13 +151,16 @@ def append_readings(spark: SparkSession, readings: DataFrame, table: str, load_i
         raise ValueError(f"{stats['bad']} readings have no outlet or time")
     if stats["n"] == 0:
         return 0
+    # Dynamic overwrite replaces only this load's partition. It is set on the session of the
+    # rows, because a streaming batch runs in a session of its own.
+    session = rows.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    before = session.conf.get(key)
+    session.conf.set(key, "dynamic")
     try:
         rows.withColumn("load_id", F.lit(load_id)).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set(key, before)
+        session.conf.set(key, before)
     return int(stats["n"])
 
 
