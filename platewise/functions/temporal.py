@@ -1,8 +1,8 @@
 """Parsing of the text timestamps and dates found in the raw extracts.
 
 Spark's casts accept too much (``2021`` or ``10:00:00`` become timestamps), so every parse
-first checks the full shape of the text with one regular expression and then builds the instant
-with integer arithmetic, which keeps the expression inside whole-stage code generation.
+first checks the full shape of the text with one regular expression; within that shape Spark's
+own casts read the value exactly, and the whole expression stays in generated code.
 """
 
 from __future__ import annotations
@@ -31,10 +31,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _date_part(c: Column) -> Column:
+    """The first ten characters as a date, NULL when that day does not exist. Callers have
+    already checked the ``YYYY-MM-DD`` shape, so Spark's fast date cast is exact here."""
+    return F.substring(c, 1, 10).try_cast("date")
+
+
 def parse_iso_date(col: Column | str) -> Column:
     """``YYYY-MM-DD`` as a date; any other text (or a date that does not exist) gives NULL."""
     c = _c(col)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), _date_part(c))
 
 
 def is_strict_date_text(col: Column | str) -> Column:
@@ -45,7 +51,7 @@ def is_strict_date_text(col: Column | str) -> Column:
 def is_strict_timestamp_text(col: Column | str) -> Column:
     """True when the text is an existing date, one space and ``HH:MM:SS``."""
     c = _c(col)
-    return c.rlike(STRICT_TIMESTAMP_TEXT_PATTERN) & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
+    return c.rlike(STRICT_TIMESTAMP_TEXT_PATTERN) & _date_part(c).isNotNull()
 
 
 def parse_utc_text(col: Column | str) -> Column:
@@ -53,28 +59,14 @@ def parse_utc_text(col: Column | str) -> Column:
 
     Accepted: an existing date, optionally followed by ``T`` or a space and
     ``HH:MM[:SS[.fraction]]``, optionally followed by ``Z`` or ``+HH:MM``/``-HH:MM``. Without an
-    offset the time is UTC; a date alone is midnight. Fractions beyond microseconds are cut.
+    offset the time is UTC (the session zone); a date alone is midnight. Fractions beyond
+    microseconds are cut. The regular expression fixes the exact shape first, because Spark's
+    cast alone would also accept texts such as ``2021`` or ``10:00:00``; within that shape the
+    cast (a hand-written parser, much cheaper than a formatter) reads exactly these rules and
+    returns NULL for days that do not exist.
     """
     c = _c(col)
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    has_time = F.length(c) >= 16
-    hours = F.when(has_time, F.substring(c, 12, 2).try_cast("long")).otherwise(F.lit(0))
-    minutes = F.when(has_time, F.substring(c, 15, 2).try_cast("long")).otherwise(F.lit(0))
-    has_seconds = has_time & (F.substring(c, 17, 1) == ":")
-    seconds = F.when(has_seconds, F.substring(c, 18, 2).try_cast("long")).otherwise(F.lit(0))
-    fraction = F.regexp_extract(c, r"^[^.]*\.(\d+)", 1)
-    micros = F.when(fraction != "", F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")) \
-        .otherwise(F.lit(0))
-    offset = F.regexp_extract(c, r"([+-])(\d{2}):(\d{2})$", 0)
-    offset_seconds = F.when(
-        has_time & (offset != ""),
-        F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).try_cast("long") * 3600 + F.substring(offset, 5, 2).try_cast("long") * 60),
-    ).otherwise(F.lit(0))
-    epoch_seconds = (F.unix_date(day).cast("long") * 86400 + hours * 3600 + minutes * 60 + seconds
-                     - offset_seconds)
-    instant = F.timestamp_micros(epoch_seconds * 1_000_000 + micros)
-    return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN) & day.isNotNull(), instant)
+    return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp"))
 
 
 def parse_placed_at(col: Column | str) -> Column:

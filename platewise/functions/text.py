@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# White space removed at both ends of text: ASCII white space, NEL and every Unicode separator
-# (spaces such as no-break space, line and paragraph separators).
-WS_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# White space removed at both ends of text: tab, line feed, vertical tab, form feed, carriage
+# return, next line (U+0085), and every Unicode separator: space, no-break space (U+00A0),
+# ogham space mark (U+1680), en quad to hair space (U+2000-U+200A), line separator (U+2028),
+# paragraph separator (U+2029), narrow no-break space (U+202F), medium mathematical space
+# (U+205F) and ideographic space (U+3000).
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x85 \xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "    　")
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL.
+    """Remove leading and trailing white space (the characters above); NULL stays NULL.
 
-    Spark's ``trim`` only removes ASCII spaces, so tabs and newlines would survive it.
+    Spark's one-argument ``trim`` only removes spaces, so tabs and newlines would survive it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
