@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from platewise.schemas import EXTRACT_TABLES, RAW_DDL
 from platewise.sources.tables import ensure_database
@@ -35,7 +35,7 @@ def load_raw_extracts(spark: SparkSession, extract_dir: str, database: str, loca
                       tables: list[str] | None = None) -> DataFrame:
     """Replace each raw table of ``database`` with its extract ``<extract_dir>/<table>.csv``.
 
-    Returns one row per table with the number of rows loaded, counted while writing. Running
+    Returns one row per table with the number of rows loaded. Running
     it twice over the same extracts leaves the same tables and returns the same counts.
     """
     ensure_database(spark, database, location)
@@ -43,7 +43,7 @@ def load_raw_extracts(spark: SparkSession, extract_dir: str, database: str, loca
     frames = {t: read_extract(spark, f"{extract_dir.rstrip('/')}/{t}.csv", t) for t in names}
     counts = []
     for t, df in frames.items():
-        obs = Observation(f"load_{t}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(f"{database}.{t}")
-        counts.append((t, int(obs.get["rows"])))
+        df.write.mode("overwrite").saveAsTable(f"{database}.{t}")
+        # Counting the stored Parquet table reads only file footers.
+        counts.append((t, spark.table(f"{database}.{t}").count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")
