@@ -6,8 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.schemas import RAW_DDL
 from platewise.session import use_utc
 
+# Fact tables whose rows are parsed and aggregated; they are spread over the cluster when the
+# files give fewer read tasks than cores.
+FACT_TABLES = {"listing_orders", "orders_daily", "rank_snapshots", "ratings_agg", "weather"}
+
 
 class RawTables:
     """Lazily opened raw tables by name.
@@ -24,8 +29,15 @@ class RawTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
+        """Read ``<folder>/<name>.parquet`` with the declared schema of each raw table."""
         folder = folder.rstrip("/")
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+
+        def open_table(name: str) -> DataFrame:
+            reader = spark.read.schema(RAW_DDL[name]) if name in RAW_DDL else spark.read
+            df = reader.parquet(f"{folder}/{name}.parquet")
+            return spread(df) if name in FACT_TABLES else df
+
+        return cls(spark, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "RawTables":
@@ -42,3 +54,16 @@ class RawTables:
         other._cache = dict(self._cache)
         other._cache[name] = df
         return other
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer files than there are cores.
+
+    A large table arrives as many files and is returned unchanged; a table stored as a few
+    files would otherwise be parsed by a few tasks. Filters and column selections are still
+    pushed below the round-robin exchange to the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
