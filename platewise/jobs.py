@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import activity, analytics, history, learning, quality, refresh, report, summaries, weather
+from platewise.plans import (activity, analytics, history, learning, quality, refresh, report, summaries,
+                            trends, weather)
 from platewise.plans.models import Models
 from platewise.session import new_work_dir
 from platewise.streaming import jobs as streams
@@ -390,3 +391,18 @@ def streaming_weather_load(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_database(spark, database, f"{path}/{database}.db")
     return streams.streaming_weather_load(spark, streams.stream_raw(spark, source_dir, "weather_responses"),
                                           f"{database}.weather", f"{path}/state")
+
+
+# Trends and exposure.
+
+def platform_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.platform_share_trend(_report(spark, source_dir)[1])
+
+
+def outlet_weather_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.outlet_weather_exposure(_models(spark, source_dir).int_hourly_weather)
+
+
+def listing_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return trends.listing_change_impact(history.listing_history(m.raw["listing"]), m.daily_order_counts)

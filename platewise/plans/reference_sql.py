@@ -661,3 +661,44 @@ STREAMING_HOURLY_WEATHER_SQL = INT_HOURLY_WEATHER_SQL
 STREAMING_RANK_DAILY_SQL = INT_DAILY_RANK_SQL
 STREAMING_LATEST_TOTALS_SQL = STG_ORDERS_DAILY_SQL
 STREAMING_WEATHER_LOAD_SQL = WEATHER_RESPONSE_LOAD_SQL
+
+
+# Trends and exposure.
+
+PLATFORM_SHARE_TREND_SQL = with_models("""
+, daily AS (SELECT report_date, platform_id, CAST(sum(actual_orders) AS BIGINT) AS orders
+            FROM daily_reporting GROUP BY 1, 2),
+withday AS (SELECT *, CAST(sum(orders) OVER (PARTITION BY report_date) AS BIGINT) AS day_orders FROM daily),
+trail AS (SELECT *, CAST(sum(orders) OVER w AS BIGINT) AS orders_7d, CAST(sum(day_orders) OVER w AS BIGINT) AS day_orders_7d
+          FROM withday WINDOW w AS (PARTITION BY platform_id ORDER BY report_date
+                                    RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW))
+SELECT report_date, platform_id, orders, day_orders,
+       CASE WHEN day_orders > 0 THEN orders / day_orders END AS share, orders_7d, day_orders_7d,
+       CASE WHEN day_orders_7d > 0 THEN orders_7d / day_orders_7d END AS share_7d
+FROM trail""", "daily_reporting").replace("\n, daily AS", ",\ndaily AS", 1)
+
+OUTLET_WEATHER_EXPOSURE_SQL = with_models("""
+SELECT outlet_id, CAST(date_trunc('month', weather_date) AS DATE) AS month,
+       CASE WHEN avg_temperature IS NULL THEN 'No Data' WHEN avg_temperature < 10 THEN 'Cold'
+            WHEN avg_temperature < 25 THEN 'Moderate' ELSE 'Hot' END AS temperature_category,
+       CASE WHEN avg_wind_speed IS NULL THEN 'No Data' WHEN avg_wind_speed < 10 THEN 'Calm'
+            WHEN avg_wind_speed < 30 THEN 'Moderate Wind' ELSE 'Strong Wind' END AS wind_category,
+       count(*) AS hours
+FROM int_hourly_weather GROUP BY 1, 2, 3, 4""", "int_hourly_weather")
+
+LISTING_CHANGE_IMPACT_SQL = with_models("""
+, hist AS (""" + LISTING_HISTORY_SQL + """),
+changes AS (SELECT listing_id, valid_from, outlet_id, platform_id,
+                   lag(outlet_id) OVER w AS previous_outlet_id, lag(platform_id) OVER w AS previous_platform_id,
+                   lag(valid_from) OVER w AS prev, CAST(valid_from AS DATE) AS change_date
+            FROM hist WINDOW w AS (PARTITION BY listing_id ORDER BY valid_from))
+SELECT c.listing_id, c.valid_from, c.previous_outlet_id, c.outlet_id, c.previous_platform_id, c.platform_id,
+       CAST(coalesce(sum(CASE WHEN o.order_date < c.change_date THEN o.actual_orders ELSE 0 END), 0) AS BIGINT)
+         AS orders_before,
+       CAST(coalesce(sum(CASE WHEN o.order_date >= c.change_date THEN o.actual_orders ELSE 0 END), 0) AS BIGINT)
+         AS orders_after
+FROM changes c LEFT JOIN daily_order_counts o
+  ON o.listing_id = c.listing_id AND o.order_date <> DATE '1970-01-01'
+ AND o.order_date BETWEEN c.change_date - 28 AND c.change_date + 27
+WHERE c.prev IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6""", "daily_order_counts").replace("\n, hist AS", ",\nhist AS", 1)

@@ -130,7 +130,9 @@ def date_spine(m: Models) -> DataFrame:
 def listing_date_grid(m: Models) -> DataFrame:
     """Listing-days of the report: listing attributes kept narrow to the grid's columns."""
     listings = m.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
-    grid = date_grid(date_spine(m), listings)
+    # The spine is read twice (its size, then the join); it holds one row per day, so it is
+    # materialised rather than computed from the facts twice.
+    grid = date_grid(date_spine(m).checkpoint(eager=True), listings)
     return grid.select("report_date", "listing_id", "outlet_id", "platform_id")
 
 
