@@ -57,13 +57,14 @@ class RawTables:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer files than there are cores.
+    """Spread a scan over all cores when it has fewer read splits than there are cores.
 
-    A large table arrives as many files and is returned unchanged; a table stored as a few
-    files would otherwise be parsed by a few tasks. Filters and column selections are still
-    pushed below the round-robin exchange to the scan.
+    A large table arrives as many files or row groups and is returned unchanged; a table
+    stored as a single row group would otherwise be parsed by one task. The split count comes
+    from planning the scan (no job runs, no file list reaches Python). Filters and column
+    selections are still pushed below the round-robin exchange to the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
