@@ -1,4 +1,4 @@
-"""Independent SQL statements of what the core models return, for DuckDB.
+"""Independent SQL statements, for DuckDB, of what the models and jobs return.
 
 Each constant is one self-contained query over the raw tables registered as views under their
 own names (``org``, ``listing_orders``, ...). The tests run them in DuckDB and compare the

@@ -8,7 +8,7 @@ import pytest
 
 from platewise import jobs
 from platewise.plans import analytics
-from platewise.plans import reference_sql as ref
+from platewise.plans import duckdb_sql as ref
 from tests.helpers import assert_same_rows, data_dir, duckdb_query
 
 

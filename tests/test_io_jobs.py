@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise import jobs
 from platewise.plans import refresh, report
-from platewise.plans import reference_sql as ref
+from platewise.plans import duckdb_sql as ref
 from platewise.plans.models import Models
 from platewise.schemas import EXTRACT_TABLES
 from platewise.sources.extracts import load_raw_extracts, write_extract

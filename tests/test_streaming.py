@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from platewise.plans import reference_sql as ref
+from platewise.plans import duckdb_sql as ref
 from platewise.streaming import jobs as streams
 from tests.helpers import assert_same_rows, data_dir, duckdb_query
 
