@@ -9,8 +9,9 @@ from pyspark.sql import Column, functions as F
 # ogham space mark (U+1680), en quad to hair space (U+2000-U+200A), line separator (U+2028),
 # paragraph separator (U+2029), narrow no-break space (U+202F), medium mathematical space
 # (U+205F) and ideographic space (U+3000).
-WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x85 \xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B))
-                    + "    　")
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x85\x20\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(col: Column | str) -> Column:

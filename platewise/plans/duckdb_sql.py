@@ -9,15 +9,14 @@ as SQL fragments and spliced into the statements.
 from __future__ import annotations
 
 # Characters removed at both ends of text: ASCII white space, NEL and Unicode separators.
-_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
-_WS_CHARS = ("\t\n\x0b\x0c\r\x85 \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
-             + "\u2028\u2029\u202f\u205f\u3000")
+_WS_CHARS = ("\t\n\x0b\x0c\r\x85\x20\xa0\u1680"
+             "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+             "\u2028\u2029\u202f\u205f\u3000")
 _TS_RE = (r"\d{4}-\d{2}-\d{2}(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
           r"(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?")
 
 
 def _strip(col: str) -> str:
-    chars = "".join(f"chr({ord(ch)})" if ch != " " else "' '" for ch in _WS_CHARS)
     return f"trim({col}, " + " || ".join(f"chr({ord(ch)})" for ch in _WS_CHARS) + ")"
 
 
