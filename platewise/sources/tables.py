@@ -70,3 +70,43 @@ class VersionedTable:
         version rewrites the same folder, so a retried run does not duplicate data."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         write_marker(self.spark, f"{self.root}/_commits/{version:08d}", version=version, **payload)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Replace the rows of ``keys`` found in ``updates`` in a Parquet table partitioned by
+    ``partition_col``, reading and rewriting only the partitions the updates touch.
+
+    The updates must carry complete rows (not increments): applying the same updates twice
+    gives the same table, so a replayed batch is harmless. NULL keys match NULL keys.
+    """
+    session = updates.sparkSession
+    staged = updates.checkpoint(eager=True)
+    touched = [r[0] for r in staged.select(partition_col).distinct().collect()]  # calendar days
+    if not touched:
+        return
+    current = read_partitioned(session, path)
+    if current is None:
+        merged = staged
+    else:
+        old = current.where(F.col(partition_col).isin(touched)).select(*staged.columns)
+        upd_keys = staged.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+            cond = c if cond is None else cond & c
+        merged = old.join(upd_keys, cond, "left_anti").unionByName(staged)
+    merged = merged.checkpoint(eager=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = session.conf.get(key)
+    session.conf.set(key, "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        session.conf.set(key, before)

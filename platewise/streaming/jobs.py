@@ -1,9 +1,10 @@
 """Streaming jobs over raw tables that grow by appended files.
 
 Each job reads new files as micro-batches, keeps its state in Spark's checkpointed state
-store and merges every batch into a stored table inside ``foreachBatch``. The stored table is
-versioned by batch id and each version is computed from the version before it, so when Spark
-replays a batch after a failure the same version is rewritten with the same content: results
+store and merges every batch into a stored Parquet table partitioned by date, inside
+``foreachBatch``. A batch carries complete rows for the keys it changed (the state store holds
+the running values), and only the date partitions it touches are read and rewritten; applying
+a batch twice gives the same table, so a batch replayed after a failure is harmless and results
 are exactly once across restarts. No watermark is set, because late rows must still count;
 state therefore holds every key seen, as the batch models do.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from platewise.plans import daily, staging
 from platewise.schemas import RAW_DDL, WEATHER_MEASURES
 from platewise.session import new_work_dir, use_utc
-from platewise.sources.tables import VersionedTable
+from platewise.sources.tables import read_partitioned, upsert_partitions
 from platewise.sources.weather_service import append_readings, flatten_responses
 
 BatchHook = Callable[[int], None]
@@ -40,28 +41,6 @@ def _run(stream: DataFrame, state_dir: str, output_mode: str, handle: Callable[[
     q.awaitTermination()
 
 
-def _upsert(table: VersionedTable, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` (NULL keys match NULL keys)."""
-    prev = table.read(before=batch_id)
-    if prev is None:
-        merged = updates
-    else:
-        upd_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-            cond = c if cond is None else cond & c
-        merged = prev.join(upd_keys, cond, "left_anti").unionByName(updates.select(*prev.columns))
-    table.commit(merged, batch_id)
-
-
-def _add(table: VersionedTable, deltas: DataFrame, keys: list[str], measures: list[str], batch_id: int) -> None:
-    """Add ``deltas`` to the stored counts of their keys."""
-    prev = table.read(before=batch_id)
-    both = deltas if prev is None else prev.unionByName(deltas)
-    table.commit(both.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures]), batch_id)
-
-
 def _hooked(body: Callable[[DataFrame, int], None], after_commit: BatchHook | None):
     def handle(df: DataFrame, batch_id: int) -> None:
         body(df, batch_id)
@@ -75,43 +54,44 @@ def streaming_order_counts(spark: SparkSession, source: DataFrame, state_dir: st
     """Daily counted orders per listing, kept current as order events arrive.
 
     Every event is turned into up to three facts (the order exists; it was completed; it was
-    cancelled) and each fact is let through once per listing-day by the stream's
-    deduplication state; each batch then adds its new facts to the stored counts.
+    cancelled); the stream's deduplication state lets each fact through once per listing-day,
+    and its aggregation state keeps the counts, so each batch stores the full counts of the
+    listing-days it changed.
     """
     state = state_dir or new_work_dir(spark, "streaming_order_counts")
-    table = VersionedTable(spark, f"{state}/table")
     s = staging.stg_orders(source)
     kinds = F.array_compact(F.array(F.lit("order"), F.when(F.col("status") == "completed", F.lit("completed")),
                                     F.when(F.col("status") == "cancelled", F.lit("cancelled"))))
     facts = (s.select("order_date", "listing_id", "order_id", F.explode(kinds).alias("kind"))
              .dropDuplicates(["order_date", "listing_id", "order_id", "kind"]))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = (batch.groupBy("order_date", "listing_id")
-                  .agg(F.count_if(F.col("kind") == "order").alias("actual_orders"),
-                       F.count_if(F.col("kind") == "completed").alias("completed_orders"),
-                       F.count_if(F.col("kind") == "cancelled").alias("cancelled_orders")))
-        _add(table, deltas, ["order_date", "listing_id"], ["actual_orders", "completed_orders", "cancelled_orders"],
-             batch_id)
-
-    _run(facts, state, "append", _hooked(merge, after_commit))
+    counts = (facts.groupBy("order_date", "listing_id")
+              .agg(F.count_if(F.col("kind") == "order").alias("actual_orders"),
+                   F.count_if(F.col("kind") == "completed").alias("completed_orders"),
+                   F.count_if(F.col("kind") == "cancelled").alias("cancelled_orders")))
+    table = f"{state}/table"
+    _run(counts, state, "update", _hooked(
+        lambda b, i: upsert_partitions(b, table, ["order_date", "listing_id"], "order_date"), after_commit))
     return _current(spark, table, "order_date date, listing_id long, actual_orders long, completed_orders long, "
                                   "cancelled_orders long")
 
 
-def _current(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    df = table.read()
-    return df if df is not None else spark.createDataFrame([], schema)
+def _current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored table with its columns in the declared order (empty before any batch)."""
+    df = read_partitioned(spark, path)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df.select(*[f.split()[0] for f in schema.split(", ")])
 
 
 def streaming_hourly_weather(spark: SparkSession, source: DataFrame, state_dir: str | None = None,
                              after_commit: BatchHook | None = None) -> DataFrame:
     """Hourly weather per outlet, kept current as readings are appended (late ones included)."""
     state = state_dir or new_work_dir(spark, "streaming_hourly_weather")
-    table = VersionedTable(spark, f"{state}/table")
+    table = f"{state}/table"
     hourly = daily.int_hourly_weather(staging.stg_weather(source))
     keys = ["weather_date", "weather_hour", "outlet_id"]
-    _run(hourly, state, "update", _hooked(lambda b, i: _upsert(table, b, keys, i), after_commit))
+    _run(hourly, state, "update", _hooked(lambda b, i: upsert_partitions(b, table, keys, "weather_date"),
+                                          after_commit))
     return _current(spark, table, "weather_date date, weather_hour long, outlet_id long, avg_wind_speed double, "
                                   "avg_temperature double, avg_humidity double, reading_count long")
 
@@ -125,8 +105,8 @@ def streaming_rank_daily(spark: SparkSession, source: DataFrame, state_dir: str
     days they belong to.
     """
     state = state_dir or new_work_dir(spark, "streaming_rank_daily")
-    snapshots = VersionedTable(spark, f"{state}/snapshots")
-    days = VersionedTable(spark, f"{state}/table")
+    snapshots = f"{state}/snapshots"
+    days = f"{state}/table"
     rows = (source.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull() & (F.col("rank") >= 0))
             .select("listing_id", staging.parse_iso_date("date").alias("rank_date"),
                     staging.parse_utc_text("timestamp").alias("snapshot_at"), "is_online", "rank")
@@ -144,11 +124,12 @@ def streaming_rank_daily(spark: SparkSession, source: DataFrame, state_dir: str
         staged_path = f"{state}/batches/{batch_id:08d}"
         batch.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        _upsert(snapshots, staged, keys, batch_id)
+        upsert_partitions(staged, snapshots, keys, "rank_date")
         touched = staged.select("listing_id", "rank_date").distinct()
-        stored = snapshots.read()
+        days_touched = [r[0] for r in touched.select("rank_date").distinct().collect()]  # calendar days
+        stored = spark.read.parquet(snapshots).where(F.col("rank_date").isin(days_touched))
         recomputed = daily.int_daily_rank(stored.join(touched, ["listing_id", "rank_date"], "left_semi"))
-        _upsert(days, recomputed, ["rank_date", "listing_id"], batch_id)
+        upsert_partitions(recomputed, days, ["rank_date", "listing_id"], "rank_date")
 
     _run(best, state, "update", _hooked(merge, after_commit))
     return _current(spark, days, "rank_date date, listing_id long, avg_daily_rank double, min_daily_rank long, "
@@ -161,7 +142,7 @@ def streaming_latest_totals(spark: SparkSession, source: DataFrame, state_dir: s
     """The latest reported total per listing-day, merged into a stored table as restatements
     arrive; an older restatement arriving late never wins."""
     state = state_dir or new_work_dir(spark, "streaming_latest_totals")
-    table = VersionedTable(spark, f"{state}/table")
+    table = f"{state}/table"
     rows = (source.where(F.col("date").isNotNull() & F.col("listing_id").isNotNull())
             .select(staging.parse_iso_date("date").alias("order_date"), "listing_id",
                     F.col("orders").alias("daily_orders"), staging.parse_utc_text("timestamp").alias("snapshot_at"))
@@ -171,8 +152,8 @@ def streaming_latest_totals(spark: SparkSession, source: DataFrame, state_dir: s
     latest = (rows.groupBy("order_date", "listing_id").agg(F.max(choice).alias("c"))
               .select("order_date", "listing_id", F.col("c.orders").alias("daily_orders"),
                       F.col("c.ts").alias("snapshot_at")))
-    _run(latest, state, "update",
-         _hooked(lambda b, i: _upsert(table, b, ["order_date", "listing_id"], i), after_commit))
+    _run(latest, state, "update", _hooked(
+        lambda b, i: upsert_partitions(b, table, ["order_date", "listing_id"], "order_date"), after_commit))
     return _current(spark, table, "order_date date, listing_id long, daily_orders long, snapshot_at timestamp")
 
 
