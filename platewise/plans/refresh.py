@@ -163,9 +163,21 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
     return spark.table(f"{database}.daily_reporting")
 
 
-# Daily models whose changes decide which report rows are rebuilt: name -> date column.
+# Inputs whose changes decide which report rows are rebuilt: name -> date column. The order,
+# rating and rank models hold exact values; weather averages depend on the order of floating
+# additions, so weather is compared through an exact fingerprint of its readings instead.
 _UPSERT_INPUTS = {"int_daily_orders": "order_date", "int_daily_ratings": "rating_date",
-                  "int_daily_rank": "rank_date", "int_daily_weather": "weather_date"}
+                  "int_daily_rank": "rank_date", "weather_fingerprint": "weather_date"}
+
+# A prime below 2**31, so sums of residues stay exact in a long.
+_FINGERPRINT_MODULUS = 2_147_483_647
+
+
+def weather_fingerprint(stg_weather: DataFrame) -> DataFrame:
+    """Per outlet and day: the reading count and an order-independent sum of row hashes."""
+    row_hash = F.pmod(F.xxhash64(*stg_weather.columns), F.lit(_FINGERPRINT_MODULUS))
+    return (stg_weather.groupBy("weather_date", "outlet_id")
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum(row_hash).alias("fingerprint")))
 
 
 def daily_reporting_upsert(spark: SparkSession, m: Models, state_dir: str,
@@ -182,7 +194,8 @@ def daily_reporting_upsert(spark: SparkSession, m: Models, state_dir: str,
     table = VersionedTable(spark, f"{state_dir.rstrip('/')}/report")
     prev = table.current_version()
     directory = report.listing_directory(m)
-    inputs = {name: getattr(m, name) for name in _UPSERT_INPUTS}
+    inputs = {name: (weather_fingerprint(m.stg_weather) if name == "weather_fingerprint" else getattr(m, name))
+              for name in _UPSERT_INPUTS}
     full = report.build_daily_reporting(m, loaded_at)
     if prev is None:
         merged = full

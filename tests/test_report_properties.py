@@ -9,7 +9,7 @@ from platewise.plans import report
 from platewise.plans.models import Models
 from platewise.schemas import RAW_DDL
 from platewise.sources.raw import RawTables
-from tests.helpers import data_dir
+from tests.helpers import assert_same_rows, data_dir
 
 D = dt.datetime
 
@@ -86,14 +86,12 @@ def test_report_does_not_depend_on_partitioning(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        a = jobs.daily_reporting(spark, d)
-        a_rows = a.collect()
+        a = jobs.daily_reporting(spark, d).toPandas()
         spark.conf.set("spark.sql.shuffle.partitions", "17")
-        b_rows = jobs.daily_reporting(spark, d).collect()
+        # Averages may differ in the last bits with the order of additions, hence the tolerance.
+        assert_same_rows(jobs.daily_reporting(spark, d), a)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    key = lambda r: tuple(str(x) for x in r)
-    assert sorted(a_rows, key=key) == sorted(b_rows, key=key)
 
 
 def test_report_plan_has_no_cartesian_product_or_python(spark):
