@@ -100,3 +100,17 @@ def test_report_plan_has_no_cartesian_product_or_python(spark):
     for bad in ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]:
         assert bad not in plan
     assert "BroadcastNestedLoopJoin" in plan  # the grid's range join against the broadcast spine
+
+
+def test_grid_without_broadcast_equals_broadcast_grid(spark, monkeypatch):
+    d = data_dir("odd")
+    m = Models(RawTables.from_folder(spark, d))
+    listings = m.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
+    spine = report.date_spine(m).checkpoint(eager=True)
+    broadcast_grid = report.date_grid(spine, listings).toPandas()
+    monkeypatch.setattr(report, "MAX_BROADCAST_DATES", 0)
+    expanded = report.date_grid(spine, listings)
+    plan = expanded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert_same_rows(expanded.select(*broadcast_grid.columns), broadcast_grid)
+
