@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from platewise.functions.geo import EARTH_RADIUS_M, haversine_m
+from platewise.session import checkpoint
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -18,15 +19,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    both = checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = checkpoint(vertices.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offered, "id", "left")
                    .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = checkpoint(updated)
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
         if changed == 0:

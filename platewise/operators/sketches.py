@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from platewise.session import checkpoint
+
 
 def _summarise(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,8 +39,8 @@ def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame
     merged by key. An item's estimate is never above its true count and at most
     ``rows / (capacity + 1)`` below it. Rows with a NULL item count in the total only.
     """
-    summaries = df.select(F.col(column).alias("item")).mapInPandas(
-        _summarise(capacity), "item long, count long, is_total boolean").checkpoint()
+    summaries = checkpoint(df.select(F.col(column).alias("item")).mapInPandas(
+        _summarise(capacity), "item long, count long, is_total boolean"))
     total = summaries.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     est = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("est"))
     return est, int(total)

@@ -13,6 +13,7 @@ from platewise.plans.history import backfill_date_range
 from platewise.plans.models import Models
 from platewise.plans.weather import weather_locations
 from platewise.schemas import WEATHER_MEASURES
+from platewise.session import checkpoint
 from platewise.sources.extracts import load_raw_extracts
 from platewise.sources.raw import RawTables
 from platewise.sources.tables import VersionedTable, ensure_database, has_marker, write_marker
@@ -224,7 +225,7 @@ def daily_reporting_upsert(spark: SparkSession, m: Models, state_dir: str,
         kept = flagged(stored).where("NOT _affected").drop("_affected")
         merged = kept.select(*stored.columns).unionByName(recomputed.select(*stored.columns))
     version = (prev or 0) + 1
-    merged = merged.checkpoint()
+    merged = checkpoint(merged)
     for name, df in inputs.items():
         df.write.mode("overwrite").parquet(f"{table.root}/inputs/v={version}/{name}")
     directory.write.mode("overwrite").parquet(f"{table.root}/inputs/v={version}/listing_directory")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from platewise.functions.metrics import (order_volume_tier, rating_tier, ratio_half_up,
                                          temperature_category, wind_category)
 from platewise.plans.models import Models
+from platewise.session import checkpoint
 
 # Most dates the spine may hold for the broadcast range join (about 550 years of days).
 MAX_BROADCAST_DATES = 200_000
@@ -132,7 +133,7 @@ def listing_date_grid(m: Models) -> DataFrame:
     listings = m.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
     # The spine is read twice (its size, then the join); it holds one row per day, so it is
     # materialised rather than computed from the facts twice.
-    grid = date_grid(date_spine(m).checkpoint(eager=True), listings)
+    grid = date_grid(checkpoint(date_spine(m)), listings)
     return grid.select("report_date", "listing_id", "outlet_id", "platform_id")
 
 
@@ -147,7 +148,7 @@ def build_daily_reporting(m: Models, loaded_at: dt.datetime | None = None,
     """The flagship report over the models of one set of raw tables."""
     facts = report_facts(m)
     if materialize:
-        facts = facts.checkpoint(eager=True)
+        facts = checkpoint(facts)
     spine = spine_of(facts)
     stats = spine_stats(spine)
     loaded = loaded_at if loaded_at is not None else default_loaded_at(stats)

@@ -46,19 +46,28 @@ def work_root(spark: SparkSession) -> str:
     It is the folder the cluster names in ``spark.checkpoint.dir``. When the setting is
     absent (a local run), a fresh folder is made and registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            root = os.path.dirname(root.rstrip("/"))
+    if not root and sc.getCheckpointDir():
+        # Spark keeps checkpoints in a subfolder of the folder it was given.
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
         root = tempfile.mkdtemp(prefix="platewise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{work_root(spark)}/platewise/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable (not local) checkpoints survive the loss of executors; the folder is the one the
+    session names, or a fresh one on a local run where none is set.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from platewise.session import checkpoint
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the namespace if it is absent."""
@@ -87,7 +89,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
     gives the same table, so a replayed batch is harmless. NULL keys match NULL keys.
     """
     session = updates.sparkSession
-    staged = updates.checkpoint(eager=True)
+    staged = checkpoint(updates)
     touched = [r[0] for r in staged.select(partition_col).distinct().collect()]  # calendar days
     if not touched:
         return
@@ -102,7 +104,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
             c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
             cond = c if cond is None else cond & c
         merged = old.join(upd_keys, cond, "left_anti").unionByName(staged)
-    merged = merged.checkpoint(eager=True)
+    merged = checkpoint(merged)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = session.conf.get(key)
     session.conf.set(key, "dynamic")

@@ -16,8 +16,8 @@ def spark():
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="platewise-tests-"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-tests-"))
     yield session
     session.stop()
 
