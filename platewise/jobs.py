@@ -101,9 +101,13 @@ def listing_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.listing_directory(_models(spark, source_dir))
 
 
-def daily_reporting(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The flagship report; ``loaded_at`` stamps the rows (default: end of the last report day)."""
-    return report.build_daily_reporting(_models(spark, source_dir), loaded_at)
+def daily_reporting(spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None,
+                    target: str | None = None) -> DataFrame:
+    """The flagship report, stored as a whole at ``target`` (default: a fresh folder under the
+    shared work folder) and returned as stored. ``loaded_at`` stamps the rows (default: midnight
+    after the last report day)."""
+    built = report.build_daily_reporting(_models(spark, source_dir), loaded_at)
+    return report.store_report(built, target or f"{new_work_dir(spark, 'daily_reporting')}/report")
 
 
 # Summaries of the report and the order models.

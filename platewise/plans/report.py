@@ -176,3 +176,14 @@ def build_daily_reporting(m: Models, loaded_at: dt.datetime | None = None,
         wind_category("avg_wind_speed").alias("wind_category"),
         F.lit(loaded).cast("timestamp").alias("loaded_at"),
     )
+
+
+def store_report(report_df: DataFrame, path: str) -> DataFrame:
+    """Replace the stored report at ``path`` as a whole and return it as stored.
+
+    Rows are sorted by date within each file, so the Parquet statistics let readers of a few
+    days skip the other row groups, without one folder (and one small file per task) per day.
+    The new content is written by one job; readers see the previous files until it commits.
+    """
+    report_df.sortWithinPartitions("report_date", "listing_id").write.mode("overwrite").parquet(path)
+    return report_df.sparkSession.read.parquet(path).select(*REPORT_COLUMNS)

@@ -95,7 +95,7 @@ def test_report_does_not_depend_on_partitioning(spark):
 
 
 def test_report_plan_has_no_cartesian_product_or_python(spark):
-    rep = jobs.daily_reporting(spark, data_dir("sf0.001"))
+    rep = report.build_daily_reporting(Models(RawTables.from_folder(spark, data_dir("sf0.001"))))
     plan = rep._jdf.queryExecution().executedPlan().toString()
     for bad in ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]:
         assert bad not in plan
