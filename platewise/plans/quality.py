@@ -155,7 +155,9 @@ def raw_format_violations(m: Models) -> DataFrame:
 def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Every declared check as one result row: check kind, relation, columns, failures, passed.
 
-    ``failures`` counts failing rows for row checks and failing values for key checks.
+    ``failures`` counts failing rows for row checks and failing values for key checks. All row
+    checks of one relation (required columns, ranges, accepted values) are counted in a single
+    aggregation over it; key checks are one grouping each.
     """
     rows: list[DataFrame] = []
 
@@ -163,15 +165,28 @@ def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) ->
         return df.select(F.lit(kind).alias("check"), F.lit(relation).alias("relation"),
                          F.lit(columns).alias("columns"), F.col("failures").cast("long").alias("failures"))
 
-    def not_null(df: DataFrame, relation: str, cols: list[str]) -> DataFrame:
-        return checks.null_counts(df, relation, cols).select(
-            F.lit("not_null").alias("check"), F.col("table_name").alias("relation"),
-            F.col("column_name").alias("columns"), F.col("failures").cast("long").alias("failures"))
-
-    for t, cols in RAW_REQUIRED:
-        rows.append(not_null(m.raw[t], t, cols))
-    for rel, cols in MODEL_REQUIRED:
-        rows.append(not_null(_relation(m, rel, report), rel, cols))
+    # Row rules per relation: (check kind, columns label, failing condition).
+    rules: dict[str, list] = {}
+    for t, cols in RAW_REQUIRED + MODEL_REQUIRED:
+        rules.setdefault(t, []).extend(("not_null", c, F.col(c).isNull()) for c in cols)
+    for rel, col, lo, hi in RANGES:
+        c = F.col(col)
+        outside = F.lit(False)
+        if lo is not None:
+            outside = outside | (c < lo)
+        if hi is not None:
+            outside = outside | (c > hi)
+        rules.setdefault(rel, []).append(("accepted_range", col, c.isNotNull() & outside))
+    status = F.col("status")
+    rules.setdefault("stg_orders", []).append(
+        ("accepted_values", "status", status.isNotNull() & ~status.isin(ACCEPTED_STATUSES)))
+    for rel, rel_rules in rules.items():
+        df = m.raw[rel] if rel in dict(RAW_REQUIRED) else _relation(m, rel, report)
+        agg = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rel_rules)])
+        rows.append(agg.select(F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("check"), F.lit(rel).alias("relation"), F.lit(label).alias("columns"),
+                     F.col(f"_r{i}").cast("long").alias("failures"))
+            for i, (kind, label, _) in enumerate(rel_rules)])).alias("r")).select("r.*"))
     for rel, col, _ in UNIQUE_COLUMNS:
         d = checks.duplicate_values(_relation(m, rel), rel, col).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(shaped(d, "unique", rel, col))
@@ -179,12 +194,6 @@ def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) ->
         o = checks.orphan_values(getattr(m, child), child, col, getattr(m, parent), pcol) \
             .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
         rows.append(shaped(o, "relationship", child, f"{col} -> {parent}.{pcol}"))
-    v = checks.unaccepted_values(m.stg_orders, "status", ACCEPTED_STATUSES) \
-        .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
-    rows.append(shaped(v, "accepted_values", "stg_orders", "status"))
-    for rel, col, lo, hi in RANGES:
-        rows.append(shaped(checks.out_of_range_count(_relation(m, rel, report), rel, col, lo, hi),
-                           "accepted_range", rel, col))
     for rel, dc, ic in GRAINS:
         g = checks.duplicate_combinations(_relation(m, rel, report), rel, dc, ic).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(shaped(g, "unique_combination", rel, f"{dc}, {ic}"))
