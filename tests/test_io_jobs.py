@@ -179,3 +179,21 @@ def test_weather_backfill_with_a_stub_service(spark):
     responses = spark.read.parquet(f"{work}/responses")
     assert responses.count() == outlets.select("latitude", "longitude").distinct().count()
     assert spark.table("backfill_test.weather").count() == 2 * valid
+
+
+def test_partition_upsert_is_idempotent_and_leaves_other_days_alone(spark):
+    from platewise.sources.tables import upsert_partitions
+    path = f"{_fresh('partitions-')}/t"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = "day date, k long, v long"
+    upsert_partitions(spark.createDataFrame([(d1, 1, 10), (d1, None, 11), (d2, 1, 20)], schema), path, ["day", "k"],
+                      "day")
+    batch = spark.createDataFrame([(d1, 1, 12), (d1, None, 13), (d1, 2, 14)], schema)
+    upsert_partitions(batch, path, ["day", "k"], "day")
+    once = [tuple(r) for r in spark.read.parquet(path).select("day", "k", "v").collect()]
+    # A replayed batch changes nothing.
+    upsert_partitions(batch, path, ["day", "k"], "day")
+    twice = [tuple(r) for r in spark.read.parquet(path).select("day", "k", "v").collect()]
+    key = lambda r: (r[0], r[1] is None, r[1] or 0)
+    assert sorted(once, key=key) == sorted(twice, key=key) == sorted(
+        [(d1, 1, 12), (d1, None, 13), (d1, 2, 14), (d2, 1, 20)], key=key)
