@@ -10,29 +10,39 @@ from platewise.functions.geo import EARTH_RADIUS_M, haversine_m
 from platewise.session import checkpoint
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex (column ``id``) with the smallest id of its component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex (column ``id``, any orderable type) with the smallest id of its component.
 
-    ``edges`` has columns ``src`` and ``dst``. Labels spread to neighbours, one hop per round,
-    until no label changes; each round is two joins and one aggregation, and its result is
-    checkpointed so the plan stays short. One row (the change count) reaches the driver per
-    round.
+    ``edges`` has columns ``src`` and ``dst``; returns ``id`` and ``label``. Each round draws a new
+    random order of the vertices, sends every vertex to the first of itself and its neighbours,
+    and keeps only the edges between different targets. A round removes a constant share of the
+    vertices on average, so even a chain of n vertices settles in O(log n) rounds. The rounds'
+    mappings are then composed. Each round is checkpointed; nothing but an emptiness flag reaches
+    the driver.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = checkpoint(vertices.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        updated = checkpoint(updated)
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    left = checkpoint(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    mappings: list[DataFrame] = []
+    while not left.isEmpty():
+        salt = F.lit(len(mappings))
+        first = left.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst", salt), "dst")).alias("near"))
+        own = F.struct(F.xxhash64("src", salt), F.col("src").alias("dst"))
+        target = checkpoint(first.select(F.col("src").alias("id"), F.least("near", own)["dst"].alias("target")))
+        mappings.append(target)
+        left = checkpoint(
+            left.join(target.withColumnRenamed("id", "src"), "src").select(F.col("target").alias("src"), "dst")
+            .join(target.withColumnRenamed("id", "dst"), "dst").select("src", F.col("target").alias("dst"))
+            .where(F.col("src") != F.col("dst")).distinct())
+    if not mappings:
+        return vertices.select("id", F.col("id").alias("label")).distinct()
+    root = mappings.pop()
+    while mappings:
+        further = root.select(F.col("id").alias("target"), F.col("target").alias("root"))
+        root = mappings.pop().join(further, "target", "left").select("id", F.coalesce("root", "target").alias("target"))
+    root = checkpoint(root)
+    labels = root.join(root.groupBy("target").agg(F.min("id").alias("label")), "target").select("id", "label")
+    return (vertices.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
 def _cube_cells(lat, lon, size_m: float):
