@@ -107,10 +107,17 @@ def _alike(similarity: float):
 
 
 def _links(keys: list[bytes], a: np.ndarray, b: np.ndarray) -> dict[str, list] | None:
-    """Links that join the same items as the pairs (a, b) do, at most one per item."""
-    label = smallest_reachable(a, b, len(keys))
+    """Links that join the same items as the pairs (a, b) do, at most one per item.
+
+    Each item is linked to the smallest key it can reach, so that units of work which share items
+    mostly return the same links.
+    """
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    place = np.empty(len(keys), dtype=np.int64)
+    place[order] = np.arange(len(keys))
+    label = smallest_reachable(place[a], place[b], len(keys))
     joined = np.flatnonzero(label != np.arange(len(keys)))
-    return {"src": [keys[i] for i in joined], "dst": [keys[i] for i in label[joined]]} if len(joined) else None
+    return {"src": [keys[order[i]] for i in joined], "dst": [keys[order[i]] for i in label[joined]]} if len(joined) else None
 
 
 def _confirmed(percent: int):
