@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.llm.minhash import near_duplicates
+from platewise.llm.top_products import largest_products
+from platewise.llm.vector_groups import near_vectors
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, 85 % of the union shared."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), words=3, percent=85)
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return near_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return largest_products(spark.read.parquet(f"{source_dir}/embeddings.parquet"), "vec_id % 100 = 0")
