@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.llm.licences import licence_statements
 from platewise.llm.minhash import near_duplicates
+from platewise.llm.packing import pack_documents
+from platewise.llm.sharding import assign_shards
 from platewise.llm.top_products import largest_products
 from platewise.llm.vector_groups import near_vectors
+from platewise.llm.word_bpe import encoding_digests
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,3 +32,23 @@ def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others."""
     return largest_products(spark.read.parquet(f"{source_dir}/embeddings.parquet"), "vec_id % 100 = 0")
+
+
+def document_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return encoding_digests(spark.read.parquet(f"{source_dir}/documents.parquet"), _tokenizer("word_bpe_49k.json"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document, or piece of one, in training sequences of 2048 tokens."""
+    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards that keep their rows when one is added."""
+    return assign_shards(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence statement in the documents, with its place and wording."""
+    return licence_statements(spark.read.parquet(f"{source_dir}/documents.parquet"))
