@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from platewise.llm.language import identify_languages
 from platewise.llm.licences import licence_statements
 from platewise.llm.minhash import near_duplicates
 from platewise.llm.packing import pack_documents
+from platewise.llm.pages import main_text
 from platewise.llm.sharding import assign_shards
 from platewise.llm.top_products import largest_products
 from platewise.llm.vector_groups import near_vectors
@@ -52,3 +54,16 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every licence statement in the documents, with its place and wording."""
     return licence_statements(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned without the quarter of documents that is held out."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = identify_languages(documents, learn_from=~held_out, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
