@@ -11,6 +11,7 @@ from platewise.llm.licences import licence_statements
 from platewise.llm.minhash import near_duplicates
 from platewise.llm.packing import pack_documents
 from platewise.llm.pages import main_text
+from platewise.llm.personal_data import find_personal_data
 from platewise.llm.sharding import assign_shards
 from platewise.llm.top_products import largest_products
 from platewise.llm.vector_groups import near_vectors
@@ -67,3 +68,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = identify_languages(documents, learn_from=~held_out, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet"))
