@@ -166,7 +166,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Group documents whose sets of word shingles overlap by at least ``percent`` of their union.
 
     One row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest id reachable
-    over links, its own included), ``kept`` (whether that is its own id) and ``text_hash``.
+    over links, its own included), ``kept`` (whether that is its own id), ``text_hash`` and
+    ``group_key`` (equal within a group, null for texts without words).
 
     Equal sets are collapsed first, so exact copies cost one shuffle row each. SuperMinHash bands
     then propose buckets; within a bucket signatures are compared, and the families that remain
@@ -211,7 +212,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     result = labelled.join(smallest, "family", "left")
     component = F.when(F.col("family").isNull(), F.col("id")).otherwise(F.col("smallest"))
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                         F.col("id").eqNullSafe(component).alias("kept"), "text_hash")
+                         F.col("id").eqNullSafe(component).alias("kept"), "text_hash", F.col("family").alias("group_key"))
+
+
+def one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """The documents without near-duplicates: of each group of ``near_duplicates``, one row stays.
+
+    It is the row with the smallest id; rows without an id stay only if their group has none with
+    one. A row that is repeated with the same id and text is one document. Texts without words are
+    no duplicates and all stay. Columns are those of ``documents``.
+    """
+    grouped = near_duplicates(documents, id_col, text_col, **how).where("group_key IS NOT NULL")
+    first = grouped.groupBy("group_key").agg(F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash")).alias("r"))
+    first = first.select(F.col("r.id").alias("_id"), F.col("r.text_hash").alias("_kept")).distinct()
+    wordless = ~F.coalesce(text_col, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    hashed = documents.withColumn("_hash", F.xxhash64(text_col))
+    kept = hashed.join(first, hashed[id_col].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept")), "left_semi")
+    return kept.where(~wordless).dropDuplicates([id_col, "_hash"]).drop("_hash").unionByName(documents.where(wordless))
 
 
 def _components(links: DataFrame) -> DataFrame:
