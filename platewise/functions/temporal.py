@@ -15,12 +15,12 @@ from pyspark.sql import Column, functions as F
 # optionally followed by "Z" or an offset +HH:MM / -HH:MM.
 TIMESTAMP_TEXT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?$"
+    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?)?\z"
 )
 # YYYY-MM-DD alone.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # A date, one space and HH:MM:SS with hours 00-23.
-STRICT_TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+STRICT_TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # The instant given to orders whose placement time cannot be read.
 PLACEHOLDER_TS = _dt.datetime(1970, 1, 1)

@@ -55,24 +55,26 @@ def _cube_cells(lat, lon, size_m: float):
 
 
 def pairs_within(points: DataFrame, max_m: float) -> DataFrame:
-    """Pairs (``src`` < ``dst``) of distinct points (columns ``id``, ``lat``, ``lon``) at most
-    ``max_m`` metres apart on the sphere.
+    """Links (``src``, ``dst``) that chain points (``id``, ``lat``, ``lon``) at most ``max_m`` metres apart.
 
-    Points are placed in cubes of ``max_m`` metres in Earth-centred coordinates; two points
-    within that distance are in the same or adjacent cubes, so each point is only compared with
-    the points of its 27 neighbouring cubes (an equi-join on the cube key), never with all.
+    Points are placed in cubes whose diagonal is ``max_m``, in Earth-centred coordinates. All points
+    of a cube are near each other and are linked to its smallest id; only points of different cubes,
+    at most two apart, are compared. Groups over chains of links are those of all near pairs.
     """
-    cx, cy, cz = _cube_cells(F.col("lat"), F.col("lon"), max_m)
+    cx, cy, cz = _cube_cells(F.col("lat"), F.col("lon"), 0.999999 * max_m / math.sqrt(3))
     cells = points.select("id", "lat", "lon", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-    offsets = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
+    cube = ["cx", "cy", "cz"]
+    inside = (cells.join(cells.groupBy(*cube).agg(F.min("id").alias("src")), cube)
+              .where(F.col("src") != F.col("id")).select("src", F.col("id").alias("dst")))
+    # Half of the neighbourhood: each pair of cubes meets once.
+    near = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
+    offsets = F.array(*[F.array(*map(F.lit, o)) for o in near])
     probes = (cells.select(F.col("id").alias("src"), F.col("lat").alias("src_lat"), F.col("lon").alias("src_lon"),
-                           "cx", "cy", "cz", F.explode(offsets).alias("o"))
-              .select("src", "src_lat", "src_lon", (F.col("cx") + F.col("o")[0]).alias("cx"),
-                      (F.col("cy") + F.col("o")[1]).alias("cy"), (F.col("cz") + F.col("o")[2]).alias("cz")))
-    cand = probes.join(cells.withColumnRenamed("id", "dst"), ["cx", "cy", "cz"]).where(F.col("src") < F.col("dst"))
+                           *cube, F.explode(offsets).alias("o"))
+              .select("src", "src_lat", "src_lon", *((F.col(c) + F.col("o")[i]).alias(c) for i, c in enumerate(cube))))
     dist = haversine_m(F.col("src_lat"), F.col("src_lon"), F.col("lat"), F.col("lon"))
-    return cand.where(dist <= max_m).select("src", "dst")
+    across = probes.join(cells.withColumnRenamed("id", "dst"), cube).where(dist <= max_m).select("src", "dst")
+    return inside.unionByName(across)
 
 
 # Mean degrees per metre, used only to sanity-check cube sizes in tests.

@@ -22,11 +22,10 @@ def _solve_ols(pdf: pd.DataFrame) -> pd.DataFrame:
         res = {"platform_id": r["platform_id"], "n_rows": n, "intercept": None,
                **{c: None for c in COEF_NAMES}}
         if n >= 4:
-            mean_x = np.array([r[f"s_{a}"] for a in range(3)], dtype=float) / n
-            mean_y = r["s_y"] / n
-            sxx = np.array([[r[f"s_{a}{b}" if a <= b else f"s_{b}{a}"] for b in range(3)] for a in range(3)],
-                           dtype=float) - n * np.outer(mean_x, mean_x)
-            sxy = np.array([r[f"s_{a}y"] for a in range(3)], dtype=float) - n * mean_x * mean_y
+            mean_x = np.array([r[f"m_{a}"] for a in range(3)], dtype=float)
+            mean_y = r["m_y"]
+            sxx = np.array([[r[f"c_{a}{b}" if a <= b else f"c_{b}{a}"] for b in range(3)] for a in range(3)], dtype=float)
+            sxy = np.array([r[f"c_{a}y"] for a in range(3)], dtype=float)
             scale = np.sqrt(np.clip(np.diag(sxx), 0, None))
             if np.all(scale > 0):
                 corr = sxx / np.outer(scale, scale)
@@ -42,17 +41,18 @@ def _solve_ols(pdf: pd.DataFrame) -> pd.DataFrame:
 def weather_sensitivity(report: DataFrame) -> DataFrame:
     """Per platform, OLS of daily counted orders on temperature, wind and humidity.
 
-    The sums of products are aggregated by Spark (partially, before the shuffle); only one row
+    Means and covariances are aggregated by Spark (partially, before the shuffle) around running
+    means, so a constant column has a variance of exactly zero; only one row
     of statistics per platform reaches Python, where a 3x3 system is solved.
     """
     rows = report.where(F.col("avg_temperature").isNotNull() & F.col("avg_wind_speed").isNotNull()
                         & F.col("avg_humidity").isNotNull())
     x = [F.col(c).cast("double") for c in WEATHER_FEATURES]
     y = F.col("actual_orders").cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("s_y")]
-    aggs += [F.sum(x[a]).alias(f"s_{a}") for a in range(3)]
-    aggs += [F.sum(x[a] * x[b]).alias(f"s_{a}{b}") for a in range(3) for b in range(a, 3)]
-    aggs += [F.sum(x[a] * y).alias(f"s_{a}y") for a in range(3)]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("m_y")]
+    aggs += [F.avg(x[a]).alias(f"m_{a}") for a in range(3)]
+    aggs += [(F.var_pop(x[a]) if a == b else F.covar_pop(x[a], x[b])).alias(f"c_{a}{b}") for a in range(3) for b in range(a, 3)]
+    aggs += [F.covar_pop(x[a], y).alias(f"c_{a}y") for a in range(3)]
     stats = rows.groupBy("platform_id").agg(*aggs)
     schema = ("platform_id long, n_rows long, intercept double, temperature_coef double, wind_coef double, "
               "humidity_coef double")
@@ -94,9 +94,8 @@ def colocated_outlet_groups(stg_outlet: DataFrame, max_m: float = 50.0) -> DataF
     edges = pairs_within(points, max_m)
     labels = connected_components(points.select("id"), edges)
     grouped = members.join(labels.withColumnRenamed("id", "point"), "point")
-    w = Window.partitionBy("label")
-    return grouped.select("outlet_id", F.col("label").alias("group_id"),
-                          F.count(F.lit(1)).over(w).alias("group_size"))
+    sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "label").select("outlet_id", F.col("label").alias("group_id"), "group_size")
 
 
 def approx_distinct_orders(stg_orders: DataFrame, stg_listing: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -668,7 +668,9 @@ PLATFORM_SHARE_TREND_SQL = with_models("""
 , daily AS (SELECT report_date, platform_id, CAST(sum(actual_orders) AS BIGINT) AS orders
             FROM daily_reporting GROUP BY 1, 2),
 withday AS (SELECT *, CAST(sum(orders) OVER (PARTITION BY report_date) AS BIGINT) AS day_orders FROM daily),
-trail AS (SELECT *, CAST(sum(orders) OVER w AS BIGINT) AS orders_7d, CAST(sum(day_orders) OVER w AS BIGINT) AS day_orders_7d
+trail AS (SELECT *, CAST(sum(orders) OVER w AS BIGINT) AS orders_7d,
+                 CAST((SELECT sum(d.orders) FROM daily d
+                       WHERE d.report_date BETWEEN withday.report_date - 6 AND withday.report_date) AS BIGINT) AS day_orders_7d
           FROM withday WINDOW w AS (PARTITION BY platform_id ORDER BY report_date
                                     RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW))
 SELECT report_date, platform_id, orders, day_orders,
@@ -700,4 +702,5 @@ FROM changes c LEFT JOIN daily_order_counts o
   ON o.listing_id = c.listing_id AND o.order_date <> DATE '1970-01-01'
  AND o.order_date BETWEEN c.change_date - 28 AND c.change_date + 27
 WHERE c.prev IS NOT NULL
+  AND (c.outlet_id IS DISTINCT FROM c.previous_outlet_id OR c.platform_id IS DISTINCT FROM c.previous_platform_id)
 GROUP BY 1, 2, 3, 4, 5, 6""", "daily_order_counts").replace("\n, hist AS", ",\nhist AS", 1)

@@ -19,7 +19,12 @@ def platform_share_trend(report: DataFrame) -> DataFrame:
     day = Window.partitionBy("report_date")
     daily = daily.withColumn("day_orders", F.sum("orders").over(day))
     trail = Window.partitionBy("platform_id").orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
-    o7, d7 = F.sum("orders").over(trail), F.sum("day_orders").over(trail)
+    # All platforms' orders of the seven days, also of days on which this platform has no row.
+    totals = daily.select(F.col("report_date").alias("_day"), F.col("day_orders").alias("_orders")).distinct()
+    week = (totals.select(F.explode(F.sequence("_day", F.date_add("_day", 6))).alias("report_date"), "_orders")
+            .groupBy("report_date").agg(F.sum("_orders").alias("_week")))
+    daily = daily.join(week, "report_date")
+    o7, d7 = F.sum("orders").over(trail), F.col("_week")
     return daily.select("report_date", "platform_id", "orders", "day_orders",
                         F.when(F.col("day_orders") > 0, F.col("orders") / F.col("day_orders")).alias("share"),
                         o7.alias("orders_7d"), d7.alias("day_orders_7d"),
@@ -36,9 +41,10 @@ def outlet_weather_exposure(hourly: DataFrame) -> DataFrame:
 
 
 def listing_change_impact(history: DataFrame, order_counts: DataFrame, days: int = 28) -> DataFrame:
-    """Counted orders of a listing in the ``days`` days before and after each new version.
+    """Counted orders of a listing in the ``days`` days before and after each move to another outlet
+    or platform.
 
-    One row per version after the first: when it started, the outlet and platform before and
+    One row per version that changes either: when it started, the outlet and platform before and
     after, and the distinct orders counted on the days before the change day and on the change
     day and after (placeholder dates excluded). Each version meets only its own listing's daily
     counts inside its window, so the cost grows with versions times window days.
@@ -48,7 +54,9 @@ def listing_change_impact(history: DataFrame, order_counts: DataFrame, days: int
                               F.lag("outlet_id").over(w).alias("previous_outlet_id"),
                               F.lag("platform_id").over(w).alias("previous_platform_id"),
                               F.lag("valid_from").over(w).alias("_prev"))
-               .where(F.col("_prev").isNotNull())
+               .where(F.col("_prev").isNotNull()
+                      & ~(F.col("outlet_id").eqNullSafe(F.col("previous_outlet_id"))
+                          & F.col("platform_id").eqNullSafe(F.col("previous_platform_id"))))
                .withColumn("change_date", F.to_date("valid_from")))
     counts = (order_counts.where(F.col("order_date") != F.lit(PLACEHOLDER_DATE))
               .select("listing_id", "order_date", "actual_orders"))

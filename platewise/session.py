@@ -44,13 +44,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stored tables and stream state.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. When the setting is
-    absent (a local run), a fresh folder is made and registered as the checkpoint folder.
+    absent on a local run, a fresh folder is made and registered as the checkpoint folder; on a
+    cluster a local folder would lose data, so that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and sc.getCheckpointDir():
         # Spark keeps checkpoints in a subfolder of the folder it was given.
         root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    if not root and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="platewise-")
     if sc.getCheckpointDir() is None:

@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.schemas import EXTRACT_TABLES, RAW_DDL
 from platewise.sources.tables import ensure_database
 
+#: Tables whose names may hold line breaks.
+FREE_TEXT = {"org", "outlet", "platform"}
+#: Stands for NULL while parsing; no text can hold it.
+NO_TEXT = "\uffff"
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write a table as a CSV extract: a header row, NULL as an empty field, padding kept.
 
-    An empty text is also an empty field, so in an extract it cannot be told from NULL and
-    loads as NULL."""
-    (df.write.mode("overwrite").option("header", True)
+def write_extract(df: DataFrame, path: str) -> None:
+    """Write a table as a CSV extract: a header row, NULL as an empty field, an empty text as two
+    quotes, quotes within a text doubled, padding kept."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one extract with its declared schema; a missing extract or a malformed row fails.
 
-    No value is trimmed or re-cased, and the text ``NA`` stays text.
+    No value is trimmed or re-cased, the text ``NA`` stays text and an empty text is not NULL.
+    Tables without free text hold one row per line, so large extracts are read by many tasks.
     """
     try:
         return (spark.read.schema(RAW_DDL[table]).option("header", True).option("enforceSchema", False)
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("mode", "FAILFAST").option("multiLine", True).csv(path))
+                .option("escape", '"').option("nullValue", NO_TEXT).option("mode", "FAILFAST")
+                .option("multiLine", table in FREE_TEXT).csv(path))
     except AnalysisException as e:
         raise FileNotFoundError(f"missing extract for {table}: {path}") from e
 

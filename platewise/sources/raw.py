@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.schemas import RAW_DDL
 from platewise.session import use_utc
 
-# Fact tables whose rows are parsed and aggregated; they are spread over the cluster when the
-# files give fewer read tasks than cores.
-FACT_TABLES = {"listing_orders", "orders_daily", "rank_snapshots", "ratings_agg", "weather"}
-
 
 class RawTables:
     """Lazily opened raw tables by name.
@@ -34,8 +30,7 @@ class RawTables:
 
         def open_table(name: str) -> DataFrame:
             reader = spark.read.schema(RAW_DDL[name]) if name in RAW_DDL else spark.read
-            df = reader.parquet(f"{folder}/{name}.parquet")
-            return spread(df) if name in FACT_TABLES else df
+            return reader.parquet(f"{folder}/{name}.parquet")
 
         return cls(spark, open_table)
 
@@ -54,17 +49,3 @@ class RawTables:
         other._cache = dict(self._cache)
         other._cache[name] = df
         return other
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer read splits than there are cores.
-
-    A large table arrives as many files or row groups and is returned unchanged; a table
-    stored as a single row group would otherwise be parsed by one task. The split count comes
-    from planning the scan (no job runs, no file list reaches Python). Filters and column
-    selections are still pushed below the round-robin exchange to the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -24,18 +24,28 @@ from platewise.sources.weather_service import append_readings, flatten_responses
 BatchHook = Callable[[int], None]
 
 
+#: Keeps the state of every key on local disk with its changes in the checkpoint, not on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table as a stream of the Parquet files in ``folder`` matching ``file_glob``
-    (default ``<table>.parquet``), oldest first."""
+    """A raw table as a stream of its Parquet files, oldest first.
+
+    The table is ``<folder>/<table>.parquet``, one file or a folder of part files; with
+    ``file_glob`` it is the files in ``folder`` that match."""
     use_utc(spark)
-    r = spark.readStream.schema(RAW_DDL[table]).option("pathGlobFilter", file_glob or f"{table}.parquet")
+    r = spark.readStream.schema(RAW_DDL[table])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    if file_glob:
+        return r.option("pathGlobFilter", file_glob).parquet(folder)
+    # As a pattern the path may name a file; Spark takes a plain one for a folder.
+    return r.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def _run(stream: DataFrame, state_dir: str, output_mode: str, handle: Callable[[DataFrame, int], None]) -> None:
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
          .foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -127,6 +137,8 @@ def streaming_rank_daily(spark: SparkSession, source: DataFrame, state_dir: str
         upsert_partitions(staged, snapshots, keys, "rank_date")
         touched = staged.select("listing_id", "rank_date").distinct()
         days_touched = [r[0] for r in touched.select("rank_date").distinct().collect()]  # calendar days
+        if not days_touched:
+            return
         stored = spark.read.parquet(snapshots).where(F.col("rank_date").isin(days_touched))
         recomputed = daily.int_daily_rank(stored.join(touched, ["listing_id", "rank_date"], "left_semi"))
         upsert_partitions(recomputed, days, ["rank_date", "listing_id"], "rank_date")
@@ -172,5 +184,7 @@ def streaming_weather_load(spark: SparkSession, source: DataFrame, weather_table
         append_readings(spark, readings, weather_table, f"stream-{batch_id:08d}")
 
     _run(source, state, "append", _hooked(load, after_commit))
+    if not spark.catalog.tableExists(weather_table):
+        return spark.createDataFrame([], "outlet_id long, timestamp timestamp, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES))
     return spark.table(weather_table).where(F.col("load_id").startswith("stream-")) \
         .select("outlet_id", "timestamp", *WEATHER_MEASURES)

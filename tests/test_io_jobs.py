@@ -59,7 +59,7 @@ def test_weather_answers_edge_cases(spark):
 def test_extract_round_trip_and_rerun(spark):
     work = _fresh("extracts-")
     # Made-up raw rows: padding, a tab, an empty text, the text NA and NULLs must survive loading.
-    platform = spark.createDataFrame([(1, " Delivery", "A\tB", "NA"), (2, "", None, " us "), (None, None, None, None)],
+    platform = spark.createDataFrame([(1, " Delivery", "A\tB", "NA"), (2, "", 'Joe ""Big"" "Pizza", Inc\nnext', " us "), (None, None, None, None)],
                                      "id long, `group` string, name string, country string")
     tables = {t: spark.read.parquet(os.path.join(data_dir("odd"), f"{t}.parquet")) for t in EXTRACT_TABLES}
     tables["platform"] = platform
@@ -70,10 +70,7 @@ def test_extract_round_trip_and_rerun(spark):
     assert first == second == {t: df.count() for t, df in tables.items()}
     for t, df in tables.items():
         stored = spark.table(f"extract_test.{t}")
-        # An empty text is an empty field in the extract, like NULL, and loads as NULL.
-        expected = df.select([F.when(F.col(f"`{c}`") == "", None).otherwise(F.col(f"`{c}`")).alias(c)
-                              if dict(df.dtypes)[c] == "string" else F.col(f"`{c}`") for c in df.columns])
-        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, t
+        assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0, t
     assert spark.table("extract_test.platform").where("country = 'NA' AND name = 'A\tB'").count() == 1
 
 
