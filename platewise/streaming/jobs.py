@@ -24,10 +24,6 @@ from platewise.sources.weather_service import append_readings, flatten_responses
 BatchHook = Callable[[int], None]
 
 
-#: Keeps the state of every key on local disk with its changes in the checkpoint, not on the heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table as a stream of its Parquet files, oldest first.
@@ -45,7 +41,6 @@ def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | No
 
 
 def _run(stream: DataFrame, state_dir: str, output_mode: str, handle: Callable[[DataFrame, int], None]) -> None:
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
          .foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
