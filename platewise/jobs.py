@@ -313,6 +313,17 @@ def colocated_outlet_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.colocated_outlet_groups(_models(spark, source_dir).stg_outlet)
 
 
+def outlet_order_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return trends.outlet_order_density(report.listing_date_grid(m), m.int_daily_orders,
+                                       analytics.colocated_outlet_groups(m.stg_outlet))
+
+
+def rating_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return trends.rating_velocity(m.daily_order_counts, m.int_daily_ratings)
+
+
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return analytics.approx_distinct_orders(m.stg_orders, m.stg_listing)

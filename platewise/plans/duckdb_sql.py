@@ -704,3 +704,20 @@ FROM changes c LEFT JOIN daily_order_counts o
 WHERE c.prev IS NOT NULL
   AND (c.outlet_id IS DISTINCT FROM c.previous_outlet_id OR c.platform_id IS DISTINCT FROM c.previous_platform_id)
 GROUP BY 1, 2, 3, 4, 5, 6""", "daily_order_counts").replace("\n, hist AS", ",\nhist AS", 1)
+
+RATING_VELOCITY_SQL = f"""
+WITH orders AS (
+    SELECT listing_id, CAST(date_trunc('week', order_date) AS DATE) AS week_start, sum(actual_orders) AS n
+    FROM ({DAILY_ORDER_COUNTS_SQL}) WHERE order_date <> DATE '1970-01-01' GROUP BY ALL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY rating_date) AS day_number
+    FROM ({INT_DAILY_RATINGS_SQL})),
+ratings AS (
+    SELECT listing_id, CAST(date_trunc('week', rating_date) AS DATE) AS week_start,
+           sum(CASE WHEN day_number > 1 THEN daily_rating_count_delta ELSE 0 END) AS n
+    FROM numbered GROUP BY ALL)
+SELECT listing_id, week_start, CAST(coalesce(orders.n, 0) AS BIGINT) AS actual_orders,
+       CAST(coalesce(ratings.n, 0) AS BIGINT) AS new_ratings,
+       CASE WHEN orders.n > 0 THEN coalesce(ratings.n, 0) / orders.n END AS ratings_per_order
+FROM orders FULL JOIN ratings USING (listing_id, week_start)
+"""

@@ -11,20 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from platewise.plans import quality, report, summaries
 from platewise.plans.history import backfill_date_range
 from platewise.plans.models import Models
+from platewise.plans.views import view_texts
 from platewise.plans.weather import weather_locations
-from platewise.schemas import WEATHER_MEASURES
 from platewise.session import checkpoint
 from platewise.sources.extracts import load_raw_extracts
 from platewise.sources.raw import RawTables
-from platewise.sources.tables import VersionedTable, ensure_database, has_marker, write_marker
+from platewise.sources.tables import (VersionedTable, ensure_database, has_marker, overwriting_partitions,
+                                      replace_table, table_exists, write_marker)
 from platewise.sources.weather_service import (Transport, append_readings, export_readings, fetch_responses,
                                                flatten_responses, readings_for_outlets, weather_requests)
 
-# The models published as views, in dependency order; the report is stored as a table.
-VIEW_MODELS = ["stg_org", "stg_platform", "stg_outlet", "stg_listing", "stg_orders", "stg_orders_daily", "stg_rank",
-               "stg_ratings_agg", "stg_weather", "int_daily_orders", "int_daily_rank", "int_daily_ratings",
-               "int_daily_weather", "int_hourly_weather"]
-
 
 def load_weather_responses(spark: SparkSession, responses: DataFrame, export_root: str, weather_table: str,
                            load_id: str, rejects_table: str | None = None) -> tuple[DataFrame, int]:
@@ -73,20 +69,21 @@ def weather_backfill(spark: SparkSession, raw: RawTables, transport: Transport,
 
 def publish_models(spark: SparkSession, m: Models, database: str, loaded_at: dt.datetime | None = None,
                    location: str | None = None) -> DataFrame:
-    """Register the staging and daily models as views and rebuild the report table.
+    """Register the staging and daily models as views of ``database`` and rebuild the report table.
 
-    Views are defined from the raw tables and are registered again on every run, after the
-    raw tables were loaded; the report table is replaced as a whole.
+    Views read the raw tables whenever they are queried, so they follow later loads. The report
+    table is replaced as a whole, once the new report is complete.
     """
     ensure_database(spark, database, location)
-    counts = []
-    for name in VIEW_MODELS:
-        getattr(m, name).createOrReplaceTempView(name)
-        counts.append((name, "view", spark.table(name).count()))
-    rep = report.build_daily_reporting(m, loaded_at)
-    rep.write.mode("overwrite").saveAsTable(f"{database}.daily_reporting")
-    counts.append(("daily_reporting", "table", spark.table(f"{database}.daily_reporting").count()))
-    return spark.createDataFrame(counts, "model string, kind string, row_count long")
+    texts = view_texts(m.raw.sql_name, lambda name: f"{database}.{name}")
+    for name, text in texts.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text}")
+    replace_table(report.build_daily_reporting(m, loaded_at), database, "daily_reporting")
+    kinds = dict.fromkeys(texts, "view") | {"daily_reporting": "table"}
+    # One query for all counts, so that views share the work they have in common.
+    return checkpoint(spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS model, '{kind}' AS kind, count(*) AS row_count FROM {database}.{name}"
+        for name, kind in kinds.items())))
 
 
 # The checks recorded by the nightly refresh: name -> function of (models, report, today).
@@ -109,11 +106,14 @@ class StopRequested(RuntimeError):
 
 
 def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame, responses: DataFrame,
-                      state_dir: str, database: str, loaded_at: dt.datetime | None = None,
+                      state_dir: str, database: str, run_id: str, loaded_at: dt.datetime | None = None,
                       today: dt.date | None = None, stop_after: str | None = None) -> DataFrame:
     """The nightly refresh: load extracts, append stored weather answers, publish the models
-    and the report, record every check. Each stage commits a marker when done; a rerun with the
-    same ``state_dir`` skips committed stages, so weather answers are appended once.
+    and the report, record every check.
+
+    ``run_id`` names the night. Every night runs all stages anew and adds its own ``responses``
+    to the stored weather, which starts as ``weather``. Each stage commits a marker when done; a
+    rerun of the same night skips committed stages and adds nothing twice.
 
     Returns the stored report.
     """
@@ -123,11 +123,10 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
     weather_table = f"{database}.weather"
 
     def raw_tables() -> RawTables:
-        return RawTables.from_catalog(spark, database).with_table(
-            "weather", spark.table(weather_table).select("outlet_id", "timestamp", *WEATHER_MEASURES))
+        return RawTables.from_catalog(spark, database)
 
     def run(stage: str, body: Callable[[], None]) -> None:
-        marker = f"{state}/_stages/{stage}"
+        marker = f"{state}/_stages/{run_id}/{stage}"
         if has_marker(spark, marker):
             return
         body()
@@ -137,10 +136,13 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
 
     def load_stage() -> None:
         load_raw_extracts(spark, extract_dir, database, location)
-        append_readings(spark, weather, weather_table, "raw")
+        started = f"{state}/_stages/weather_history"
+        if not has_marker(spark, started):
+            append_readings(spark, weather, weather_table, "history")
+            write_marker(spark, started, run_id=run_id)
 
     def weather_stage() -> None:
-        load_weather_responses(spark, responses, f"{state}/exports", weather_table, "responses",
+        load_weather_responses(spark, responses, f"{state}/exports/{run_id}", weather_table, f"responses-{run_id}",
                                f"{database}.weather_rejects")
 
     def publish_stage() -> None:
@@ -154,8 +156,12 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
             result = check(m, stored, today)
             result.write.mode("overwrite").saveAsTable(f"{database}.check_{name}")
             summary.append((name, spark.table(f"{database}.check_{name}").count()))
-        spark.createDataFrame(summary, "check string, result_rows long") \
-            .write.mode("overwrite").saveAsTable(f"{database}.check_results")
+        if not table_exists(spark, f"{database}.check_results"):
+            spark.sql(f"CREATE TABLE {database}.check_results (check STRING, result_rows BIGINT, run_id STRING) "
+                      "USING parquet PARTITIONED BY (run_id)")
+        results = spark.createDataFrame(summary, "check string, result_rows long").withColumn("run_id", F.lit(run_id))
+        with overwriting_partitions(spark):
+            results.write.insertInto(f"{database}.check_results", overwrite=True)
 
     run("raw_extract_load", load_stage)
     run("weather_response_load", weather_stage)

@@ -25,6 +25,7 @@ from platewise.functions.metrics import (order_volume_tier, rating_tier, ratio_h
                                          temperature_category, wind_category)
 from platewise.plans.models import Models
 from platewise.session import checkpoint
+from platewise.sources.tables import VersionedTable
 
 # Most dates the spine may hold for the broadcast range join (about 550 years of days).
 MAX_BROADCAST_DATES = 200_000
@@ -183,7 +184,9 @@ def store_report(report_df: DataFrame, path: str) -> DataFrame:
 
     Rows are sorted by date within each file, so the Parquet statistics let readers of a few
     days skip the other row groups, without one folder (and one small file per task) per day.
-    The new content is written by one job; readers see the previous files until it commits.
+    Each report is a new version beside the old one and becomes current once it is complete, so
+    a rebuild that fails leaves the previous report readable.
     """
-    report_df.sortWithinPartitions("report_date", "listing_id").write.mode("overwrite").parquet(path)
-    return report_df.sparkSession.read.parquet(path).select(*REPORT_COLUMNS)
+    table = VersionedTable(report_df.sparkSession, path)
+    table.commit(report_df.sortWithinPartitions("report_date", "listing_id"), (table.current_version() or 0) + 1)
+    return table.read().select(*REPORT_COLUMNS)

@@ -71,3 +71,37 @@ def listing_change_impact(history: DataFrame, order_counts: DataFrame, days: int
     return (near.groupBy("listing_id", "valid_from", "previous_outlet_id", "outlet_id", "previous_platform_id",
                          "platform_id")
             .agg(F.sum(before).cast("long").alias("orders_before"), F.sum(after).cast("long").alias("orders_after")))
+
+
+def outlet_order_density(grid: DataFrame, daily_orders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Counted orders per day of each group of outlets that share premises.
+
+    ``group_size`` counts all outlets of the group, also those without a listing that day; days
+    with listings but no orders give 0. Listings whose outlet is in no group are left out.
+    """
+    counted = daily_orders.select(F.col("order_date").alias("report_date"), "listing_id", "actual_orders")
+    rows = (grid.select("report_date", "listing_id", "outlet_id").join(groups, "outlet_id")
+            .join(counted, ["report_date", "listing_id"], "left"))
+    return (rows.groupBy("report_date", "group_id")
+            .agg(F.max("group_size").alias("group_size"), F.count(F.lit(1)).alias("listings"),
+                 F.coalesce(F.sum("actual_orders"), F.lit(0)).cast("long").alias("actual_orders"))
+            .withColumn("orders_per_outlet", F.col("actual_orders") / F.col("group_size")))
+
+
+def rating_velocity(order_counts: DataFrame, daily_ratings: DataFrame) -> DataFrame:
+    """New ratings of each listing per week (from Monday) against its counted orders.
+
+    The count a listing starts with is not new, so its first observed day adds nothing. Removed
+    ratings can make a week negative. Orders without a readable time are left out.
+    """
+    orders = (order_counts.where(F.col("order_date") != F.lit(PLACEHOLDER_DATE))
+              .select("listing_id", F.trunc("order_date", "week").alias("week_start"), "actual_orders",
+                      F.lit(0).cast("long").alias("new_ratings")))
+    # Only a listing's first day has no change of its average.
+    new = F.when(F.col("daily_rating_delta").isNull(), 0).otherwise(F.col("daily_rating_count_delta"))
+    ratings = daily_ratings.select("listing_id", F.trunc("rating_date", "week").alias("week_start"),
+                                   F.lit(0).cast("long").alias("actual_orders"), new.cast("long").alias("new_ratings"))
+    return (orders.unionByName(ratings).groupBy("listing_id", "week_start")
+            .agg(F.sum("actual_orders").alias("actual_orders"), F.sum("new_ratings").alias("new_ratings"))
+            .withColumn("ratings_per_order",
+                        F.when(F.col("actual_orders") > 0, F.col("new_ratings") / F.col("actual_orders"))))

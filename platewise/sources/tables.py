@@ -9,6 +9,9 @@ previous state readable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -26,6 +29,35 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def replace_table(df: DataFrame, database: str, name: str) -> None:
+    """Replace a stored table as a whole.
+
+    The rows go to a new folder of the database, and the table is pointed to it once they are
+    complete. A run that fails leaves the table as it was; earlier folders are kept.
+    """
+    spark = df.sparkSession
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    path = f"{root}/{name}_{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if table_exists(spark, f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
+
+
+@contextmanager
+def overwriting_partitions(session: SparkSession) -> Iterator[None]:
+    """Within the block, an overwrite replaces only the partitions it has rows for."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = session.conf.get(key)
+    session.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        session.conf.set(key, before)
+
+
 def write_marker(spark: SparkSession, path: str, **payload) -> None:
     """Record that a step finished; the marker is readable only once fully written."""
     row = {k: (v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else v) for k, v in payload.items()}
@@ -105,10 +137,5 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition_
             cond = c if cond is None else cond & c
         merged = old.join(upd_keys, cond, "left_anti").unionByName(staged)
     merged = checkpoint(merged)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = session.conf.get(key)
-    session.conf.set(key, "dynamic")
-    try:
+    with overwriting_partitions(session):
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        session.conf.set(key, before)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from platewise.functions.temporal import parse_utc_text
 from platewise.schemas import WEATHER_BODY_SCHEMA, WEATHER_MEASURES
-from platewise.sources.tables import ensure_database, table_exists
+from platewise.sources.tables import ensure_database, overwriting_partitions, table_exists
 
 # The archive endpoint of the public hourly weather service and the variables requested.
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
@@ -151,16 +151,9 @@ def append_readings(spark: SparkSession, readings: DataFrame, table: str, load_i
         raise ValueError(f"{stats['bad']} readings have no outlet or time")
     if stats["n"] == 0:
         return 0
-    # Dynamic overwrite replaces only this load's partition. It is set on the session of the
-    # rows, because a streaming batch runs in a session of its own.
-    session = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = session.conf.get(key)
-    session.conf.set(key, "dynamic")
-    try:
+    # Set on the session of the rows, because a streaming batch runs in a session of its own.
+    with overwriting_partitions(rows.sparkSession):
         rows.withColumn("load_id", F.lit(load_id)).write.insertInto(table, overwrite=True)
-    finally:
-        session.conf.set(key, before)
     return int(stats["n"])
 
 

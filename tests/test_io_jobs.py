@@ -81,34 +81,59 @@ def test_missing_extract_fails(spark):
         load_raw_extracts(spark, work, "extract_missing", f"{work}/db")
 
 
-def test_publish_models_counts(spark):
-    d = data_dir("odd")
-    counts = {r["model"]: (r["kind"], r["row_count"]) for r in jobs.publish_models(spark, d).collect()}
-    assert len(counts) == 15
-    for name in refresh.VIEW_MODELS:
-        assert counts[name] == ("view", getattr(jobs, name)(spark, d).count()), name
-    assert counts["daily_reporting"] == ("table", jobs.daily_reporting(spark, d).count())
-
-
-def test_reporting_refresh_resumes_and_loads_weather_once(spark):
+def test_views_equal_their_models_and_follow_reloads(spark):
+    raw = RawTables.from_folder(spark, data_dir("odd"))
+    spark.sql(f"CREATE DATABASE views_test LOCATION '{_fresh('views-')}/db'")
+    for t in [*EXTRACT_TABLES, "weather"]:
+        raw[t].write.saveAsTable(f"views_test.{t}")
+    m = Models(RawTables.from_catalog(spark, "views_test"))
+    published = {r["model"]: (r["kind"], r["row_count"]) for r in refresh.publish_models(spark, m, "views_test").collect()}
+    assert published.pop("daily_reporting") == ("table", report.build_daily_reporting(m).count())
+    assert len(published) == 14
+    for name, (kind, rows) in published.items():
+        assert kind == "view"
+        expected = getattr(m, name).toPandas()
+        assert rows == len(expected), name
+        assert_same_rows(spark.table(f"views_test.{name}"), expected)
+    raw["org"].where("id IS NOT NULL").limit(1).write.mode("overwrite").saveAsTable("views_test.org")
+    assert spark.table("views_test.stg_org").count() == 1
+
+
+def test_failed_rebuild_leaves_the_stored_report(spark):
+    path = f"{_fresh('report-')}/report"
+    built = report.build_daily_reporting(Models(RawTables.from_folder(spark, data_dir("odd"))))
+    n = report.store_report(built, path).count()
+    broken = built.withColumn("org_name", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        report.store_report(broken, path)
+    assert VersionedTable(spark, path).read().count() == n > 0
+
+
+def test_refresh_keeps_the_weather_of_every_night(spark):
     d = data_dir("odd")
     work = _fresh("refresh-")
     raw = RawTables.from_folder(spark, d)
     for t in EXTRACT_TABLES:
         write_extract(raw[t], f"{work}/extracts/{t}.csv")
-    args = (spark, f"{work}/extracts", raw["weather"], raw["weather_responses"], f"{work}/state", "refresh_test")
+    first = raw["weather_responses"].where("request_id % 2 = 0")
+    second = raw["weather_responses"].where("request_id % 2 <> 0")
+
+    def night(responses, run_id, **options):
+        return refresh.reporting_refresh(spark, f"{work}/extracts", raw["weather"], responses, f"{work}/state",
+                                         "refresh_test", run_id, **options)
+
+    night(first, "monday")
     with pytest.raises(refresh.StopRequested):
-        refresh.reporting_refresh(*args, stop_after="weather_response_load")
-    # The second run resumes at publishing; repeating it changes nothing.
-    stored = refresh.reporting_refresh(*args)
-    again = refresh.reporting_refresh(*args)
+        night(second, "tuesday", stop_after="weather_response_load")
+    # The second run of the night resumes at publishing; repeating it changes nothing.
+    night(second, "tuesday")
+    stored = night(second, "tuesday")
     readings, _ = flatten_responses(raw["weather_responses"])
     assert spark.table("refresh_test.weather").count() == raw["weather"].count() + readings.count()
     extended = raw.with_table("weather", raw["weather"].unionByName(readings))
-    expected = report.build_daily_reporting(Models(extended))
-    assert_same_rows(stored, expected.toPandas())
-    assert again.count() == stored.count()
-    assert spark.table("refresh_test.check_results").count() == 8
+    assert_same_rows(stored, report.build_daily_reporting(Models(extended)).toPandas())
+    assert spark.table("refresh_test.check_results").groupBy("run_id").count().orderBy("run_id").collect() == [
+        ("monday", 8), ("tuesday", 8)]
 
 
 def _arrival(raw: RawTables, cut: str, before: bool) -> RawTables:
