@@ -162,7 +162,7 @@ def _intersections(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray, wid
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80, block_rows: int = 128) -> DataFrame:
+                    percent: int = 80, block_rows: int = 128, signature_rows: int = 1024) -> DataFrame:
     """Group documents whose sets of word shingles overlap by at least ``percent`` of their union.
 
     One row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest id reachable
@@ -172,7 +172,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Equal sets are collapsed first, so exact copies cost one shuffle row each. SuperMinHash bands
     then propose buckets; within a bucket signatures are compared, and the families that remain
     are confirmed on their full sets. Large buckets and families are dealt out as pairs of blocks
-    and return at most one link per member, never their pairs.
+    and return at most one link per member, never their pairs. A member meets every block of its
+    bucket, so ``signature_rows`` is large, as signatures have a fixed size; ``block_rows`` is small,
+    as full sets may be long.
 
     Texts that are null, empty or without words link with nothing. A null id keeps its row and
     takes the smallest id of its group, or none; it is kept only if its group has no id at all.
@@ -193,7 +195,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     banded = distinct.select("set_key", F.explode("bands").alias("bucket"))
     shared = banded.join(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
     shared = shared.join(distinct.select("set_key", "signature"), "set_key")
-    alike = map_groups(in_block_pairs(shared, ["bucket"], "set_key", block_rows), ["bucket", "lo", "hi"],
+    alike = map_groups(in_block_pairs(shared, ["bucket"], "set_key", signature_rows), ["bucket", "lo", "hi"],
                        _alike(percent / 100), "src binary, dst binary")
     families = _components(alike)
 
