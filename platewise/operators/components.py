@@ -13,20 +13,23 @@ from platewise.session import checkpoint
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex (column ``id``, any orderable type) with the smallest id of its component.
 
-    ``edges`` has columns ``src`` and ``dst``; returns ``id`` and ``label``. Each round draws a new
-    random order of the vertices, sends every vertex to the first of itself and its neighbours,
-    and keeps only the edges between different targets. A round removes a constant share of the
-    vertices on average, so even a chain of n vertices settles in O(log n) rounds. The rounds'
-    mappings are then composed. Each round is checkpointed; nothing but an emptiness flag reaches
-    the driver.
+    ``edges`` has columns ``src`` and ``dst``; returns ``id`` and ``label``. Each round takes an order
+    of the vertices, sends every vertex to the first of itself and its neighbours, and keeps only
+    the edges between different targets. The first round orders by id, which settles groups whose
+    members all link to their smallest id at once. Later rounds draw a new random order; each
+    removes a constant share of the vertices on average, so even a chain of n vertices settles in
+    O(log n) rounds. The rounds' mappings are then composed. Each round is checkpointed; nothing
+    but an emptiness flag reaches the driver.
     """
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     left = checkpoint(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     mappings: list[DataFrame] = []
     while not left.isEmpty():
-        salt = F.lit(len(mappings))
-        first = left.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst", salt), "dst")).alias("near"))
-        own = F.struct(F.xxhash64("src", salt), F.col("src").alias("dst"))
+        def place(vertex: str, drawn: int = len(mappings)):
+            return (F.xxhash64(vertex, F.lit(drawn)) if drawn else F.lit(0).cast("long")).alias("place")
+
+        first = left.groupBy("src").agg(F.min(F.struct(place("dst"), "dst")).alias("near"))
+        own = F.struct(place("src"), F.col("src").alias("dst"))
         target = checkpoint(first.select(F.col("src").alias("id"), F.least("near", own)["dst"].alias("target")))
         mappings.append(target)
         left = checkpoint(
