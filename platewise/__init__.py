@@ -10,7 +10,7 @@ Layout:
 
 - ``functions``: column expressions (lenient time parsing, Unicode trimming, ratios, tiers).
 - ``operators``: reusable DataFrame operators (latest-version dedup, checks, intervals,
-  streaks, connected components, sketches).
+  streaks, connected components).
 - ``sources``: reading raw tables and CSV extracts, the weather service, stored tables.
 - ``plans``: the domain models (staging, daily models, the report, checks, summaries).
 - ``streaming``: Structured Streaming versions of the incremental models.

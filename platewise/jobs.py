@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.plans import (activity, analytics, history, learning, quality, refresh, report, summaries,
                             trends, weather)
 from platewise.plans.models import Models
-from platewise.session import new_work_dir
+from platewise.session import checkpoint, new_work_dir
 from platewise.streaming import jobs as streams
 from platewise.sources.raw import RawTables
 from platewise.sources.tables import ensure_database
@@ -208,8 +208,9 @@ def raw_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, source_dir: str, today: dt.date | None = None) -> DataFrame:
-    m, r = _report(spark, source_dir)
-    return quality.quality_suite(m, r, today)
+    m = _models(spark, source_dir)
+    m.materialize("int_daily_orders")  # read by the report and by three checks
+    return quality.quality_suite(m, checkpoint(report.build_daily_reporting(m)), today)
 
 
 # History, lineage and activity.

@@ -39,16 +39,28 @@ def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> Da
         .agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def out_of_range_count(df: DataFrame, relation: str, column: str, low: float | None, high: float | None) -> DataFrame:
-    """Rows whose non-NULL value lies outside [low, high]; NULL passes."""
+def is_outside(column: str, low: float | None, high: float | None, inclusive: bool = True) -> Column:
+    """Whether a non-NULL value lies outside its range; NULL passes. Without ``inclusive`` the
+    bounds themselves are outside too."""
     c = F.col(column)
     outside = F.lit(False)
     if low is not None:
-        outside = outside | (c < low)
+        outside = outside | ((c < low) if inclusive else (c <= low))
     if high is not None:
-        outside = outside | (c > high)
-    return df.agg(F.count_if(c.isNotNull() & outside).alias("failures")) \
-        .select(F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "failures")
+        outside = outside | ((c > high) if inclusive else (c >= high))
+    return c.isNotNull() & outside
+
+
+def out_of_range_counts(df: DataFrame, relation: str, ranges: Sequence[tuple[str, float | None, float | None]],
+                        inclusive: bool = True, where: Column | None = None) -> DataFrame:
+    """One row per (column, low, high) with the number of values outside; a single aggregation.
+
+    ``where`` restricts the check to some rows."""
+    rows = df if where is None else df.where(where)
+    agg = rows.agg(*[F.count_if(is_outside(c, low, high, inclusive)).alias(c) for c, low, high in ranges])
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(relation).alias("relation"), F.lit(c).alias("column_name"), F.col(c).alias("failures"))
+        for c, _, _ in ranges])).alias("r")).select("r.*")
 
 
 def duplicate_combinations(df: DataFrame, relation: str, date_col: str, id_col: str) -> DataFrame:

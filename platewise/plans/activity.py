@@ -51,12 +51,19 @@ def online_streaks(int_daily_rank: DataFrame) -> DataFrame:
 
 
 def listing_activity_span(stg_orders: DataFrame) -> DataFrame:
-    """First and last order day, active days and distinct orders per listing."""
+    """First and last order day, active days and distinct orders per listing.
+
+    Days and orders are first made distinct per listing, each partially before its shuffle, so a
+    listing with a large share of all orders is counted by many tasks.
+    """
     o = placed_orders(stg_orders)
-    return (o.groupBy("listing_id")
+    days = (o.select("listing_id", "order_date").distinct().groupBy("listing_id")
             .agg(F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
-                 F.count_distinct("order_date").alias("active_days"), F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct(F.when(F.col("status") == "completed", F.col("order_id"))).alias("completed")))
+                 F.count(F.lit(1)).alias("active_days")))
+    completed = F.coalesce(F.col("status") == "completed", F.lit(False))
+    orders = (o.groupBy("listing_id", "order_id").agg(F.max(completed).alias("_completed")).groupBy("listing_id")
+              .agg(F.count(F.lit(1)).alias("orders"), F.count_if("_completed").alias("completed")))
+    return days.join(orders, "listing_id")
 
 
 def rating_change_per_listing(int_daily_ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from platewise.operators.components import connected_components, pairs_within
-from platewise.operators.sketches import frequent_items
+from platewise.session import checkpoint
 
 WEATHER_FEATURES = ["avg_temperature", "avg_wind_speed", "avg_humidity"]
 COEF_NAMES = ["temperature_coef", "wind_coef", "humidity_coef"]
@@ -124,14 +124,12 @@ def approx_rank_quantiles(stg_rank: DataFrame, stg_listing: DataFrame, k: int =
                          F.kll_sketch_get_quantile_bigint("sk", F.lit(0.9)).alias("p90_rank"))
 
 
-def heavy_hitter_listings(stg_orders: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
+def heavy_hitter_listings(stg_orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Listings with at least ``share`` of all order rows, in one pass over the orders.
 
-    With ``capacity`` counters per task an estimate is at most 1/(capacity+1) of all rows below
-    the truth, so reporting estimates of at least three quarters of ``share`` keeps every true
-    heavy hitter and no listing below half of it.
+    Each task sends one partial count per listing it has seen, so the counts are exact and cheap;
+    they are kept, as both the total and the result are taken from them.
     """
-    est, total = frequent_items(stg_orders, "listing_id", capacity)
-    threshold = 0.75 * share * total
-    return est.where(F.col("est") >= F.lit(threshold)).select(F.col("item").alias("listing_id"),
-                                                               F.col("est").alias("est_rows"))
+    counts = checkpoint(stg_orders.groupBy("listing_id").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = counts.agg(F.coalesce(F.sum("est_rows"), F.lit(0))).first()[0]
+    return counts.where(F.col("est_rows") >= F.lit(share * total))

@@ -68,6 +68,9 @@ def report_lag_profile(orders_daily: DataFrame) -> DataFrame:
 def duplicate_order_report(listing_orders: DataFrame) -> DataFrame:
     """Order ids on more than one raw row and how their rows differ."""
     rows = listing_orders.where(F.col("order_id").isNotNull())
+    # Most ids have one row; they go before anything is counted per column.
+    repeated = rows.groupBy("order_id").count().where(F.col("count") >= 2).select("order_id")
+    rows = rows.join(repeated, "order_id", "left_semi")
     # Collapse exact repeats first; the remaining distinct rows carry their multiplicity.
     distinct_rows = rows.groupBy("order_id", "listing_id", "placed_at", "status").agg(F.count(F.lit(1)).alias("n"))
     agg = (distinct_rows.groupBy("order_id")
@@ -75,9 +78,8 @@ def duplicate_order_report(listing_orders: DataFrame) -> DataFrame:
                 F.count_distinct(F.lower(strip_ws("status"))).alias("statuses"),
                 F.count_distinct("listing_id").alias("listings"),
                 F.count_distinct("placed_at").alias("placements")))
-    return agg.where(F.col("rows") >= 2).select(
-        "order_id", "rows", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"), "statuses", "listings",
-        "placements")
+    return agg.select("order_id", "rows", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"), "statuses",
+                      "listings", "placements")
 
 
 def late_snapshot_report(stg_rank: DataFrame) -> DataFrame:

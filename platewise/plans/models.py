@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from platewise.plans import daily, staging
+from platewise.session import checkpoint
 from platewise.sources.raw import RawTables
 
 
@@ -21,6 +22,11 @@ class Models:
         self.raw = raw
         self.spark = raw.spark
 
+    def materialize(self, *names: str) -> None:
+        """Compute these models now and keep their rows, for a job that reads them several times."""
+        for name in names:
+            self.__dict__[name] = checkpoint(getattr(self, name))
+
     @cached_property
     def stg_org(self) -> DataFrame:
         return staging.stg_org(self.raw["org"])

@@ -110,8 +110,10 @@ def order_status_violations(m: Models) -> DataFrame:
 
 def range_violations(m: Models, report: DataFrame) -> DataFrame:
     """Counts of values outside declared ranges."""
-    return _union([checks.out_of_range_count(_relation(m, rel, report), rel, col, lo, hi)
-                   for rel, col, lo, hi in RANGES])
+    ranges: dict[str, list] = {}
+    for rel, *column_range in RANGES:
+        ranges.setdefault(rel, []).append(column_range)
+    return _union([checks.out_of_range_counts(_relation(m, rel, report), rel, own) for rel, own in ranges.items()])
 
 
 def duplicate_grain(m: Models, report: DataFrame) -> DataFrame:
@@ -170,13 +172,7 @@ def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) ->
     for t, cols in RAW_REQUIRED + MODEL_REQUIRED:
         rules.setdefault(t, []).extend(("not_null", c, F.col(c).isNull()) for c in cols)
     for rel, col, lo, hi in RANGES:
-        c = F.col(col)
-        outside = F.lit(False)
-        if lo is not None:
-            outside = outside | (c < lo)
-        if hi is not None:
-            outside = outside | (c > hi)
-        rules.setdefault(rel, []).append(("accepted_range", col, c.isNotNull() & outside))
+        rules.setdefault(rel, []).append(("accepted_range", col, checks.is_outside(col, lo, hi)))
     status = F.col("status")
     rules.setdefault("stg_orders", []).append(
         ("accepted_values", "status", status.isNotNull() & ~status.isin(ACCEPTED_STATUSES)))

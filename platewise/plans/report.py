@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from platewise.functions.metrics import (order_volume_tier, rating_tier, ratio_half_up,
                                          temperature_category, wind_category)
 from platewise.plans.models import Models
+from platewise.plans.staging import valid_rank_rows, valid_rating_rows, valid_total_rows
 from platewise.session import checkpoint
 from platewise.sources.tables import VersionedTable
 
@@ -122,10 +123,15 @@ def date_grid(spine: DataFrame, listings: DataFrame, stats: SpineStats | None =
 
 
 def date_spine(m: Models) -> DataFrame:
-    """Every date with orders, daily totals, ratings or rank data for any listing."""
-    dates = (m.int_daily_orders.select(F.col("order_date").alias("report_date"))
-             .unionByName(m.int_daily_ratings.select(F.col("rating_date").alias("report_date")))
-             .unionByName(m.int_daily_rank.select(F.col("rank_date").alias("report_date"))))
+    """Every date with orders, daily totals, ratings or rank data for any listing.
+
+    Choosing among versions of a day's rows never removes the day, so the dates are taken from the
+    valid rows before that: each task sends its distinct dates and nothing is sorted.
+    """
+    dates = (m.stg_orders.select(F.col("order_date").alias("report_date"))
+             .union(valid_total_rows(m.raw["orders_daily"]).select("order_date"))
+             .union(valid_rating_rows(m.raw["ratings_agg"]).select("rating_date"))
+             .union(valid_rank_rows(m.raw["rank_snapshots"]).select("rank_date")))
     return dates.distinct()
 
 

@@ -76,37 +76,49 @@ def stg_orders(listing_orders: DataFrame) -> DataFrame:
             .select("order_id", "listing_id", "placed_at", F.to_date("placed_at").alias("order_date"), "status"))
 
 
-def stg_orders_daily(orders_daily: DataFrame) -> DataFrame:
-    """The last-reported total per listing and day: latest report, then the larger total."""
-    rows = (orders_daily.where(F.col("date").isNotNull() & F.col("listing_id").isNotNull())
+def valid_total_rows(orders_daily: DataFrame) -> DataFrame:
+    """Reported totals with a listing and a readable day."""
+    return (orders_daily.where(F.col("date").isNotNull() & F.col("listing_id").isNotNull())
             .select(parse_iso_date("date").alias("order_date"), "listing_id",
                     F.col("orders").alias("daily_orders"), parse_utc_text("timestamp").alias("snapshot_at"))
             .where(F.col("order_date").isNotNull()))
-    return keep_first(rows, ["order_date", "listing_id"],
+
+
+def stg_orders_daily(orders_daily: DataFrame) -> DataFrame:
+    """The last-reported total per listing and day: latest report, then the larger total."""
+    return keep_first(valid_total_rows(orders_daily), ["order_date", "listing_id"],
                       [F.col("snapshot_at").desc_nulls_last(), F.col("daily_orders").desc_nulls_last()]) \
         .select("order_date", "listing_id", "daily_orders", "snapshot_at")
 
 
-def stg_rank(rank_snapshots: DataFrame) -> DataFrame:
-    """One rank snapshot per listing, day and snapshot time: the best rank, online first."""
-    rows = (rank_snapshots
+def valid_rank_rows(rank_snapshots: DataFrame) -> DataFrame:
+    """Snapshots with a listing, a readable day and a rank of at least 0."""
+    return (rank_snapshots
             .where(F.col("listing_id").isNotNull() & F.col("date").isNotNull() & (F.col("rank") >= 0))
             .select("listing_id", parse_iso_date("date").alias("rank_date"),
                     parse_utc_text("timestamp").alias("snapshot_at"), "is_online", "rank")
             .where(F.col("rank_date").isNotNull()))
-    return keep_first(rows, ["listing_id", "rank_date", "snapshot_at"],
+
+
+def stg_rank(rank_snapshots: DataFrame) -> DataFrame:
+    """One rank snapshot per listing, day and snapshot time: the best rank, online first."""
+    return keep_first(valid_rank_rows(rank_snapshots), ["listing_id", "rank_date", "snapshot_at"],
                       [F.col("rank").asc(), F.col("is_online").desc_nulls_last()])
 
 
-def stg_ratings_agg(ratings_agg: DataFrame) -> DataFrame:
-    """One valid cumulative rating per listing and day: the largest count, then average."""
-    rows = (ratings_agg
+def valid_rating_rows(ratings_agg: DataFrame) -> DataFrame:
+    """Ratings with a listing, a readable day, a count of at least 0 and an average from 0 to 5."""
+    return (ratings_agg
             .where(F.col("date").isNotNull() & F.col("listing_id").isNotNull()
                    & (F.col("cnt_ratings") >= 0) & F.col("avg_rating").between(0.0, 5.0))
             .select(parse_iso_date("date").alias("rating_date"), "listing_id",
                     F.col("cnt_ratings").alias("rating_count"), F.col("avg_rating").alias("average_rating"))
             .where(F.col("rating_date").isNotNull()))
-    return keep_first(rows, ["rating_date", "listing_id"],
+
+
+def stg_ratings_agg(ratings_agg: DataFrame) -> DataFrame:
+    """One valid cumulative rating per listing and day: the largest count, then average."""
+    return keep_first(valid_rating_rows(ratings_agg), ["rating_date", "listing_id"],
                       [F.col("rating_count").desc(), F.col("average_rating").desc()])
 
 

@@ -51,8 +51,8 @@ def http_transport(base_url: str = ARCHIVE_URL, timeout: float = REQUEST_TIMEOUT
 
 def fetch_responses(requests: DataFrame, transport: Transport, max_parallel_requests: int | None = None) -> DataFrame:
     """Answer each request row (latitude, longitude, start_date, end_date, ...) through the
-    transport on the executors. ``max_parallel_requests`` caps the number of tasks, which caps
-    the request rate against the service."""
+    transport on the executors. ``max_parallel_requests`` is the number of tasks, which caps the
+    request rate against the service; by default every core of the cluster has one."""
     cols = requests.columns
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +60,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, max_parallel_requ
             answers = transport(b.reset_index(drop=True))
             yield pd.concat([b.reset_index(drop=True), answers.reset_index(drop=True)], axis=1)
 
-    src = requests.repartition(max_parallel_requests) if max_parallel_requests else requests
+    src = requests.repartition(max_parallel_requests or requests.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
     out = src.mapInPandas(call, f"{schema}, {RESPONSE_SCHEMA}")
     return out.withColumn("fetched_at", F.current_timestamp()).select(*cols, "status_code", "body", "error",
@@ -68,8 +68,9 @@ def fetch_responses(requests: DataFrame, transport: Transport, max_parallel_requ
 
 
 def _checked(responses: DataFrame) -> DataFrame:
-    doc = F.from_json(F.col("body"), WEATHER_BODY_SCHEMA)
-    r = responses.withColumn("_h", doc.getField("hourly"))
+    hourly = F.from_json(F.col("body"), WEATHER_BODY_SCHEMA).getField("hourly")
+    # As the output of a generator the parsed text is computed once, not in every condition on it.
+    r = responses.select("*", F.inline(F.array(F.struct(hourly.alias("_h")))))
     h = F.col("_h")
     n = F.size(h.getField("time"))
     missing = h.isNull() | h.getField("time").isNull()

@@ -144,10 +144,9 @@ def test_heavy_hitters_bounds(spark):
             assert abs(got[r.listing_id] - r.n) <= 0.005 * total
 
 
-def test_heavy_hitters_with_a_tiny_summary(spark):
-    # Made-up skewed stream: item 7 takes a third of the rows, item 8 a tenth, the rest is spread.
+def test_heavy_hitters_are_counted_exactly(spark):
+    # Made-up skewed rows: item 7 takes a third of them, item 8 a tenth, the rest is spread.
     items = [7] * 3000 + [8] * 1000 + list(range(100, 5100))
     df = spark.createDataFrame([(i,) for i in items], "listing_id long").repartition(4)
-    got = {r[0]: r[1] for r in analytics.heavy_hitter_listings(df, share=0.05, capacity=50).collect()}
-    assert set(got) == {7, 8}
-    assert abs(got[7] - 3000) <= len(items) / 51 and abs(got[8] - 1000) <= len(items) / 51
+    assert {r[0]: r[1] for r in analytics.heavy_hitter_listings(df, share=0.05).collect()} == {7: 3000, 8: 1000}
+    assert analytics.heavy_hitter_listings(df.where("false")).count() == 0
