@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from platewise.llm.language import identify_languages
+from platewise.llm.language import NOTHING_LEARNED, TOLD, identify_languages
 from platewise.llm.minhash import one_of_each_group
 from platewise.llm.packing import pack_documents
 from platewise.llm.personal_data import redact_personal_data
@@ -18,9 +18,13 @@ from platewise.llm.storage import stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go."""
+    """Documents that can be in a language of the labelled ones.
+
+    Those without any letter go, and those mostly in scripts that no labelled document uses. Where
+    no document has a label, all with letters stay.
+    """
     found = identify_languages(docs, learn_from=F.lit(True), keep=docs.columns)
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    return found.where(F.col("basis").isin(TOLD, NOTHING_LEARNED)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

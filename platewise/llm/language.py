@@ -21,6 +21,9 @@ SCRIPTS = {
     "Devanagari": [(0x900, 0x97F)], "Bengali": [(0x980, 0x9FF)], "Tamil": [(0xB80, 0xBFF)], "Thai": [(0xE00, 0xE7F)],
     "Georgian": [(0x10A0, 0x10FF)], "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)], "Kana": [(0x3040, 0x30FF)], "Han": [(0x3400, 0x9FFF)],
 }
+#: What ``basis`` says of a document's language.
+TOLD, NO_LETTERS, UNKNOWN_SCRIPT, NOTHING_LEARNED = "words", "no letters", "unknown script", "nothing learned"
+
 _WORD = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 400_000
 
@@ -67,8 +70,8 @@ class LanguageModel:
     def score(self, words: list[str]) -> np.ndarray:
         """Score of each word in each language, relative to its best and at most 12 apart.
 
-        Languages that do not use the word's script are not compared; a script that none uses says
-        nothing.
+        Languages that do not use the word's script are not compared. The last column stands for
+        none of the languages: it is best for words in a script that no language uses.
         """
         groups = [_grams(word) for word in words]
         size = np.array([len(g) for g in groups])
@@ -79,7 +82,9 @@ class LanguageModel:
         fitting = np.array([every if "a" <= word[0] <= "z" and self.latin else self.candidates.get(script_of(word[0]), none) for word in words])
         total = np.where(fitting, total, -np.inf)
         best = total.max(axis=1, keepdims=True)
-        return np.where(np.isfinite(best), np.maximum(total - np.where(np.isfinite(best), best, 0), -12), 0).astype(np.float32)
+        known = np.isfinite(best)
+        scores = np.where(known, np.maximum(total - np.where(known, best, 0), -12), -12)
+        return np.hstack([scores, np.where(known, -12, 0)]).astype(np.float32)
 
 
 def best_paths(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, penalty: float) -> np.ndarray:
@@ -89,15 +94,15 @@ def best_paths(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, penalty:
     """
     order = np.argsort(-size, kind="stable")
     start, size = begin[order], size[order]
-    label = np.zeros(len(scores), dtype=np.int8)
+    label = np.zeros(len(scores), dtype=np.int16)
     if not len(scores):
         return label
     steps = int(size[0])
     running = np.cumsum(np.bincount(size, minlength=steps + 1)[::-1])[::-1]  # texts with at least n words
     total = scores[start[:running[1]]]
-    came = np.zeros(scores.shape, dtype=np.int8)  # language of the word before
-    stay = np.arange(scores.shape[1], dtype=np.int8)
-    final = np.zeros(len(start), dtype=np.int8)
+    came = np.zeros(scores.shape, dtype=np.int16)  # language of the word before
+    stay = np.arange(scores.shape[1], dtype=np.int16)
+    final = np.zeros(len(start), dtype=np.int16)
     for t in range(1, steps + 1):
         now = running[t + 1] if t < steps else 0
         final[now:running[t]] = total[now:].argmax(axis=1)
@@ -117,7 +122,7 @@ def best_paths(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, penalty:
 
 
 def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
-    languages = model.languages
+    languages = [*model.languages, "und"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: dict[str, int] = {}
@@ -145,7 +150,8 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
                 label = best_paths(scores, begin, size, penalty)
                 owner = np.repeat(np.arange(len(size)), size)
                 share = np.bincount(owner * len(languages) + label, minlength=len(size) * len(languages)).reshape(len(size), -1) / np.maximum(size, 1)[:, None]
-                best = share.argmax(axis=1)
+                best = share[:, :-1].argmax(axis=1)
+                told = share[np.arange(len(size)), best]
                 new = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (owner[1:] != owner[:-1])])) if len(label) else np.zeros(0, int)
                 spans: list[list] = [[] for _ in size]
                 for a, b in zip(new, np.append(new[1:], len(label))):
@@ -153,9 +159,10 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
                 yield pa.RecordBatch.from_arrays([
                     *(c.slice(first, len(size)) for c in batch.columns[:-1]),
                     pa.array([languages[b] if n else "und" for b, n in zip(best, size)]),
-                    pa.array(share[np.arange(len(size)), best]),
+                    pa.array(told),
+                    pa.array([NO_LETTERS if not n else UNKNOWN_SCRIPT if none > s else TOLD for n, none, s in zip(size, share[:, -1], told)]),
                     pa.array(spans, pa.list_(pa.struct([("language", pa.string()), ("words", pa.int64())])))],
-                    names=[*batch.schema.names[:-1], "lang_pred", "score", "spans"])
+                    names=[*batch.schema.names[:-1], "lang_pred", "score", "basis", "spans"])
                 first += len(size)
 
     return task
@@ -163,7 +170,7 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
 
 def identify_languages(documents: DataFrame, learn_from: Column, text_col: str = "text", label_col: str = "lang",
                        keep: list[str] | None = None, penalty: float = 8.0) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``spans`` to the columns ``keep`` of every document.
+    """Add ``lang_pred``, ``score``, ``basis`` and ``spans`` to the columns ``keep`` of every document.
 
     Word scores are learned from at most SAMPLE_ROWS rows with a label where ``learn_from`` holds,
     taken by a hash of the text; predictions read nothing but the text. A word's script narrows the
@@ -171,8 +178,12 @@ def identify_languages(documents: DataFrame, learn_from: Column, text_col: str =
     mixed texts fall into spans (``language``, ``words``). ``lang_pred`` is the language of most
     words and ``score`` its share of them, from 0 to 1.
 
-    Texts that are null or have no letter are ``und`` with score 0 and no spans. Without any
-    labelled text every document is ``und``. Repeated rows are labelled alike.
+    ``basis`` tells how far to trust that: ``words`` if words decided; ``unknown script`` if more
+    words are in scripts of no learned language than in ``lang_pred``, which is then only the
+    nearest guess (score 0 if all words are; such spans are ``und``); ``no letters`` for texts that
+    are null or have no letter, which are ``und`` with score 0 and no spans; ``nothing learned`` for
+    all other documents if there is no labelled text, which are ``und`` too. Repeated rows are
+    labelled alike.
     """
     keep = keep or [c for c in documents.columns if c != text_col]
     labelled = documents.where(learn_from & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
@@ -181,9 +192,12 @@ def identify_languages(documents: DataFrame, learn_from: Column, text_col: str =
     sample = labelled.where(order < int(1_000_000 * share)).select(label_col, text_col).limit(SAMPLE_ROWS).collect()
     sample = [(row[0], row[1]) for row in sample if _WORD.search(row[1])]
     if not sample:
+        letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
         return documents.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.when(letters, NOTHING_LEARNED).otherwise(NO_LETTERS).alias("basis"),
                                 F.lit(None).cast("array<struct<language:string,words:bigint>>").alias("spans"))
     rows = documents.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(keep)), F.col(text_col).alias("text"))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     return rows.mapInArrow(_labelled(LanguageModel(sample), penalty),
-                           f"{kinds}, lang_pred string, score double, spans array<struct<language:string,words:bigint>>").toDF(*keep, "lang_pred", "score", "spans")
+                           f"{kinds}, lang_pred string, score double, basis string, spans array<struct<language:string,words:bigint>>"
+                           ).toDF(*keep, "lang_pred", "score", "basis", "spans")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import with_language
 from platewise.llm.language import identify_languages
 from platewise.llm.licences import Scanner, TEMPLATES
 from platewise.llm.minhash import near_duplicates, one_of_each_group
@@ -131,6 +132,15 @@ def test_languages_of_documents_not_learned_from(spark):
     assert [label[i] for i in (100, 101, 102, 103)] == ["en", "de", "und", "und"] and label[104] in ("de", "en")
 
 
+def test_language_stage_with_unknown_scripts_and_without_labels(spark):
+    texts = ["the cat and the dog", "привет как дела", "12 !?", None, "the letter π is greek"]
+    for labelled, stay in ((True, [0, 4]), (False, [0, 1, 4])):
+        rows = spark.createDataFrame([(i, t, "en" if labelled and i == 0 else None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in with_language(spark, rows, "").collect()) == stay
+        found = {r.doc_id: (r.basis, r.score) for r in identify_languages(rows, F.lit(True)).collect()}
+        assert found[1] == ("unknown script" if labelled else "nothing learned", 0) and found[2] == found[3] == ("no letters", 0)
+
+
 def test_licence_statements_and_their_wording():
     scanner = Scanner(TEMPLATES)
     text = "Some prose. RELEASED!! UNDER!! THE!! MIT!! LICENSE!! More.\nThis work is licensed under the GNU General Public License, version 3. End"
