@@ -11,8 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Most labelled documents that the word scores are learned from.
+#: Labelled texts that the word scores are learned from, shared equally by the labels.
 SAMPLE_ROWS = 4_000
+#: Texts that a label may have at least, however many labels there are.
+LABEL_ROWS = 100
+
+#: Part of each language's probability that is spread evenly over all letter groups.
+UNSEEN = 0.05
 
 #: First and last code point of the ranges that tell scripts apart; other letters count as one more script.
 SCRIPTS = {
@@ -58,10 +63,12 @@ class LanguageModel:
         for own in counts.values():
             every.update(own)
         known = [gram for gram, n in every.items() if n > 1]
-        totals = [sum(counts[x].values()) + len(known) for x in self.languages]
+        totals = [sum(counts[x].values()) for x in self.languages]
         self.row = {gram: i for i, gram in enumerate(known)}
         #: One row per known group, and a last one for all others.
-        self.scores = np.log(np.array([[counts[x][g] + 1 for x in self.languages] for g in [*known, ""]]) / totals).astype(np.float32)
+        shares = np.array([[counts[x][g] for x in self.languages] for g in [*known, ""]]) / totals
+        # The same small share for groups not seen, so that languages with few texts gain nothing from them.
+        self.scores = np.log((1 - UNSEEN) * shares + UNSEEN / len(shares)).astype(np.float32)
         #: Languages in which at least one word in a hundred has this script.
         self.candidates = {s: np.array([letters[x][s] >= 0.01 * sum(letters[x].values()) for x in self.languages])
                            for s in {s for own in letters.values() for s in own}}
@@ -168,12 +175,30 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
     return task
 
 
+def _sample(labelled: DataFrame) -> list[tuple[str, str]]:
+    """The same number of distinct texts of every label, or all if it has fewer, by hash order."""
+    rows = labelled.withColumn("order", F.xxhash64("text"))
+    texts = {row["label"]: row["texts"] for row in rows.groupBy("label").agg(F.approx_count_distinct("order").alias("texts")).collect()}
+    if not texts:
+        return []
+    most = max(LABEL_ROWS, SAMPLE_ROWS // len(texts))
+    # The counts are estimates, so somewhat more is read than is taken.
+    last = {label: 2**63 - 1 if n <= 1.5 * most else int(1.5 * most / n * 2**64) - 2**63 for label, n in texts.items()}
+    limits = labelled.sparkSession.createDataFrame(list(last.items()), labelled.select("label", F.lit(0).cast("long").alias("last")).schema)
+    near = rows.join(F.broadcast(limits), "label").where(F.col("order") <= F.col("last")).select("label", "order", "text").distinct()
+    taken: dict[str, list[tuple[int, str]]] = defaultdict(list)
+    for label, order, text in near.collect():
+        taken[label].append((order, text))
+    return [(label, text) for label, own in sorted(taken.items()) for _, text in sorted(own)[:most]]
+
+
 def identify_languages(documents: DataFrame, learn_from: Column, text_col: str = "text", label_col: str = "lang",
                        keep: list[str] | None = None, penalty: float = 8.0) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``basis`` and ``spans`` to the columns ``keep`` of every document.
 
-    Word scores are learned from at most SAMPLE_ROWS rows with a label where ``learn_from`` holds,
-    taken by a hash of the text; predictions read nothing but the text. A word's script narrows the
+    Word scores are learned from rows with a label where ``learn_from`` holds: for each label the
+    same bounded number of distinct texts, first by a hash of the text, so neither the order of the
+    rows nor copies nor a label's rarity matter. Predictions read nothing but the text. A word's script narrows the
     languages it is scored for, and a Viterbi pass with a switching penalty labels the words, so
     mixed texts fall into spans (``language``, ``words``). ``lang_pred`` is the language of most
     words and ``score`` its share of them, from 0 to 1.
@@ -186,11 +211,8 @@ def identify_languages(documents: DataFrame, learn_from: Column, text_col: str =
     labelled alike.
     """
     keep = keep or [c for c in documents.columns if c != text_col]
-    labelled = documents.where(learn_from & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, 1.2 * SAMPLE_ROWS / max(labelled.count(), 1))
-    order = F.pmod(F.xxhash64(text_col), F.lit(1_000_000))
-    sample = labelled.where(order < int(1_000_000 * share)).select(label_col, text_col).limit(SAMPLE_ROWS).collect()
-    sample = [(row[0], row[1]) for row in sample if _WORD.search(row[1])]
+    labelled = documents.where(learn_from & F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    sample = _sample(labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")))
     if not sample:
         letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
         return documents.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),

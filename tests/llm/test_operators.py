@@ -141,6 +141,16 @@ def test_language_stage_with_unknown_scripts_and_without_labels(spark):
         assert found[1] == ("unknown script" if labelled else "nothing learned", 0) and found[2] == found[3] == ("no letters", 0)
 
 
+def test_every_label_is_learned_wherever_its_rows_are(spark):
+    # Made-up words; the last language stands only at the end of the rows.
+    english = spark.range(12_000).select(F.concat(F.lit("the cat and the dog number "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(6_000).select(F.lit("the very same text of the house").alias("text"), F.lit("en").alias("lang"))
+    finnish = spark.createDataFrame([("kissa ja koira ovat talossa", "fi"), ("koira ja kissa", "fi")], "text string, lang string")
+    rows = english.union(copies).union(finnish).coalesce(1)
+    found = identify_languages(rows, F.lit(True), keep=["lang"]).groupBy("lang", "lang_pred").count().collect()
+    assert {(r["lang"], r["lang_pred"]): r["count"] for r in found} == {("en", "en"): 18_000, ("fi", "fi"): 2}
+
+
 def test_licence_statements_and_their_wording():
     scanner = Scanner(TEMPLATES)
     text = "Some prose. RELEASED!! UNDER!! THE!! MIT!! LICENSE!! More.\nThis work is licensed under the GNU General Public License, version 3. End"
