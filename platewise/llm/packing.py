@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from platewise.llm.grouping import map_groups
 from platewise.llm.storage import stored
@@ -18,6 +20,9 @@ from platewise.llm.word_bpe import _byte_symbols
 #: The split that byte-level vocabularies without a pattern of their own use.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the fast encoder's search may run out of stack.
+_LONG_GAP = re.compile(r"(?<!\s)\s{100000}")
+
 
 def byte_encoder(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer file as a fast encoder with the same ids."""
@@ -29,6 +34,20 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Texts to their ids: by the fast encoder, or by the slower library where white space is very long."""
+    fast, whole = byte_encoder(path), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal whole
+        if len(text) < 100_000 or not _LONG_GAP.search(text):
+            return fast.encode_to_numpy(text, allowed_special="all")
+        whole = whole or Tokenizer.from_file(path)
+        return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    return encode
+
+
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, none longer than ``capacity``.
 
@@ -78,13 +97,13 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(path: str, capacity: int, end_id: int, with_tokens: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(path)
+        encode = text_encoder(path)
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
                 rows, piece, start, length, crc, tokens = [], [], [], [], [], []
                 for row, text in enumerate(batch.column("text").to_pylist()):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(text or ""), end_id).astype("<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         rows.append(row), piece.append(number), start.append(a), length.append(b - a)

@@ -13,7 +13,7 @@ from corpus_pipeline import with_language
 from platewise.llm.language import identify_languages
 from platewise.llm.licences import Scanner, TEMPLATES
 from platewise.llm.minhash import near_duplicates, one_of_each_group
-from platewise.llm.packing import pack, pack_documents
+from platewise.llm.packing import pack, pack_documents, text_encoder
 from platewise.llm.pages import blocks_of, main_text
 from platewise.llm.personal_data import find_personal_data, redact_personal_data
 from platewise.llm.sharding import assign_shards, jump_hash
@@ -102,6 +102,12 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert first.length == len(ids) % 2048 and first.ids_crc32 == zlib.crc32(ids[:first.length].tobytes())
 
 
+def test_very_long_white_space_is_encoded():
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    text = "one" + " " * 1_100_000 + "two<|endoftext|> é"
+    assert text_encoder(path)(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = np.arange(20_000)
     before, after = jump_hash(keys, 40), jump_hash(keys, 41)
