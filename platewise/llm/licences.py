@@ -32,10 +32,10 @@ TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
 }
 #: A text without any of these words holds no statement.
-CUES = ("license", "licensed", "licence", "licenced", "permission", "reserved", "redistribution", "domain")
+CUES = frozenset(("license", "licensed", "licence", "licenced", "permission", "reserved", "redistribution", "domain"))
 
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
-_ANY_CUE = r"(?i)\b(?:" + "|".join(CUES) + r")\b"
+_ANY_CUE = r"(?i)\b(?:" + "|".join(sorted(CUES)) + r")\b"
 
 
 class Scanner:
@@ -94,13 +94,19 @@ class Scanner:
             if cue < past:
                 continue
             for reach in (12, longest + 4):  # statements are short; the full terms are not
-                begin, end = max(past, cue - reach), min(len(words), cue + reach)
-                if found := self.statement(lowered[begin:end]):
-                    name, saved, first, last, changes = found
-                    yield words[begin + first].start(), words[begin + last - 1].end(), name, saved, changes
-                    past = begin + last
+                if found := self._statements(lowered, max(past, cue - reach), min(len(words), cue + reach)):
+                    for name, saved, first, last, changes in found:
+                        yield words[first].start(), words[last - 1].end(), name, saved, changes
+                    past = found[-1][3]
                     break
 
+    def _statements(self, words: list[str], begin: int, end: int) -> list[tuple[str, int, int, int, str]]:
+        """The statement of a block, after those in the part of the block before it."""
+        if CUES.isdisjoint(words[begin:end]) or not (found := self.statement(words[begin:end])):
+            return []
+        name, saved, first, last, changes = found
+        return [*self._statements(words, begin, begin + first), (name, saved, begin + first, begin + last, changes)]
+
 
 def licence_statements(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        templates: dict[str, str] | None = None) -> DataFrame:

@@ -166,6 +166,11 @@ def test_licence_statements_and_their_wording():
     assert not list(scanner.scan("She reserved a table and asked for permission."))
 
 
+def test_neighbouring_licence_statements_are_all_found():
+    text = "All rights reserved. Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    assert [hit[2] for hit in Scanner(TEMPLATES).scan(text)] == ["all-rights-reserved", "Apache-2.0", "MIT"]
+
+
 def test_personal_data_at_its_limits(spark):
     # Made-up addresses and numbers.
     texts = ["é a@b.co-m_x@c.org", "+1 (555) 555-1234", "256.1.1.1 1.2.3.4.5", "4111 1111 1111 1111", "4111 1111 1111 1112", None, "", "a" * 50_000 + "@"]
