@@ -171,6 +171,18 @@ def test_neighbouring_licence_statements_are_all_found():
     assert [hit[2] for hit in Scanner(TEMPLATES).scan(text)] == ["all-rights-reserved", "Apache-2.0", "MIT"]
 
 
+def test_usual_wordings_of_licences():
+    scanner = Scanner(TEMPLATES)
+    cases = {
+        "Licensed under the MIT License": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0", "Licensed under the GNU Lesser General Public License v3.0": "LGPL-3.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "This project is licensed under the terms of the MIT license": "MIT",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD", "Licensed under the GPLv3": "GPL-3.0",
+        "Licensed under the Apache License, Version 1.1": None, "Released under the Eclipse Public License": None, "Her licence was under the seat": None}
+    for text, licence in cases.items():
+        assert [hit[2] for hit in scanner.scan(f"This is a story. {text}. The end of it")] == [licence] * bool(licence), text
+
+
 def test_personal_data_at_its_limits(spark):
     # Made-up addresses and numbers.
     texts = ["é a@b.co-m_x@c.org", "+1 (555) 555-1234", "256.1.1.1 1.2.3.4.5", "4111 1111 1111 1111", "4111 1111 1111 1112", None, "", "a" * 50_000 + "@"]
