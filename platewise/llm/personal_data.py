@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from platewise.llm.storage import stored
 
@@ -34,6 +34,15 @@ _CUES = {"cue_mail": "mail|write|contact", "cue_call": "call|phone|tel|mobile|fa
          "cue_host": "host|server|address|login", "cue_key": "token|key|secret|password|passwd"}
 _ASSIGNED = r"(?i)(?:token|key|secret|password|passwd)\s*[=:]\s*[\"']?$"
 
+#: Made-up examples for (1) and against (0) each looser format, and what may stand before them.
+EXAMPLES = {
+    ("number", 1.0): (["(555) 555-1234", "555-555-1234", "555 555 1234", "555.555.1234", "(020) 5555 1234", "030 5551234"], ["", "call ", "phone: ", "me at ", "tel. "]),
+    ("number", 0.0): (["2024-01-31", "31.12.2024", "1990-2000", "12.345.678", "1 000 000", "12345678", "1234567890123456", "4111 1111 1111 1112",
+                       "1.2.3.4.5.6.7", "2024-01-31 12", "978-3-16-148410-0"], ["", "on ", "order ", "of "]),
+    ("address", 1.0): (["jo at example dot org", "jo.doe [at] example [dot] com", "info (at) example (dot) net"], ["", "write to ", "mail: ", "contact "]),
+    ("secret", 1.0): (["q7Zk29LmX0pRt5Vw", "0f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c"], ["token=", "key: ", "password = '", "secret="]),
+    ("secret", 0.0): (["internationalization", "some_long_variable_name", "----------------", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "well-known-and-long-word"], ["", "the ", "a "]),
+}
 #: Most candidates that the trees are fitted on; every candidate is scored.
 SAMPLE_ROWS = 20_000
 #: Share of held-out selections that must be right at the threshold.
@@ -68,30 +77,54 @@ def _features(candidates: DataFrame) -> tuple[DataFrame, list[str]]:
         "dots": count("."), "dashes": count("-"), "blanks": count(r"\x20"), "brackets": count("()"), "ats": count("@"), "pluses": count("+"),
         "groups": F.size(F.split("hit", "[^0-9A-Za-z]+")).cast("double"),
         "variety": F.size(F.array_distinct(F.split(F.substring("hit", 1, 64), ""))).cast("double"),
+        "address": (F.col("kind") == "address").cast("double"), "secret": (F.col("kind") == "secret").cast("double"),
+        "assigned": F.col("before").rlike(_ASSIGNED).cast("double"),
         "quoted": F.col("before").rlike("[\"']$").cast("double"),
         **{name: F.lower("before").rlike(words).cast("double") for name, words in _CUES.items()},
     }
     return candidates.withColumns(columns), list(columns)
 
 
+def _rewritten(kind: Column, hit: Column) -> Column:
+    """A valid phone number without its country code, or an address with its marks in words."""
+    return (F.when(kind == "phone", F.regexp_replace(hit, r"^\+[0-9]{1,3}[\x20.-]?", ""))
+            .when(kind == "email", F.regexp_replace(F.regexp_replace(hit, r"\.(?=[A-Za-z]+$)", " dot "), "@", " at ")))
+
+
+def _known_examples(spark: SparkSession) -> DataFrame:
+    """The examples of EXAMPLES after each of their contexts."""
+    rows = [F.struct(F.lit(kind).alias("kind"), F.lit(hit).alias("hit"), F.lit(before).alias("before"), F.lit(label).alias("label"))
+            for (kind, label), (hits, contexts) in EXAMPLES.items() for hit in hits for before in contexts]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+
+
 def _chosen(candidates: DataFrame) -> DataFrame:
     """Proposed spans that the boosted trees take for personal data.
 
-    The trees learn from candidates that a rule settles: valid formats and assigned secrets are
-    examples for, other proposals and failed formats against. The threshold is the lowest at which
-    PRECISION of the held-out quarter's selections are right; if there is none, nothing is added.
+    Examples for are assigned secrets and, in their own context, valid phone numbers and addresses
+    rewritten in the looser formats; against are other proposals, but not those that overlap a valid
+    span or have the form of a rewritten number, which may be personal data. EXAMPLES are always
+    among them, so that few documents are judged too. The threshold is the lowest at which PRECISION
+    of the held-out quarter's selections are right; if there is none, nothing is added.
     """
-    examples, names = _features(candidates)
-    examples = examples.withColumn("label", (F.col("valid") | ((F.col("kind") == "secret") & F.col("before").rlike(_ASSIGNED))).cast("double"))
+    free = F.col("kind").isin(*PROPOSALS) & ~F.col("inside")
+    form = F.regexp_replace("hit", "[0-9]", "9")
+    loose = F.when(F.col("valid"), _rewritten(F.col("kind"), F.col("hit"))).when(free, F.col("hit"))
+    usable = candidates.where(free | F.col("valid") & F.col("kind").isin("phone", "email"))
     part = F.pmod(F.xxhash64("key", "start"), F.lit(1_000_000))
-    share = min(1.0, SAMPLE_ROWS / max(candidates.count(), 1))
+    share = min(1.0, SAMPLE_ROWS / max(usable.count(), 1))
+    drawn = usable.where(part < int(1_000_000 * share)).select(
+        F.when(F.col("kind") == "phone", "number").when(F.col("kind") == "email", "address").otherwise(F.col("kind")).alias("kind"), loose.alias("hit"), "before",
+        (F.col("valid") | ((F.col("kind") == "secret") & F.col("before").rlike(_ASSIGNED))).cast("double").alias("label"))
+    drawn = drawn.where((F.col("kind") != "number") | F.col("hit").rlike(f"^{PROPOSALS['number']}$"))
+    drawn = stored(drawn.union(_known_examples(candidates.sparkSession)).withColumn("form", form), "drawn")
+    forms = drawn.where("label = 1 AND kind = 'number'").select("form").distinct().withColumn("taken", F.lit(True))
+    examples, names = _features(drawn.join(F.broadcast(forms), "form", "left")
+                                .where("label = 1 OR taken IS NULL AND kind <> 'address'"))
     sample = VectorAssembler(inputCols=names, outputCol="features").transform(
-        examples.where(part < int(1_000_000 * share)).limit(SAMPLE_ROWS).withColumn("part", part % 4).select("label", "part", *names))
+        examples.withColumn("part", F.pmod(F.xxhash64("hit", "before"), F.lit(4))).select("label", "part", *names))
     sample = stored(sample.select("label", "part", "features").coalesce(1), "examples")
-    labels = {row["label"]: row["count"] for row in sample.where("part > 0").groupBy("label").count().collect()}
-    proposed = examples.where(F.col("kind").isin(*PROPOSALS) & ~F.col("inside"))
-    if min(labels.get(0.0, 0), labels.get(1.0, 0)) < 20:
-        return proposed.where(F.lit(False)).select("key", "kind", "start", "end")
+    proposed = _features(candidates.where(free))[0]
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(sample.where("part > 0"))
     chance = vector_to_array("probability")[1]
     steps = (model.transform(sample.where("part = 0")).groupBy(F.floor(chance * 50).alias("step"))

@@ -191,3 +191,14 @@ def test_personal_data_at_its_limits(spark):
     assert [spans[i] for i in range(8)] == ["email:2:10,email:10:18", "phone:0:17", "ip:10:17", "card:0:19", "", "", "", ""]
     redacted = {r.doc_id: r.text for r in redact_personal_data(rows).collect()}
     assert [redacted[i] for i in range(6)] == ["é [EMAIL][EMAIL]", "[PHONE]", "256.1.1.1 [IP].5", "[CARD]", "4111 1111 1111 1112", None]
+
+
+def test_personal_data_in_looser_formats(spark):
+    # Made-up numbers and addresses.
+    noise = [f"on 2024-01-{i:02d} order {10_000_000 + i} came" for i in range(10, 29)]
+    for more in ([], noise + [f"call +1 (555) 555-12{i}" for i in range(10, 60)]):
+        texts = ["call (555) 555-1234 now", "write to jo at example dot org", "on 2024-01-31 it rained", *more]
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        redacted = {r.doc_id: r.text for r in redact_personal_data(rows).collect()}
+        assert redacted[0] == "call [NUMBER] now" and "example" not in redacted[1] and redacted[2] == texts[2]
+        assert all(redacted[texts.index(t)] == t for t in more if t in noise)
