@@ -129,6 +129,14 @@ def test_main_text_keeps_the_article_alone(spark):
     assert found == {0: "own text 0 of this page", 1: "own text 1 of this page", 2: "own text 2 of this page", 9: "A & B\n\none two three\n\nfour", 10: ""}
 
 
+def test_an_article_at_two_addresses_is_not_boilerplate(spark):
+    notice = "this line of nine words is on every page"
+    article = " ".join(f"word{i}" for i in range(80))
+    bodies = [f"<p>{notice}</p><p>{article} {end}</p>" for end in ("today", "yesterday")] + [f"<p>{notice}</p><p>another text of its own</p>"]
+    rows = spark.createDataFrame([(i, f"http://h/{i}", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(rows).collect()} == {0: f"{article} today", 1: f"{article} yesterday", 2: "another text of its own"}
+
+
 def test_languages_of_documents_not_learned_from(spark):
     english, german = "the cat and the dog were in the house with them", "der hund und die katze waren mit ihnen in dem haus"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)]
