@@ -6,12 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from platewise.llm.alignment import align_tokens
 from platewise.llm.language import identify_languages
 from platewise.llm.licences import licence_statements
 from platewise.llm.minhash import near_duplicates
 from platewise.llm.packing import pack_documents
 from platewise.llm.pages import main_text
 from platewise.llm.personal_data import find_personal_data
+from platewise.llm.piece_bpe import piece_digests
+from platewise.llm.ranked_search import search_documents
 from platewise.llm.sharding import assign_shards
 from platewise.llm.top_products import largest_products
 from platewise.llm.vector_groups import near_vectors
@@ -73,3 +76,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document."""
     return find_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    return piece_digests(spark.read.parquet(f"{source_dir}/documents.parquet"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    return align_tokens(spark.read.parquet(f"{source_dir}/documents.parquet"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
