@@ -66,28 +66,42 @@ class TokenPair:
         return *sides, overlaps(sides[0][["document", "start"]], sides[1][["document", "start"]])
 
 
-def groups_text(left: np.ndarray, right: np.ndarray, left_ends: np.ndarray, right_ends: np.ndarray) -> tuple[int, str]:
-    """Groups of tokens between the offsets where tokens of both sides end: how many, and their ids
-    as ``a1,a2|b1;a3|b2,b3``."""
-    _, a, b = np.intersect1d(left_ends, right_ends, assume_unique=True, return_indices=True)
-    names, others = list(map(str, left.tolist())), list(map(str, right.tolist()))
-    text, i, j = [], 0, 0
-    for to_i, to_j in zip((a + 1).tolist(), (b + 1).tolist()):
-        text.append(f"{names[i] if to_i == i + 1 else ','.join(names[i:to_i])}|"
-                    f"{others[j] if to_j == j + 1 else ','.join(others[j:to_j])}")
-        i, j = to_i, to_j
-    return len(text), ";".join(text)
+class GroupTexts:
+    """Writes the groups of a document, between the offsets where tokens of both sides end, as
+    ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, ids: int):
+        # Every id as text, with what may follow it.
+        self.inside, self.left_end, self.right_end = (np.array([f"{i}{sign}" for i in range(ids)], dtype=object) for sign in ",|;")
+
+    def write(self, left: pd.DataFrame, right: pd.DataFrame, documents: int) -> tuple[np.ndarray, list[str]]:
+        """For each document the number of its groups, and their text."""
+        a, b, end_a, end_b = (side[c].to_numpy() for c in ("id", "end") for side in (left, right))
+        _, last_a, last_b = np.intersect1d(end_a, end_b, assume_unique=True, return_indices=True)
+        parts_a, parts_b = self.inside[a], self.inside[b]
+        parts_a[last_a], parts_b[last_b] = self.left_end[a[last_a]], self.right_end[b[last_b]]
+        # Within a group the left tokens come first: each follows the right tokens of earlier groups.
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        text = np.empty(len(a) + len(b), dtype=object)
+        text[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = parts_a
+        text[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = parts_b
+        text = text.tolist()
+        number = np.arange(documents + 1)
+        bounds = (np.searchsorted(left["document"], number) + np.searchsorted(right["document"], number)).tolist()
+        groups = np.bincount(left["document"].to_numpy()[last_a], minlength=documents)
+        return groups, ["".join(text[i:j])[:-1] for i, j in zip(bounds, bounds[1:])]
 
 
 def _aligned(byte_file: str, piece_file: str, with_groups: bool):
     """Documents with their counts and the id pairs they link, in units that list their pairs once."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = TokenPair(byte_file, piece_file)
+        writer = GroupTexts(max(model.bytes.n_vocab, len(model.pieces.names)))
         waiting, pairs = [], 0
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
-                waiting.append(_counted(model, batch, with_groups))
+                waiting.append(_counted(model, writer, batch, with_groups))
                 pairs += len(waiting[-1][1])
                 if pairs >= UNIT_PAIRS:
                     yield from _unit(waiting)
@@ -98,7 +112,8 @@ def _aligned(byte_file: str, piece_file: str, with_groups: bool):
     return task
 
 
-def _counted(model: TokenPair, batch: pa.RecordBatch, with_groups: bool) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+def _counted(model: TokenPair, writer: GroupTexts, batch: pa.RecordBatch,
+             with_groups: bool) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
     """One row per document, and for all documents in turn: distinct pairs, their links, and pairs per document."""
     rows = batch.num_rows
     left, right, links = model.align(batch.column("text").to_pylist())
@@ -108,14 +123,13 @@ def _counted(model: TokenPair, batch: pa.RecordBatch, with_groups: bool) -> tupl
     document, pair = document[order], pair[order]
     new = np.flatnonzero(np.r_[True, (document[1:] != document[:-1]) | (pair[1:] != pair[:-1])][:len(pair)])
     times = np.diff(np.append(new, len(pair)))
-    at = [np.searchsorted(side["document"], np.arange(rows + 1)) for side in (left, right)]
-    ids, ends = [left["id"].to_numpy(), right["id"].to_numpy()], [left["end"].to_numpy(), right["end"].to_numpy()]
-    groups = [groups_text(*(x[s][at[s][d]:at[s][d + 1]] for x in (ids, ends) for s in (0, 1))) for d in range(rows)]
-    digest = [hashlib.sha256(text.encode()).hexdigest() if n else "" for n, text in groups]
+    groups, texts = writer.write(left, right, rows)
+    digest = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts]
     table = pa.RecordBatch.from_arrays(
-        [batch.column("id"), *(pa.array(np.diff(a), pa.int64()) for a in at), pa.array([n for n, _ in groups], pa.int64()),
+        [batch.column("id"), *(pa.array(np.bincount(side["document"], minlength=rows), pa.int64()) for side in (left, right)),
+         pa.array(groups, pa.int64()),
          pa.array(np.bincount(document, minlength=rows), pa.int64()), pa.array(digest, pa.string()),
-         pa.array([text if with_groups else None for _, text in groups], pa.string())],
+         pa.array(texts if with_groups else [None] * rows, pa.string())],
         names=["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "groups"])
     return table, pair[new], times, np.bincount(document[new], minlength=rows)
 
