@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Labelled texts that the word scores are learned from, shared equally by the labels.
@@ -29,7 +29,10 @@ SCRIPTS = {
 #: What ``basis`` says of a document's language.
 TOLD, NO_LETTERS, UNKNOWN_SCRIPT, NOTHING_LEARNED = "words", "no letters", "unknown script", "nothing learned"
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters with the marks that belong to them.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: Words scored at once, which bounds the memory for their letter groups.
+_SCORED_WORDS = 10_000
 _REMEMBERED = 400_000
 
 
@@ -128,14 +131,15 @@ def best_paths(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, penalty:
     return label
 
 
-def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
+def _labelled(model: LanguageModel, penalty: float, text_at: int, kept: int, chunk_words: int = 200_000):
+    """Label rows of which column ``text_at`` is the text and the first ``kept`` are returned."""
     languages = [*model.languages, "und"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: dict[str, int] = {}
         table = np.zeros((0, len(languages)), dtype=np.float32)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
+        for batch in (whole.slice(n, 256) for whole in batches for n in range(0, whole.num_rows, 256)):
+            texts = batch.column(text_at).to_pylist()
             first = 0
             while first < len(texts):
                 if len(index) > _REMEMBERED:
@@ -150,7 +154,8 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
                     ids.extend(map(index.__getitem__, words))
                     ends.append(len(ids))
                 if len(index) > len(table):
-                    table = np.concatenate([table, model.score(list(islice(index, len(table), None)))])
+                    new = list(islice(index, len(table), None))
+                    table = np.concatenate([table, *(model.score(new[i:i + _SCORED_WORDS]) for i in range(0, len(new), _SCORED_WORDS))])
                 bounds = np.array(ends)
                 begin, size = bounds[:-1], np.diff(bounds)
                 scores = table[np.array(ids, dtype=np.int64)]
@@ -164,12 +169,12 @@ def _labelled(model: LanguageModel, penalty: float, chunk_words: int = 500_000):
                 for a, b in zip(new, np.append(new[1:], len(label))):
                     spans[owner[a]].append({"language": languages[label[a]], "words": int(b - a)})
                 yield pa.RecordBatch.from_arrays([
-                    *(c.slice(first, len(size)) for c in batch.columns[:-1]),
+                    *(c.slice(first, len(size)) for c in batch.columns[:kept]),
                     pa.array([languages[b] if n else "und" for b, n in zip(best, size)]),
                     pa.array(told),
                     pa.array([NO_LETTERS if not n else UNKNOWN_SCRIPT if none > s else TOLD for n, none, s in zip(size, share[:, -1], told)]),
                     pa.array(spans, pa.list_(pa.struct([("language", pa.string()), ("words", pa.int64())])))],
-                    names=[*batch.schema.names[:-1], "lang_pred", "score", "basis", "spans"])
+                    names=[*batch.schema.names[:kept], "lang_pred", "score", "basis", "spans"])
                 first += len(size)
 
     return task
@@ -208,7 +213,7 @@ def identify_languages(documents: DataFrame, learn_from: Column, text_col: str =
     nearest guess (score 0 if all words are; such spans are ``und``); ``no letters`` for texts that
     are null or have no letter, which are ``und`` with score 0 and no spans; ``nothing learned`` for
     all other documents if there is no labelled text, which are ``und`` too. Repeated rows are
-    labelled alike.
+    labelled alike. The new columns come last, also where a column in ``keep`` has the same name.
     """
     keep = keep or [c for c in documents.columns if c != text_col]
     labelled = documents.where(learn_from & F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
@@ -218,8 +223,10 @@ def identify_languages(documents: DataFrame, learn_from: Column, text_col: str =
         return documents.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
                                 F.when(letters, NOTHING_LEARNED).otherwise(NO_LETTERS).alias("basis"),
                                 F.lit(None).cast("array<struct<language:string,words:bigint>>").alias("spans"))
-    rows = documents.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(keep)), F.col(text_col).alias("text"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(_labelled(LanguageModel(sample), penalty),
+    # A text that is kept goes to Python once.
+    sent = keep if text_col in keep else [*keep, text_col]
+    rows = documents.select(*(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(sent)))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:len(keep)])
+    return rows.mapInArrow(_labelled(LanguageModel(sample), penalty, sent.index(text_col), len(keep)),
                            f"{kinds}, lang_pred string, score double, basis string, spans array<struct<language:string,words:bigint>>"
                            ).toDF(*keep, "lang_pred", "score", "basis", "spans")

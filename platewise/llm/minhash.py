@@ -201,8 +201,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Full sets of the members of families only, from one text each.
     wanted = distinct.select("set_key", "text_hash").join(families, "set_key")
-    texts = (source.select("text_hash", "text").join(wanted.select("text_hash").distinct(), "text_hash", "left_semi")
-             .groupBy("text_hash").agg(F.first("text").alias("text")))
+    # Each task drops its copies of a text before any is sent on.
+    texts = (source.groupBy("text_hash").agg(F.first("text").alias("text"))
+             .join(wanted.select("text_hash").distinct(), "text_hash", "left_semi"))
     sets = texts.mapInArrow(_set_rows(words), "text_hash long, shingles binary").join(wanted, "text_hash")
     links = map_groups(in_block_pairs(sets, ["family"], "set_key", block_rows), ["family", "lo", "hi"],
                        _confirmed(percent), "src binary, dst binary")
@@ -226,11 +227,12 @@ def one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     grouped = near_duplicates(documents, id_col, text_col, **how).where("group_key IS NOT NULL")
     first = grouped.groupBy("group_key").agg(F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash")).alias("r"))
-    first = first.select(F.col("r.id").alias("_id"), F.col("r.text_hash").alias("_kept")).distinct()
+    first = first.select(F.col("r.id").alias("kept_id"), F.col("r.text_hash").alias("kept_hash")).distinct()
     wordless = ~F.coalesce(text_col, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    hashed = documents.withColumn("_hash", F.xxhash64(text_col))
-    kept = hashed.join(first, hashed[id_col].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept")), "left_semi")
-    return kept.where(~wordless).dropDuplicates([id_col, "_hash"]).drop("_hash").unionByName(documents.where(wordless))
+    # As one column, a row keeps its own column names apart from those used here.
+    rows = documents.where(~wordless).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.struct("*").alias("row"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("row.*").unionByName(documents.where(wordless))
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -195,11 +195,12 @@ def redact_personal_data(documents: DataFrame, text_col: str = "text") -> DataFr
     reached = F.coalesce(F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     cuts = (spans.withColumn("from", reached).where(F.col("end") > F.col("from"))
             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "from", "kind"))).alias("_cuts")))
-    text = F.col(text_col)
+    text = F.col(f"row.`{text_col}`")
     # A span that begins within the one before only moves the end of the cut.
     pieces = F.transform("_cuts", lambda c: F.when(c["start"] >= c["from"], F.concat(
         F.substring(text, c["from"] + 1, c["start"] - c["from"]), F.lit("["), F.upper(c["kind"]), F.lit("]"))).otherwise(""))
     rest = F.substring(text, F.element_at("_cuts", -1)["end"] + 1, F.length(text))
     redacted = F.when(F.col("_cuts").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return (documents.withColumn("_key", F.md5(F.coalesce(text, F.lit("")))).join(cuts.withColumnRenamed("key", "_key"), "_key", "left")
-            .withColumn(text_col, redacted).select(*documents.columns))
+    # As one column, a row keeps its own column names apart from those used here.
+    rows = documents.select(F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.struct("*").alias("row")).join(cuts, "key", "left")
+    return rows.select(*((redacted if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in documents.columns))

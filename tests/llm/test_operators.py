@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import with_language
+from corpus_pipeline import redacted, with_language, without_copies
 from platewise.llm.language import identify_languages
 from platewise.llm.licences import Scanner, TEMPLATES
 from platewise.llm.minhash import near_duplicates, one_of_each_group
@@ -210,3 +210,25 @@ def test_personal_data_in_looser_formats(spark):
         redacted = {r.doc_id: r.text for r in redact_personal_data(rows).collect()}
         assert redacted[0] == "call [NUMBER] now" and "example" not in redacted[1] and redacted[2] == texts[2]
         assert all(redacted[texts.index(t)] == t for t in more if t in noise)
+
+
+def test_stages_leave_other_columns_alone_whatever_their_names(spark):
+    """All words and addresses are made up for the test."""
+    names = ["score", "basis", "lang_pred", "spans", "_id", "_key", "_hash", "key", "row", "hash", "id", "kept_id"]
+    text = "the quick brown fox jumps over the lazy dog near mail@example.org today"
+    rows = [(1, text, "en", *names), (2, text, "en", *names), (3, "½ ① ②", None, *names), (4, None, None, *names),
+            (5, "another text altogether with several words in it", "en", *names)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string", *(f"{n} string" for n in names)]))
+    for stage in (with_language, without_copies, redacted):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "lang", *names]
+        assert {tuple(r)[3:] for r in docs.collect()} == {tuple(names)}
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: text.replace("mail@example.org", "[EMAIL]"), 5: rows[4][1]}
+
+
+def test_words_keep_their_marks_and_need_letters(spark):
+    rows = [(1, "हिन्दी भाषा", "hi"), (2, "plain english words", "en"), (3, "½ ① ② ³", None)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), keep=["doc_id"])
+    found = {r.doc_id: r for r in found.collect()}
+    assert (found[3].lang_pred, found[3].score, found[3].basis) == ("und", 0.0, "no letters")
+    assert [(s.language, s.words) for s in found[1].spans] == [("hi", 2)]
