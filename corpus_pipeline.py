@@ -24,7 +24,10 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     no document has a label, all with letters stay.
     """
     found = identify_languages(docs, learn_from=F.lit(True), keep=docs.columns)
-    return found.where(F.col("basis").isin(TOLD, NOTHING_LEARNED)).select(*docs.columns)
+    # By position, because the documents may have columns named like those of the result.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    found = found.toDF(*names, "language", "share", "told_by", "spans")
+    return found.where(F.col("told_by").isin(TOLD, NOTHING_LEARNED)).select(*names).toDF(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
