@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import (activity, analytics, history, learning, quality, refresh, report, summaries,
-                            trends, weather)
+from platewise.operators.checks import RangeRule, scoped_range_checks as check_ranges
+from platewise.plans import (activity, analytics, as_known, availability, balance, benchmark, history, learning, quality,
+                             refresh, report, statement, summaries, trends, weather)
 from platewise.plans.models import Models
 from platewise.session import checkpoint, new_work_dir
 from platewise.streaming import jobs as streams
@@ -422,3 +423,51 @@ def outlet_weather_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def listing_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return trends.listing_change_impact(history.listing_history(m.raw["listing"]), m.daily_order_counts)
+
+
+# Gaps, losses and standing.
+
+def weather_refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    days = history.backfill_date_range(m.raw["listing_orders"], m.raw["orders_daily"], m.raw["rank_snapshots"], m.raw["ratings_agg"]).first()
+    return weather.weather_refetch_plan(m.stg_outlet, m.stg_weather, days["min_date"], days["max_date"])
+
+
+def offline_lost_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return availability.offline_lost_orders(m.stg_orders, m.stg_rank)
+
+
+def staging_row_balance(spark: SparkSession, source_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Account for every raw row and store the rejected ones (default: under the shared work folder)."""
+    return balance.staging_row_balance(RawTables.from_folder(spark, source_dir), rejects_path or new_work_dir(spark, "rejected_rows"))
+
+
+def listing_peer_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    m, built = _report(spark, source_dir)
+    return benchmark.listing_peer_benchmark(built, m.stg_rank)
+
+
+#: Month ends of the quarter, when its figures were closed.
+MONTH_CLOSES = (dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31))
+
+
+def report_as_known_on(spark: SparkSession, source_dir: str, known_on: tuple[dt.date, ...] = MONTH_CLOSES) -> DataFrame:
+    return as_known.report_as_known_on(RawTables.from_folder(spark, source_dir), known_on)
+
+
+def outlet_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return statement.outlet_monthly_statement(m.stg_orders, history.listing_history(m.raw["listing"]), history.outlet_history(m.raw["outlet"]))
+
+
+#: Ranges that hold only for some rows of the report.
+REPORT_RULES = (
+    RangeRule("completion", "daily_reporting", "completion_rate", 0, 1, where="completion_rate IS NOT NULL"),
+    RangeRule("rating", "daily_reporting", "cumulative_average_rating", 0, 5, where="cumulative_average_rating IS NOT NULL"),
+    RangeRule("reported_total", "daily_reporting", "aggregated_orders", 0, inclusive=False, where="actual_orders > 0"),
+)
+
+
+def scoped_range_checks(spark: SparkSession, source_dir: str, rules: tuple[RangeRule, ...] = REPORT_RULES) -> DataFrame:
+    return check_ranges({"daily_reporting": _report(spark, source_dir)[1]}, rules)

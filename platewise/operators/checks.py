@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -74,3 +76,35 @@ def dated_after(df: DataFrame, source: str, date_col: str, today: Column) -> Dat
     """Rows dated strictly after ``today``, tagged with their source."""
     return df.where(F.col(date_col) > today).select(F.col(date_col).alias("date_value"),
                                                     F.lit(source).alias("source"))
+
+
+@dataclass(frozen=True)
+class RangeRule:
+    """A range that the values of a column must keep, on all rows or those that ``where`` selects."""
+
+    name: str
+    relation: str
+    column: str
+    minimum: float | None = None
+    maximum: float | None = None
+    inclusive: bool = True
+    where: str | None = None
+
+
+def scoped_range_checks(relations: Mapping[str, DataFrame], rules: Sequence[RangeRule]) -> DataFrame:
+    """Per rule the rows it ``checked`` and the ``failures`` among them; NULL values never fail.
+
+    All rules of a relation are counted in one aggregation.
+    """
+    results = []
+    for relation in dict.fromkeys(r.relation for r in rules):
+        own = [r for r in rules if r.relation == relation]
+        counts = []
+        for i, r in enumerate(own):
+            selected = F.lit(True) if r.where is None else F.expr(r.where)
+            outside = is_outside(r.column, r.minimum, r.maximum, r.inclusive)
+            counts += [F.count_if(selected).alias(f"checked_{i}"), F.count_if(selected & outside).alias(f"failures_{i}")]
+        rows = F.array(*(F.struct(F.lit(r.name).alias("rule"), F.col(f"checked_{i}").alias("checked"),
+                                  F.col(f"failures_{i}").alias("failures")) for i, r in enumerate(own)))
+        results.append(relations[relation].agg(*counts).select(F.explode(rows).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, results)

@@ -721,3 +721,113 @@ SELECT listing_id, week_start, CAST(coalesce(orders.n, 0) AS BIGINT) AS actual_o
        CASE WHEN orders.n > 0 THEN coalesce(ratings.n, 0) / orders.n END AS ratings_per_order
 FROM orders FULL JOIN ratings USING (listing_id, week_start)
 """
+
+
+# Gaps, losses and standing.
+
+WEATHER_REFETCH_PLAN_SQL = f"""
+WITH days AS (
+    SELECT outlet_id, latitude, longitude, CAST(unnest(generate_series(CAST(min_date AS DATE), CAST(max_date AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM ({STG_OUTLET_SQL}), ({BACKFILL_DATE_RANGE_SQL})),
+present AS (SELECT outlet_id, weather_date AS day, count(DISTINCT weather_hour) AS hours FROM ({STG_WEATHER_SQL}) GROUP BY ALL),
+incomplete AS (
+    SELECT days.*, 24 - coalesce(hours, 0) AS missing, day - CAST(row_number() OVER (PARTITION BY outlet_id ORDER BY day) AS INTEGER) AS run
+    FROM days LEFT JOIN present USING (outlet_id, day) WHERE coalesce(hours, 0) < 24)
+SELECT outlet_id, latitude, longitude, strftime(min(day), '%Y-%m-%d') AS start_date, strftime(max(day), '%Y-%m-%d') AS end_date,
+       CAST(sum(missing) AS BIGINT) AS missing_hours
+FROM incomplete GROUP BY outlet_id, latitude, longitude, run"""
+
+OFFLINE_LOST_ORDERS_SQL = f"""
+WITH orders AS (SELECT * FROM ({STG_ORDERS_SQL}) WHERE placed_at <> TIMESTAMP '1970-01-01'),
+begun AS (SELECT listing_id, min(placed_at) AS first_order FROM orders GROUP BY 1),
+states AS (
+    SELECT listing_id, snapshot_at, bool_or(is_online) AS is_on, CAST(snapshot_at AS DATE) AS day FROM ({STG_RANK_SQL})
+    WHERE snapshot_at IS NOT NULL AND is_online IS NOT NULL GROUP BY 1, 2),
+spans AS (
+    SELECT *, coalesce(lead(snapshot_at) OVER w, CAST(day + 1 AS TIMESTAMP)) AS until, sum(CAST(is_on AS INTEGER)) OVER w AS island
+    FROM states WINDOW w AS (PARTITION BY listing_id, day ORDER BY snapshot_at)),
+periods AS (
+    SELECT listing_id, min(snapshot_at) AS offline_from, max(until) AS offline_to FROM spans WHERE NOT is_on
+    GROUP BY listing_id, day, island),
+weeks AS (SELECT periods.*, first_order, unnest([0, 1, 2, 3, 4]) AS week FROM periods LEFT JOIN begun USING (listing_id)),
+counted AS (
+    SELECT w.listing_id, offline_from, offline_to, week, count(DISTINCT order_id) AS n
+    FROM weeks w LEFT JOIN orders o ON o.listing_id = w.listing_id AND placed_at >= offline_from - week * INTERVAL 7 DAY
+         AND placed_at < offline_to - week * INTERVAL 7 DAY
+    WHERE week = 0 OR offline_from - week * INTERVAL 7 DAY >= first_order GROUP BY ALL)
+SELECT listing_id, offline_from, offline_to, CAST(sum(n) FILTER (WHERE week = 0) AS BIGINT) AS orders,
+       count(*) FILTER (WHERE week > 0) AS past_weeks, avg(n) FILTER (WHERE week > 0) AS usual_orders,
+       CASE WHEN count(*) FILTER (WHERE week > 0) > 0
+            THEN greatest(avg(n) FILTER (WHERE week > 0) - sum(n) FILTER (WHERE week = 0), 0) END AS lost_orders
+FROM counted GROUP BY ALL"""
+
+
+def _balance(table: str, missing: str, invalid: str, model: str) -> str:
+    return f"""SELECT '{table}' AS table_name, a AS raw_rows, m AS missing_key, i AS invalid_value, a - m - i - s AS superseded, s AS staged_rows
+        FROM (SELECT count(*) AS a, count(*) FILTER (WHERE {missing}) AS m, count(*) FILTER (WHERE NOT ({missing}) AND {invalid}) AS i
+              FROM {table}), (SELECT count(*) AS s FROM ({model}))"""
+
+
+STAGING_ROW_BALANCE_SQL = " UNION ALL ".join(_balance(*table) for table in [
+    ("org", "id IS NULL", "FALSE", STG_ORG_SQL), ("platform", "id IS NULL", "FALSE", STG_PLATFORM_SQL),
+    ("outlet", "id IS NULL", "NOT coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, FALSE)", STG_OUTLET_SQL),
+    ("listing", "id IS NULL", "FALSE", STG_LISTING_SQL),
+    ("listing_orders", "order_id IS NULL OR listing_id IS NULL", "FALSE", STG_ORDERS_SQL),
+    ("orders_daily", '"date" IS NULL OR listing_id IS NULL', "FALSE", STG_ORDERS_DAILY_SQL),
+    ("rank_snapshots", '"date" IS NULL OR listing_id IS NULL', 'NOT coalesce("rank" >= 0, FALSE)', STG_RANK_SQL),
+    ("ratings_agg", '"date" IS NULL OR listing_id IS NULL',
+     "NOT coalesce(cnt_ratings >= 0 AND avg_rating BETWEEN 0 AND 5, FALSE)", STG_RATINGS_AGG_SQL),
+    ("weather", 'outlet_id IS NULL OR "timestamp" IS NULL', "FALSE", STG_WEATHER_SQL)])
+
+
+def _standing(measure: str, better: str) -> str:
+    peers = "b.month = a.month AND b.platform_id IS NOT DISTINCT FROM a.platform_id AND b.listing_id <> a.listing_id"
+    return (f"CASE WHEN a.{measure} IS NOT NULL THEN (SELECT avg(CASE WHEN a.{measure} {better} b.{measure} THEN 1.0 ELSE 0.0 END) "
+            f"FROM monthly b WHERE {peers} AND b.{measure} IS NOT NULL) END")
+
+
+LISTING_PEER_BENCHMARK_SQL = f"""
+WITH report AS (SELECT *, CAST(date_trunc('month', report_date) AS DATE) AS month FROM ({DAILY_REPORTING_SQL})),
+ranks AS (
+    SELECT month, r.platform_id, r.listing_id, avg("rank") AS avg_rank FROM report r JOIN ({STG_RANK_SQL}) s
+    ON s.listing_id = r.listing_id AND s.rank_date = r.report_date GROUP BY 1, 2, 3),
+sums AS (
+    SELECT month, platform_id, listing_id, CAST(sum(actual_orders) AS BIGINT) AS actual_orders, CAST(sum(completed_orders) AS BIGINT) AS completed,
+           arg_max(cumulative_average_rating, report_date) FILTER (WHERE cumulative_average_rating IS NOT NULL) AS rating
+    FROM report GROUP BY 1, 2, 3),
+monthly AS MATERIALIZED (
+    SELECT s.month, s.platform_id, s.listing_id, actual_orders, {_ratio('completed', 'actual_orders')} AS completion_rate, avg_rank, rating
+    FROM sums s LEFT JOIN ranks k ON k.month = s.month AND k.listing_id = s.listing_id AND k.platform_id IS NOT DISTINCT FROM s.platform_id)
+SELECT a.*, {_standing('actual_orders', '>')} AS orders_standing, {_standing('completion_rate', '>')} AS completion_standing,
+       {_standing('avg_rank', '<')} AS rank_standing, {_standing('rating', '>')} AS rating_standing
+FROM monthly a"""
+
+
+def report_as_known_on_sql(days: list[str]) -> str:
+    """The report over the rows known by each day; the raw tables are shadowed by filtered ones."""
+    stamped, day = _ts('"timestamp"'), f"CAST({_date(chr(34) + 'date' + chr(34))} AS TIMESTAMP)"
+    times = {"org": stamped, "outlet": stamped, "listing": stamped, "listing_orders": _ts("placed_at"),
+             "orders_daily": f"coalesce({stamped}, {day})", "rank_snapshots": f"coalesce({stamped}, {day})", "ratings_agg": day,
+             "weather": "timezone('UTC', \"timestamp\")"}
+    return " UNION ALL ".join(
+        f"SELECT DATE '{known_on}' AS known_on, * EXCLUDE (loaded_at) FROM (WITH " + ", ".join(
+            f"{t} AS (SELECT * FROM main.{t} WHERE coalesce({time} < DATE '{known_on}' + 1, TRUE))" for t, time in times.items())
+        + ", " + DAILY_REPORTING_SQL.removeprefix("WITH ") + ")" for known_on in days)
+
+
+REPORT_AS_KNOWN_ON_SQL = report_as_known_on_sql(["2024-01-31", "2024-02-29", "2024-03-31"])
+
+OUTLET_MONTHLY_STATEMENT_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, o.org_id, l.outlet_id, l.platform_id, count(DISTINCT s.listing_id) AS listings,
+       count(DISTINCT order_id) AS orders, count(DISTINCT order_id) FILTER (WHERE status = 'completed') AS completed_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'cancelled') AS cancelled_orders
+FROM ({STG_ORDERS_SQL}) s
+LEFT JOIN ({LISTING_HISTORY_SQL}) l ON l.listing_id = s.listing_id AND placed_at >= l.valid_from AND (l.valid_to IS NULL OR placed_at < l.valid_to)
+LEFT JOIN ({OUTLET_HISTORY_SQL}) o ON o.outlet_id = l.outlet_id AND placed_at >= o.valid_from AND (o.valid_to IS NULL OR placed_at < o.valid_to)
+WHERE placed_at <> TIMESTAMP '1970-01-01' GROUP BY 1, 2, 3, 4"""
+
+SCOPED_RANGE_CHECKS_SQL = f"""
+WITH report AS MATERIALIZED ({DAILY_REPORTING_SQL})
+SELECT 'completion' AS rule, count(completion_rate) AS checked, count(*) FILTER (WHERE completion_rate NOT BETWEEN 0 AND 1) AS failures FROM report
+UNION ALL SELECT 'rating', count(cumulative_average_rating), count(*) FILTER (WHERE cumulative_average_rating NOT BETWEEN 0 AND 5) FROM report
+UNION ALL SELECT 'reported_total', count(*), count(*) FILTER (WHERE aggregated_orders <= 0) FROM report WHERE actual_orders > 0"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from platewise.operators.dedup import keep_first
 from platewise.plans.summaries import placed_orders
@@ -44,3 +44,28 @@ def orders_with_hourly_weather(stg_orders: DataFrame, stg_listing: DataFrame, ho
     j = with_outlet.join(h, ["outlet_id", "weather_date", "weather_hour"], "left")
     return j.select("order_id", "listing_id", "placed_at", "outlet_id", "avg_temperature", "avg_wind_speed",
                     "avg_humidity")
+
+
+def weather_refetch_plan(stg_outlet: DataFrame, stg_weather: DataFrame, min_date: str | None, max_date: str | None) -> DataFrame:
+    """The requests that complete every outlet's hourly weather from ``min_date`` to ``max_date``.
+
+    One row per outlet and longest run of days that lack at least one hour. Hours that are there
+    are marked in a 24-bit mask per outlet-day. Days without any reading have no row anywhere: the
+    runs are the gaps between an outlet's complete days, so no outlet-day is made up.
+    """
+    first, day_after = F.lit(min_date).cast("date"), F.date_add(F.lit(max_date).cast("date"), 1)
+    present = (stg_weather.where((F.col("weather_date") >= first) & (F.col("weather_date") < day_after))
+               .groupBy("outlet_id", F.col("weather_date").alias("day"))
+               .agg(F.bit_count(F.expr("bit_or(shiftleft(1, CAST(weather_hour AS INT)))")).alias("hours")))
+    # The day after the range closes an outlet's last run, or its only one.
+    days = present.unionByName(stg_outlet.where(day_after.isNotNull())
+                               .select("outlet_id", day_after.alias("day"), F.lit(24).alias("hours")))
+    earlier = Window.partitionBy("outlet_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    complete = F.last(F.when(F.col("hours") == 24, F.col("day")), ignorenulls=True).over(earlier)
+    runs = (days.withColumn("before", F.coalesce(complete, F.date_sub(first, 1))).groupBy("outlet_id", "before")
+            .agg(F.max("day").alias("after"), F.sum(F.when(F.col("hours") < 24, F.col("hours")).otherwise(0)).alias("there"))
+            .withColumn("missing_hours", 24 * (F.datediff("after", "before") - 1) - F.col("there")).where("missing_hours > 0"))
+    return (stg_outlet.select("outlet_id", "latitude", "longitude").join(runs, "outlet_id")
+            .select("outlet_id", "latitude", "longitude",
+                    F.date_format(F.date_add("before", 1), "yyyy-MM-dd").alias("start_date"),
+                    F.date_format(F.date_sub("after", 1), "yyyy-MM-dd").alias("end_date"), "missing_hours"))
