@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from platewise.plans import quality, report, summaries
 from platewise.plans.history import backfill_date_range
@@ -18,8 +18,9 @@ from platewise.sources.extracts import load_raw_extracts
 from platewise.sources.raw import RawTables
 from platewise.sources.tables import (VersionedTable, ensure_database, has_marker, overwriting_partitions,
                                       replace_table, table_exists, write_marker)
-from platewise.sources.weather_service import (Transport, append_readings, export_readings, fetch_responses,
-                                               flatten_responses, readings_for_outlets, weather_requests)
+from platewise.sources.weather_ledger import TRIES, FetchLedger
+from platewise.sources.weather_service import (Transport, append_readings, export_readings, flatten_responses,
+                                               readings_for_outlets, weather_requests)
 
 
 def load_weather_responses(spark: SparkSession, responses: DataFrame, export_root: str, weather_table: str,
@@ -42,13 +43,14 @@ def load_weather_responses(spark: SparkSession, responses: DataFrame, export_roo
 
 def weather_backfill(spark: SparkSession, raw: RawTables, transport: Transport, responses_path: str,
                      export_root: str, weather_table: str, load_id: str,
-                     max_parallel_requests: int | None = None) -> DataFrame:
+                     max_parallel_requests: int | None = None, tries: int = TRIES, pause_s: float = 0) -> DataFrame:
     """Fetch hourly weather for every outlet over the activity range and append it.
 
-    The range comes from the raw facts; each distinct coordinate is requested once, the
-    answers are stored before anything is derived from them (so retries and later actions do
-    not call the service again), and the readings are given to every outlet row at that
-    coordinate. Returns the appended readings.
+    The range comes from the raw facts; each distinct coordinate is requested once, and again if it
+    fails, up to ``tries`` times. A ledger beside ``responses_path`` keeps every attempt, so a rerun
+    asks only for what has no answer. The last answer of every request is stored before anything
+    is derived from it, and the readings are given to every outlet row at that coordinate. Returns
+    the appended readings.
     """
     rng = backfill_date_range(raw["listing_orders"], raw["orders_daily"], raw["rank_snapshots"],
                               raw["ratings_agg"]).first()
@@ -57,7 +59,11 @@ def weather_backfill(spark: SparkSession, raw: RawTables, transport: Transport,
                                          "relative_humidity_2m double, wind_speed_10m double")
     locations = weather_locations(raw["outlet"])
     requests = weather_requests(locations, rng["min_date"], rng["max_date"])
-    fetch_responses(requests, transport, max_parallel_requests).write.mode("overwrite").parquet(responses_path)
+    ledger = FetchLedger(spark, f"{responses_path.rstrip('/')}_ledger")
+    ledger.fetch(requests, transport, load_id, tries, pause_s, max_parallel_requests)
+    made = ledger.attempts().join(requests.select("request_id"), "request_id", "left_semi")
+    last = Window.partitionBy("request_id").orderBy(F.desc("attempt"))
+    made.withColumn("later", F.row_number().over(last)).where("later = 1").drop("later").write.mode("overwrite").parquet(responses_path)
     stored = spark.read.parquet(responses_path).withColumn("outlet_id", F.lit(None).cast("long"))
     point_readings, _ = flatten_responses(stored, keep=("latitude", "longitude"))
     readings = readings_for_outlets(point_readings, locations)
@@ -67,6 +73,30 @@ def weather_backfill(spark: SparkSession, raw: RawTables, transport: Transport,
     return exported
 
 
+def fetch_weather(spark: SparkSession, requests: DataFrame, transport: Transport, ledger_path: str, weather_table: str,
+                  run_id: str, tries: int = TRIES, pause_s: float = 0) -> DataFrame:
+    """Ask for every request without an answer and append the readings of those that get one, exactly once.
+
+    ``requests`` has ``request_id``, ``outlet_id`` and what the transport needs. The ledger keeps
+    every attempt. A run that stopped is resumed by calling it again with its ``run_id``. Returns
+    per request: ``request_id``, ``outlet_id``, ``attempts``, ``answered``, ``last_status`` and
+    ``readings``, the rows that its answer added to the weather table.
+    """
+    ledger = FetchLedger(spark, ledger_path)
+    ledger.fetch(requests, transport, run_id, tries, pause_s)
+    made = ledger.attempts(run_id)
+    if made is not None:
+        append_readings(spark, flatten_responses(made.where("accepted"))[0], weather_table, run_id)
+    answers = ledger.attempts()
+    if answers is None:
+        return requests.select("request_id", "outlet_id", F.lit(0).cast("long").alias("attempts"), F.lit(False).alias("answered"),
+                               F.lit(None).cast("long").alias("last_status"), F.lit(0).cast("long").alias("readings"))
+    added = flatten_responses(answers.where("accepted"), keep=("request_id",))[0].groupBy("request_id").agg(F.count(F.lit(1)).alias("readings"))
+    return (requests.select("request_id", "outlet_id").join(ledger.outcomes(), "request_id", "left").join(added, "request_id", "left")
+            .select("request_id", "outlet_id", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                    F.coalesce("answered", F.lit(False)).alias("answered"), "last_status", F.coalesce("readings", F.lit(0)).alias("readings")))
+
+
 def publish_models(spark: SparkSession, m: Models, database: str, loaded_at: dt.datetime | None = None,
                    location: str | None = None) -> DataFrame:
     """Register the staging and daily models as views of ``database`` and rebuild the report table.

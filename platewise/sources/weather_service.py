@@ -87,6 +87,11 @@ def _checked(responses: DataFrame) -> DataFrame:
     return r.withColumn("reject_reason", reason)
 
 
+def with_acceptance(responses: DataFrame) -> DataFrame:
+    """Add ``accepted``: whether an answer can be turned into readings (see ``flatten_responses``)."""
+    return _checked(responses).withColumn("accepted", F.col("reject_reason").isNull()).drop("_h", "reject_reason")
+
+
 def flatten_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Readings of accepted answers, and the rejected answers with their reason.
 
@@ -99,10 +104,11 @@ def flatten_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> tuple
     rejected = (checked.where(F.col("reject_reason").isNotNull())
                 .select("request_id", "outlet_id", F.col("reject_reason").alias("reason")))
     accepted = checked.where(F.col("reject_reason").isNull())
-    exploded = accepted.select("request_id", "outlet_id", *keep, "_h",
+    others = [c for c in keep if c != "request_id"]
+    exploded = accepted.select("request_id", "outlet_id", *others, "_h",
                                F.posexplode(F.col("_h").getField("time")).alias("pos", "time"))
     readings = exploded.select(
-        "request_id", "outlet_id", *keep,
+        "request_id", "outlet_id", *others,
         F.date_trunc("millisecond", parse_utc_text("time")).alias("timestamp"),
         *[F.get(F.col("_h").getField(m), F.col("pos")).alias(m) for m in WEATHER_MEASURES])
     bad = readings.where(F.col("timestamp").isNull()) \
