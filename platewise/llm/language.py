@@ -131,14 +131,14 @@ def best_paths(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, penalty:
     return label
 
 
-def _labelled(model: LanguageModel, penalty: float, text_at: int, kept: int, chunk_words: int = 200_000):
+def _labelled(model: LanguageModel, penalty: float, text_at: int, kept: int, chunk_words: int = 500_000):
     """Label rows of which column ``text_at`` is the text and the first ``kept`` are returned."""
     languages = [*model.languages, "und"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: dict[str, int] = {}
         table = np.zeros((0, len(languages)), dtype=np.float32)
-        for batch in (whole.slice(n, 256) for whole in batches for n in range(0, whole.num_rows, 256)):
+        for batch in (whole.slice(n, 2048) for whole in batches for n in range(0, whole.num_rows, 2048)):
             texts = batch.column(text_at).to_pylist()
             first = 0
             while first < len(texts):
