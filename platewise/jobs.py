@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.checks import RangeRule, scoped_range_checks as check_ranges
 from platewise.plans import (activity, analytics, as_known, availability, balance, benchmark, history, learning, quality,
-                             refresh, report, statement, summaries, trends, weather)
+                             refresh, report, statement, summaries, trends, upsert, weather)
 from platewise.plans.models import Models
 from platewise.session import checkpoint, new_work_dir
 from platewise.streaming import jobs as streams
@@ -367,7 +367,7 @@ def daily_reporting_upsert(spark: SparkSession, source_dir: str, state_dir: str
                            loaded_at: dt.datetime | None = None) -> DataFrame:
     """Merge the report rows touched since the last run into the stored report."""
     state = state_dir or new_work_dir(spark, "daily_reporting_upsert")
-    return refresh.daily_reporting_upsert(spark, _models(spark, source_dir), state, loaded_at)
+    return upsert.daily_reporting_upsert(spark, _models(spark, source_dir), state, loaded_at)
 
 
 # Learning jobs.

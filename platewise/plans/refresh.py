@@ -1,5 +1,5 @@
 """Operational jobs: loading stored weather answers, the weather backfill, publishing the
-models, the resumable nightly refresh and the incremental report upsert."""
+models and the resumable nightly refresh."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ from platewise.plans.weather import weather_locations
 from platewise.session import checkpoint
 from platewise.sources.extracts import load_raw_extracts
 from platewise.sources.raw import RawTables
-from platewise.sources.tables import (VersionedTable, ensure_database, has_marker, overwriting_partitions,
-                                      replace_table, table_exists, write_marker)
+from platewise.sources.tables import (ensure_database, has_marker, overwriting_partitions, replace_table, table_exists,
+                                      write_marker)
 from platewise.sources.weather_ledger import TRIES, FetchLedger
 from platewise.sources.weather_service import (Transport, append_readings, export_readings, flatten_responses,
                                                readings_for_outlets, weather_requests)
@@ -198,72 +198,3 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
     run("publish_models", publish_stage)
     run("checks", checks_stage)
     return spark.table(f"{database}.daily_reporting")
-
-
-# Inputs whose changes decide which report rows are rebuilt: name -> date column. The order,
-# rating and rank models hold exact values; weather averages depend on the order of floating
-# additions, so weather is compared through an exact fingerprint of its readings instead.
-_UPSERT_INPUTS = {"int_daily_orders": "order_date", "int_daily_ratings": "rating_date",
-                  "int_daily_rank": "rank_date", "weather_fingerprint": "weather_date"}
-
-# A prime below 2**31, so sums of residues stay exact in a long.
-_FINGERPRINT_MODULUS = 2_147_483_647
-
-
-def weather_fingerprint(stg_weather: DataFrame) -> DataFrame:
-    """Per outlet and day: the reading count and an order-independent sum of row hashes."""
-    row_hash = F.pmod(F.xxhash64(*stg_weather.columns), F.lit(_FINGERPRINT_MODULUS))
-    return (stg_weather.groupBy("weather_date", "outlet_id")
-            .agg(F.count(F.lit(1)).alias("readings"), F.sum(row_hash).alias("fingerprint")))
-
-
-def daily_reporting_upsert(spark: SparkSession, m: Models, state_dir: str,
-                           loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Merge recomputed report rows into the stored report instead of rebuilding it.
-
-    The daily models of this run are compared with those stored by the previous run: a
-    changed row marks its date as touched, and a changed listing (its own or its outlet,
-    group or platform attributes) marks the listing. Report rows of touched dates and changed
-    listings are recomputed and replace the stored rows of those dates and listings, which
-    also deletes keys that are no longer produced. Untouched rows keep their load time. The
-    new report and the models are written as a new version, made current only at the end.
-    """
-    table = VersionedTable(spark, f"{state_dir.rstrip('/')}/report")
-    prev = table.current_version()
-    directory = report.listing_directory(m)
-    inputs = {name: (weather_fingerprint(m.stg_weather) if name == "weather_fingerprint" else getattr(m, name))
-              for name in _UPSERT_INPUTS}
-    full = report.build_daily_reporting(m, loaded_at)
-    if prev is None:
-        merged = full
-    else:
-        base = f"{table.root}/inputs/v={prev}"
-        touched = None
-        for name, date_col in _UPSERT_INPUTS.items():
-            old = spark.read.parquet(f"{base}/{name}")
-            diff = inputs[name].exceptAll(old).unionByName(old.exceptAll(inputs[name]))
-            dates = diff.select(F.col(date_col).alias("report_date"))
-            touched = dates if touched is None else touched.unionByName(dates)
-        touched = touched.distinct()
-        old_dir = spark.read.parquet(f"{base}/listing_directory")
-        changed = (directory.exceptAll(old_dir).unionByName(old_dir.exceptAll(directory))
-                   .select("listing_id").distinct())
-        stored = table.read()
-
-        def flagged(df: DataFrame) -> DataFrame:
-            # Both key sets are distinct, so the left joins add a flag without adding rows.
-            return (df.join(touched.withColumn("_t", F.lit(True)), "report_date", "left")
-                    .join(changed.withColumn("_c", F.lit(True)), "listing_id", "left")
-                    .withColumn("_affected", F.col("_t").isNotNull() | F.col("_c").isNotNull())
-                    .drop("_t", "_c"))
-
-        recomputed = flagged(full).where("_affected").drop("_affected")
-        kept = flagged(stored).where("NOT _affected").drop("_affected")
-        merged = kept.select(*stored.columns).unionByName(recomputed.select(*stored.columns))
-    version = (prev or 0) + 1
-    merged = checkpoint(merged)
-    for name, df in inputs.items():
-        df.write.mode("overwrite").parquet(f"{table.root}/inputs/v={version}/{name}")
-    directory.write.mode("overwrite").parquet(f"{table.root}/inputs/v={version}/listing_directory")
-    table.commit(merged, version)
-    return table.read()

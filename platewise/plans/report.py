@@ -151,12 +151,15 @@ def default_loaded_at(stats: SpineStats) -> dt.datetime | None:
 
 
 def build_daily_reporting(m: Models, loaded_at: dt.datetime | None = None,
-                          materialize: bool = True) -> DataFrame:
-    """The flagship report over the models of one set of raw tables."""
+                          materialize: bool = True, spine: DataFrame | None = None) -> DataFrame:
+    """The flagship report over the models of one set of raw tables.
+
+    The report days are those with any activity in the models, or those of ``spine`` (``report_date``).
+    """
     facts = report_facts(m)
     if materialize:
         facts = checkpoint(facts)
-    spine = spine_of(facts)
+    spine = spine_of(facts) if spine is None else spine
     stats = spine_stats(spine)
     loaded = loaded_at if loaded_at is not None else default_loaded_at(stats)
     grid = date_grid(spine, listing_directory(m), stats)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
-from platewise.plans import refresh, report
+from platewise.plans import refresh, report, upsert
 from platewise.plans import duckdb_sql as ref
 from platewise.plans.models import Models
 from platewise.schemas import EXTRACT_TABLES
@@ -154,20 +154,35 @@ def test_upsert_equals_rebuild_after_split_arrivals(spark):
     d = data_dir("odd")
     raw = RawTables.from_folder(spark, d)
     state = _fresh("upsert-")
-    first = refresh.daily_reporting_upsert(spark, Models(_arrival(raw, "2024-02-10", True)), state,
+    first = upsert.daily_reporting_upsert(spark, Models(_arrival(raw, "2024-02-10", True)), state,
                                            dt.datetime(2024, 2, 10))
     assert first.count() > 0
-    final = refresh.daily_reporting_upsert(spark, Models(_arrival(raw, "", False)), state, dt.datetime(2024, 4, 1))
+    final = upsert.daily_reporting_upsert(spark, Models(_arrival(raw, "", False)), state, dt.datetime(2024, 4, 1))
     expected = report.build_daily_reporting(Models(raw), dt.datetime(2024, 4, 1))
     cols = [c for c in expected.columns if c != "loaded_at"]
     assert_same_rows(final.select(cols), expected.select(cols).toPandas())
     # Rows of days untouched by the second arrival keep the first run's load time.
     assert final.where(F.col("loaded_at") == F.lit(dt.datetime(2024, 2, 10))).count() > 0
     # Repeating the run changes nothing.
-    again = refresh.daily_reporting_upsert(spark, Models(_arrival(raw, "", False)), state, dt.datetime(2024, 5, 1))
+    again = upsert.daily_reporting_upsert(spark, Models(_arrival(raw, "", False)), state, dt.datetime(2024, 5, 1))
     assert_same_rows(again, final.toPandas())
 
 
+def test_upsert_rewrites_only_the_touched_day(spark):
+    raw = RawTables.from_folder(spark, data_dir("odd"))
+    state = _fresh("upsert-")
+    upsert.daily_reporting_upsert(spark, Models(raw), state, dt.datetime(2024, 4, 1))
+    # Made up: one more order of a known listing, on one day.
+    order = spark.sql("SELECT 987654321L, 1000000L, '2024-02-20 12:00:00', 'completed'")
+    more = Models(raw.with_table("listing_orders", raw["listing_orders"].union(order)))
+    final = upsert.daily_reporting_upsert(spark, more, state, dt.datetime(2024, 4, 2))
+    assert [f for f in os.listdir(f"{state}/report/rows/run=2") if f.startswith("report_date")] == ["report_date=2024-02-20"]
+    assert_same_rows(final.drop("loaded_at"), report.build_daily_reporting(more).drop("loaded_at").toPandas())
+    assert [r[0] for r in final.where("loaded_at > '2024-04-01'").select("report_date").distinct().collect()] == [dt.date(2024, 2, 20)]
+    upsert.daily_reporting_upsert(spark, more, state, dt.datetime(2024, 4, 3))
+    assert sorted(os.listdir(f"{state}/report/rows")) == ["run=1", "run=2"]
+
+
 def test_uncommitted_version_is_invisible(spark):
     root = _fresh("versions-")
     table = VersionedTable(spark, root)
