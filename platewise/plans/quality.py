@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from platewise.functions.temporal import (is_strict_date_text, is_strict_timestamp_text, parse_utc_text)
+from platewise.functions.text import strip_ws
 from platewise.operators import checks
 from platewise.plans.models import Models
 from platewise.plans.staging import ACCEPTED_STATUSES
+from platewise.session import checkpoint
 
 # Raw columns that must never be NULL, per table.
 RAW_REQUIRED = [
@@ -154,14 +156,50 @@ def raw_format_violations(m: Models) -> DataFrame:
     return _union(frames)
 
 
+def order_key_checks(m: Models) -> DataFrame:
+    """All checks of raw and staged orders, from one count of rows per order and listing.
+
+    Returns ``check``, ``relation``, ``columns`` and ``failures`` like ``quality_suite``. The orders are
+    read once; missing keys, repeated ids, orphans and unaccepted statuses all follow from the counts.
+    """
+    order, listing, rows = F.col("order_id"), F.col("listing_id"), F.col("rows")
+    status = F.lower(strip_ws("status"))
+    counts = checkpoint(m.raw["listing_orders"].groupBy(order, listing).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(status.isNotNull() & ~status.isin(ACCEPTED_STATUSES)).alias("unaccepted")))
+    staged = order.isNotNull() & listing.isNotNull()
+
+    def rows_where(condition, counted=rows):
+        return F.coalesce(F.sum(F.when(condition, counted)), F.lit(0))
+
+    by_row = counts.agg(rows_where(order.isNull()).alias("a"), rows_where(listing.isNull()).alias("b"),
+                        rows_where(staged & order.isNull()).alias("c"), rows_where(staged & listing.isNull()).alias("d"),
+                        rows_where(staged, F.col("unaccepted")).alias("e"))
+    by_order = (counts.where(order.isNotNull()).groupBy(order).agg(F.sum("rows").alias("raw"), rows_where(staged).alias("staged"))
+                .agg(F.count_if(F.col("raw") > 1).alias("a"), F.count_if(F.col("staged") > 1).alias("b")))
+    orphans = (counts.where(staged).groupBy(listing).agg(F.sum("rows").alias("rows"))
+               .join(m.stg_listing.select("listing_id"), "listing_id", "left_anti").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("a")))
+    return _union([
+        found.select(F.explode(F.array(*(
+            F.struct(F.lit(check).alias("check"), F.lit(relation).alias("relation"), F.lit(columns).alias("columns"),
+                     F.col(name).cast("long").alias("failures")) for name, (check, relation, columns) in zip("abcde", labels)))).alias("r")).select("r.*")
+        for found, labels in [
+            (by_row, [("not_null", "listing_orders", "order_id"), ("not_null", "listing_orders", "listing_id"),
+                      ("not_null", "stg_orders", "order_id"), ("not_null", "stg_orders", "listing_id"),
+                      ("accepted_values", "stg_orders", "status")]),
+            (by_order, [("unique", "listing_orders", "order_id"), ("unique", "stg_orders", "order_id")]),
+            (orphans, [("relationship", "stg_orders", "listing_id -> stg_listing.listing_id")])]])
+
+
 def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Every declared check as one result row: check kind, relation, columns, failures, passed.
 
     ``failures`` counts failing rows for row checks and failing values for key checks. All row
     checks of one relation (required columns, ranges, accepted values) are counted in a single
-    aggregation over it; key checks are one grouping each.
+    aggregation over it; key checks are one grouping each. Those of the orders, by far the largest
+    relation, share one count per key.
     """
-    rows: list[DataFrame] = []
+    rows: list[DataFrame] = [order_key_checks(m)]
+    orders = {"listing_orders", "stg_orders"}
 
     def shaped(df: DataFrame, kind: str, relation: str, columns: str) -> DataFrame:
         return df.select(F.lit(kind).alias("check"), F.lit(relation).alias("relation"),
@@ -173,20 +211,19 @@ def quality_suite(m: Models, report: DataFrame, today: dt.date | None = None) ->
         rules.setdefault(t, []).extend(("not_null", c, F.col(c).isNull()) for c in cols)
     for rel, col, lo, hi in RANGES:
         rules.setdefault(rel, []).append(("accepted_range", col, checks.is_outside(col, lo, hi)))
-    status = F.col("status")
-    rules.setdefault("stg_orders", []).append(
-        ("accepted_values", "status", status.isNotNull() & ~status.isin(ACCEPTED_STATUSES)))
     for rel, rel_rules in rules.items():
+        if rel in orders:
+            continue
         df = m.raw[rel] if rel in dict(RAW_REQUIRED) else _relation(m, rel, report)
         agg = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rel_rules)])
         rows.append(agg.select(F.explode(F.array(*[
             F.struct(F.lit(kind).alias("check"), F.lit(rel).alias("relation"), F.lit(label).alias("columns"),
                      F.col(f"_r{i}").cast("long").alias("failures"))
             for i, (kind, label, _) in enumerate(rel_rules)])).alias("r")).select("r.*"))
-    for rel, col, _ in UNIQUE_COLUMNS:
+    for rel, col, _ in (u for u in UNIQUE_COLUMNS if u[0] not in orders):
         d = checks.duplicate_values(_relation(m, rel), rel, col).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(shaped(d, "unique", rel, col))
-    for child, col, parent, pcol in RELATIONSHIPS:
+    for child, col, parent, pcol in (r for r in RELATIONSHIPS if r[0] not in orders):
         o = checks.orphan_values(getattr(m, child), child, col, getattr(m, parent), pcol) \
             .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
         rows.append(shaped(o, "relationship", child, f"{col} -> {parent}.{pcol}"))
