@@ -23,6 +23,9 @@ from platewise.sources.weather_service import append_readings, flatten_responses
 
 BatchHook = Callable[[int], None]
 
+#: Keeps the state of every key on local disk, with its changes in the shared checkpoint, instead of on the heap.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,9 +43,19 @@ def stream_raw(spark: SparkSession, folder: str, table: str, file_glob: str | No
     return r.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
-def _run(stream: DataFrame, state_dir: str, output_mode: str, handle: Callable[[DataFrame, int], None]) -> None:
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
-         .foreachBatch(handle).trigger(availableNow=True).start())
+def _run(stream: DataFrame, state_dir: str, output_mode: str, handle: Callable[[DataFrame, int], None],
+         on_disk: bool = False) -> None:
+    """Run a stream until no new data is left. With ``on_disk`` its state may outgrow the executors' memory."""
+    conf, key = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    if on_disk:
+        conf.set(key, DISK_STATE)
+    try:
+        # The stream copies the session's settings when it starts.
+        q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(handle).trigger(availableNow=True).start())
+    finally:
+        conf.set(key, before)
     q.awaitTermination()
 
 
@@ -61,7 +74,7 @@ def streaming_order_counts(spark: SparkSession, source: DataFrame, state_dir: st
     Every event is turned into up to three facts (the order exists; it was completed; it was
     cancelled); the stream's deduplication state lets each fact through once per listing-day,
     and its aggregation state keeps the counts, so each batch stores the full counts of the
-    listing-days it changed.
+    listing-days it changed. The deduplication state grows with the orders, so it is kept on disk.
     """
     state = state_dir or new_work_dir(spark, "streaming_order_counts")
     s = staging.stg_orders(source)
@@ -75,7 +88,7 @@ def streaming_order_counts(spark: SparkSession, source: DataFrame, state_dir: st
                    F.count_if(F.col("kind") == "cancelled").alias("cancelled_orders")))
     table = f"{state}/table"
     _run(counts, state, "update", _hooked(
-        lambda b, i: upsert_partitions(b, table, ["order_date", "listing_id"], "order_date"), after_commit))
+        lambda b, i: upsert_partitions(b, table, ["order_date", "listing_id"], "order_date"), after_commit), on_disk=True)
     return _current(spark, table, "order_date date, listing_id long, actual_orders long, completed_orders long, "
                                   "cancelled_orders long")
 
