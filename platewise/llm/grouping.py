@@ -8,22 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from platewise.llm.storage import stored
 
-def in_block_pairs(members: DataFrame, group: list[str], item: str, block_rows: int) -> DataFrame:
+
+def in_block_pairs(members: DataFrame, group: list[str], item: str, block_rows: int,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Deal each group so that any two of its rows meet somewhere and no task gets it whole.
 
     A group of n rows is hashed by ``item`` into ceil(n / block_rows) blocks, and every pair of
     blocks becomes a unit of work (columns ``lo`` <= ``hi``); ``block`` is the row's own block.
-    Groups of one row are left out: they have nothing to be compared with.
+    Only groups of more than one block are joined with their sizes, so that rows stay in place
+    while there are few of those. ``counted`` may hold the same groups in rows that are cheaper to count.
     """
-    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / F.lit(block_rows)).cast("int")
-    return (members.join(sizes, group)
-            .withColumn("_blocks", blocks)
-            .withColumn("block", F.pmod(F.xxhash64(item, F.lit(17)), F.col("_blocks")).cast("int"))
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    large = stored((members if counted is None else counted).groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_blocks"))
+                   .where("_blocks > 1"), "large-groups")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    return (members.join(large, group, "left")
+            .withColumn("block", F.pmod(F.xxhash64(item, F.lit(17)), blocks).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("lo", F.least("block", "_other")).withColumn("hi", F.greatest("block", "_other"))
-            .drop("_n", "_blocks", "_other"))
+            .drop("_blocks", "_other"))
 
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict[str, list] | None],

@@ -195,7 +195,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     banded = distinct.select("set_key", F.explode("bands").alias("bucket"))
     shared = banded.join(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
     shared = shared.join(distinct.select("set_key", "signature"), "set_key")
-    alike = map_groups(in_block_pairs(shared, ["bucket"], "set_key", signature_rows), ["bucket", "lo", "hi"],
+    alike = map_groups(in_block_pairs(shared, ["bucket"], "set_key", signature_rows, banded), ["bucket", "lo", "hi"],
                        _alike(percent / 100), "src binary, dst binary")
     families = _components(alike)
 
@@ -205,7 +205,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = (source.groupBy("text_hash").agg(F.first("text").alias("text"))
              .join(wanted.select("text_hash").distinct(), "text_hash", "left_semi"))
     sets = texts.mapInArrow(_set_rows(words), "text_hash long, shingles binary").join(wanted, "text_hash")
-    links = map_groups(in_block_pairs(sets, ["family"], "set_key", block_rows), ["family", "lo", "hi"],
+    links = map_groups(in_block_pairs(sets, ["family"], "set_key", block_rows, wanted), ["family", "lo", "hi"],
                        _confirmed(percent), "src binary, dst binary")
     groups = _components(links)
 

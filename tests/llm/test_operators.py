@@ -19,7 +19,7 @@ from platewise.llm.personal_data import find_personal_data, redact_personal_data
 from platewise.llm.sharding import assign_shards, jump_hash
 from platewise.llm.shingles import shingle_sets
 from platewise.llm.top_products import largest_products
-from platewise.llm.vector_groups import near_vectors
+from platewise.llm.vector_groups import Forest, _turned, near_vectors
 from platewise.llm.word_bpe import WordBpe, encoding_digests
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -53,12 +53,35 @@ def _vectors(spark):
 
 def test_vector_links_equal_all_pairs(spark):
     base, frame = _vectors(spark)
-    base = np.vstack([base, base[:1]])
-    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
-    found = {r.vec_id: r.n_links for r in near_vectors(frame, leaf_rows=16).collect()}
-    assert [found[i] for i in [*range(120), 203]] == links.tolist()
-    assert [found[i] for i in (200, 201, 202, 204)] == [0, 0, 0, 0]
+    near = np.vstack([base, base[:1]])
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    near, ids = near @ near.T >= 0.95, [*range(120), 203]
+    reach = near.copy()
+    for _ in range(7):
+        reach = reach @ reach
+    expected = {i: (int(n.sum()) - 1, ids[int(r.argmax())]) for i, n, r in zip(ids, near, reach)}
+    expected |= {i: (0, i) for i in (200, 201, 202, 204)}
+    for sizes in ({"leaf_rows": 16}, {"leaf_rows": 64, "block_rows": 20}):
+        found = near_vectors(frame, **sizes).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
+        assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+    assert near_vectors(frame.where("false")).count() == 0
+
+
+def test_the_forest_finds_pairs_at_the_threshold_and_compares_few_others():
+    random = np.random.default_rng(1)
+    share = []
+    for count in (5_000, 40_000):
+        units = random.normal(size=(count, 64))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        pairs = count // 20
+        units[:pairs] = _turned(units[pairs:2 * pairs], 0.95, random)
+        forest = Forest(units[random.permutation(count)[:20_000]], int(np.ceil(np.log2(count / 64))), 0.95, 0.005)
+        row, leaf = forest.leaves(units)
+        own = np.split(leaf, np.searchsorted(row, np.arange(1, count)))
+        assert sum(not set(own[i]) & set(own[i + pairs]) for i in range(pairs)) <= pairs // 1000
+        share.append((np.unique(leaf, return_counts=True)[1].astype(float) ** 2).sum() / count ** 2)
+    assert share[0] < 0.25 and share[1] < 0.06
 
 
 def test_largest_products_equal_all_products(spark):
