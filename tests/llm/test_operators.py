@@ -152,6 +152,30 @@ def test_main_text_keeps_the_article_alone(spark):
     assert found == {0: "own text 0 of this page", 1: "own text 1 of this page", 2: "own text 2 of this page", 9: "A & B\n\none two three\n\nfour", 10: ""}
 
 
+def test_names_that_only_hint_do_not_remove_parts_of_an_article():
+    page = ("<article><section id='discussion'><p>We discuss it</p></section><h2 id='related-work'>Related work</h2><p class='share-price'>It rose"
+            "<p>Read <span class='ad'>buy <span>now</span> it</span>this<p>And <em class=ad>never closed<p>that</p>"
+            "<div class='comment-list'><p>nice</p></div><ul class='related'><li><a href=x>More of it</a></li></ul></article><p>outside</p>")
+    found = blocks_of(page)
+    assert [t for role, t in found if role in ("article", "hinted")] == ["We discuss it", "Related work", "It rose", "Read this", "And", "that"]
+    assert [t for role, t in found if role == "around"] == ["nice", "More of it"] and found[-1] == ("open", "outside")
+
+
+def test_repetition_judges_menus_and_hinted_parts(spark):
+    menu = " ".join(f"entry{i}" for i in range(60))
+    rows = [(i, f"http://h/{i}", f"<div>{menu}</div><p>" + " ".join(f"own{i}x{j}" for j in range(12)) + "</p>") for i in range(5)]
+    note = "please share this article with all of your good friends today"
+    rows += [(10 + i, f"http://g/{i}", f"<article><p>first {i}</p><div class='share-note'>{note}</div><p class='share-price'>price {i}</p></article>") for i in range(3)]
+    same = " ".join(f"word{i}" for i in range(80))
+    rows += [(20 + i, f"http://f/{i}", f"<p>{same} {end}</p>") for i, end in enumerate(("today", "yesterday", "tomorrow"))]
+    pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, text string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert [found[i] for i in range(5)] == [" ".join(f"own{i}x{j}" for j in range(12)) for i in range(5)]
+    assert [found[10 + i] for i in range(3)] == [f"first {i}\n\nprice {i}" for i in range(3)]
+    assert [found[20 + i] for i in range(3)] == [f"{same} {end}" for end in ("today", "yesterday", "tomorrow")]
+    assert main_text(pages.where("false")).count() == 0
+
+
 def test_an_article_at_two_addresses_is_not_boilerplate(spark):
     notice = "this line of nine words is on every page"
     article = " ".join(f"word{i}" for i in range(80))
