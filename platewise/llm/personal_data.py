@@ -34,18 +34,27 @@ _CUES = {"cue_mail": "mail|write|contact", "cue_call": "call|phone|tel|mobile|fa
          "cue_host": "host|server|address|login", "cue_key": "token|key|secret|password|passwd"}
 _ASSIGNED = r"(?i)(?:token|key|secret|password|passwd)\s*[=:]\s*[\"']?$"
 
-#: Made-up examples for (1) and against (0) each looser format, and what may stand before them.
-EXAMPLES = {
-    ("number", 1.0): (["(555) 555-1234", "555-555-1234", "555 555 1234", "555.555.1234", "(020) 5555 1234", "030 5551234"], ["", "call ", "phone: ", "me at ", "tel. "]),
-    ("number", 0.0): (["2024-01-31", "31.12.2024", "1990-2000", "12.345.678", "1 000 000", "12345678", "1234567890123456", "4111 1111 1111 1112",
-                       "1.2.3.4.5.6.7", "2024-01-31 12", "978-3-16-148410-0"], ["", "on ", "order ", "of "]),
-    ("address", 1.0): (["jo at example dot org", "jo.doe [at] example [dot] com", "info (at) example (dot) net"], ["", "write to ", "mail: ", "contact "]),
-    ("secret", 1.0): (["q7Zk29LmX0pRt5Vw", "0f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c"], ["token=", "key: ", "password = '", "secret="]),
-    ("secret", 0.0): (["internationalization", "some_long_variable_name", "----------------", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "well-known-and-long-word"], ["", "the ", "a "]),
-}
-#: Most candidates that the trees are fitted on; every candidate is scored.
-SAMPLE_ROWS = 20_000
-#: Share of held-out selections that must be right at the threshold.
+#: Made-up examples for (1) and against (0) each looser format, and what may stand before them. In
+#: each copy, # becomes a digit, ~ a hexadecimal digit and ^ a letter or digit.
+EXAMPLES = [
+    ("number", 1.0, ["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "(0##) #### ####", "0## #######", "0## ########", "0#### ######", "0# ## ## ## ##", "1-###-###-####"],
+                      ["", "the ", "call ", "phone: ", "me at ", "tel. ", "tel ", "mobile "]),
+    ("number", 0.0, ["20##-0#-1#", "19##-1#-2#", "2#.1#.20##", "0#.0#.19##", "19##-20##", "##.###.###", "# ### ###", "########", "##########", "############", "################",
+                       "#### #### #### ####", "#.#.#.#.#.#.#", "3##.1##.#.#", "20##-0#-2# 1#", "978-#-##-######-#", "#######", "###.######"],
+                      ["", "on ", "order ", "of ", "number ", "card ", "call "]),
+    ("address", 1.0, ["jo at example dot org", "jo.doe [at] example [dot] com", "info (at) example (dot) net", "m#^^ at mail## dot de", "a.b^^^^ [at] ^^^^^^ [dot] org"],
+                       ["", "to ", "write to ", "mail: ", "contact ", "is "]),
+    ("address", 0.0, ["look at the dot there", "stare at that dot until", "aim at a dot near", "arrive at each dot then", "was at this dot before", "meet at one dot or"],
+                       ["", "to ", "write to ", "we ", "contact "]),
+    ("secret", 1.0, ["^^^^^^^^^^^^^^^^", "^^^^^^^^^^^^^^^^^^^^", "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "sk_live_^^^^^^^^^^^^^^^^", "abcd####efgh####ijkl"],
+                      ["token=", "key: ", "password = '", "secret=", "token = \"", "my password is ", "the key "]),
+    ("secret", 0.0, ["internationalization", "some_long_variable_name", "----------------", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "well-known-and-long-word", "chapter_##_of_the_book",
+                       "THE_NAME_OF_A_SETTING", "20##-0#-1#_1#-##-##", "################"], ["", "the ", "a ", "key = ", "token: ", "password="]),
+    ("secret", 0.0, ["~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"], ["commit ", "sha1 ", "revision ", "checksum: "]),
+]
+#: Copies of each example in each context, with other digits and letters.
+COPIES = 12
+#: Share of held-out selections that must be right at a kind's threshold.
 PRECISION = 0.95
 
 
@@ -77,6 +86,11 @@ def _features(candidates: DataFrame) -> tuple[DataFrame, list[str]]:
         "dots": count("."), "dashes": count("-"), "blanks": count(r"\x20"), "brackets": count("()"), "ats": count("@"), "pluses": count("+"),
         "groups": F.size(F.split("hit", "[^0-9A-Za-z]+")).cast("double"),
         "variety": F.size(F.array_distinct(F.split(F.substring("hit", 1, 64), ""))).cast("double"),
+        "longest": F.array_max(F.transform(F.split("hit", "[^0-9A-Za-z]+"), F.length)).cast("double"),
+        "zero": F.col("hit").rlike(r"^\(?0").cast("double"),
+        "dated": F.col("hit").rlike(r"(?:^|[^0-9])(?:19|20)[0-9]{2}(?:[^0-9]|$)").cast("double"),
+        "turns": F.length(F.regexp_replace(F.regexp_replace("hit", "[0-9]+", "9"), "[^9]", "")).cast("double"),
+        "filler": F.lower("hit").rlike(r"\b(?:the|that|a|each|this|one)\b").cast("double"),
         "address": (F.col("kind") == "address").cast("double"), "secret": (F.col("kind") == "secret").cast("double"),
         "assigned": F.col("before").rlike(_ASSIGNED).cast("double"),
         "quoted": F.col("before").rlike("[\"']$").cast("double"),
@@ -85,59 +99,46 @@ def _features(candidates: DataFrame) -> tuple[DataFrame, list[str]]:
     return candidates.withColumns(columns), list(columns)
 
 
-def _rewritten(kind: Column, hit: Column) -> Column:
-    """A valid phone number without its country code, or an address with its marks in words."""
-    return (F.when(kind == "phone", F.regexp_replace(hit, r"^\+[0-9]{1,3}[\x20.-]?", ""))
-            .when(kind == "email", F.regexp_replace(F.regexp_replace(hit, r"\.(?=[A-Za-z]+$)", " dot "), "@", " at ")))
+def _examples(spark: SparkSession) -> DataFrame:
+    """COPIES of every example after each of its contexts, the same in every run."""
+    rows = [F.struct(F.lit(kind).alias("kind"), F.lit(form).alias("form"), F.lit(before).alias("before"), F.lit(label).alias("label"))
+            for kind, label, forms, contexts in EXAMPLES for form in forms for before in contexts]
+    letters = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+    def filled(mark: Column, place: Column) -> Column:
+        reach = F.when(mark == "#", 10).when(mark == "~", 16).when(mark == "^", len(letters))
+        drawn = F.pmod(F.xxhash64("copy", "form", "before", place), reach)
+        return F.when(reach.isNull(), mark).otherwise(F.substring(F.lit(letters), drawn.cast("int") + 1, F.lit(1)))
 
-def _known_examples(spark: SparkSession) -> DataFrame:
-    """The examples of EXAMPLES after each of their contexts."""
-    rows = [F.struct(F.lit(kind).alias("kind"), F.lit(hit).alias("hit"), F.lit(before).alias("before"), F.lit(label).alias("label"))
-            for (kind, label), (hits, contexts) in EXAMPLES.items() for hit in hits for before in contexts]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    copies = spark.range(0, COPIES, 1, 1).select(F.col("id").alias("copy"), F.explode(F.array(*rows)).alias("e")).select("copy", "e.*")
+    return copies.withColumn("hit", F.array_join(F.transform(F.split("form", ""), filled), ""))
 
 
 def _chosen(candidates: DataFrame) -> DataFrame:
     """Proposed spans that the boosted trees take for personal data.
 
-    Examples for are assigned secrets and, in their own context, valid phone numbers and addresses
-    rewritten in the looser formats; against are other proposals, but not those that overlap a valid
-    span or have the form of a rewritten number, which may be personal data. EXAMPLES are always
-    among them, so that few documents are judged too. The threshold is the lowest at which PRECISION
-    of the held-out quarter's selections are right; if there is none, nothing is added.
+    The trees learn from EXAMPLES alone, so a span's fate depends on its format and context and
+    never on what other documents hold. Each kind has its own threshold: the lowest at which
+    PRECISION of the selections among the held-out quarter of its examples are right.
     """
-    free = F.col("kind").isin(*PROPOSALS) & ~F.col("inside")
-    form = F.regexp_replace("hit", "[0-9]", "9")
-    loose = F.when(F.col("valid"), _rewritten(F.col("kind"), F.col("hit"))).when(free, F.col("hit"))
-    usable = candidates.where(free | F.col("valid") & F.col("kind").isin("phone", "email"))
-    part = F.pmod(F.xxhash64("key", "start"), F.lit(1_000_000))
-    share = min(1.0, SAMPLE_ROWS / max(usable.count(), 1))
-    drawn = usable.where(part < int(1_000_000 * share)).select(
-        F.when(F.col("kind") == "phone", "number").when(F.col("kind") == "email", "address").otherwise(F.col("kind")).alias("kind"), loose.alias("hit"), "before",
-        (F.col("valid") | ((F.col("kind") == "secret") & F.col("before").rlike(_ASSIGNED))).cast("double").alias("label"))
-    drawn = drawn.where((F.col("kind") != "number") | F.col("hit").rlike(f"^{PROPOSALS['number']}$"))
-    drawn = stored(drawn.union(_known_examples(candidates.sparkSession)).withColumn("form", form), "drawn")
-    forms = drawn.where("label = 1 AND kind = 'number'").select("form").distinct().withColumn("taken", F.lit(True))
-    examples, names = _features(drawn.join(F.broadcast(forms), "form", "left")
-                                .where("label = 1 OR taken IS NULL AND kind <> 'address'"))
-    sample = VectorAssembler(inputCols=names, outputCol="features").transform(
-        examples.withColumn("part", F.pmod(F.xxhash64("hit", "before"), F.lit(4))).select("label", "part", *names))
-    sample = stored(sample.select("label", "part", "features").coalesce(1), "examples")
-    proposed = _features(candidates.where(free))[0]
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(sample.where("part > 0"))
+    examples, names = _features(_examples(candidates.sparkSession))
+    vector = VectorAssembler(inputCols=names, outputCol="features")
+    sample = stored(vector.transform(examples).select("kind", "label", F.col("copy") % 4 == 0, "features")
+                    .toDF("kind", "label", "held_out", "features").coalesce(1), "examples")
+    model = GBTClassifier(maxIter=12, maxDepth=5, seed=3).fit(sample.where("NOT held_out"))
     chance = vector_to_array("probability")[1]
-    steps = (model.transform(sample.where("part = 0")).groupBy(F.floor(chance * 50).alias("step"))
+    steps = (model.transform(sample.where("held_out")).groupBy("kind", F.floor(chance * 50).alias("step"))
              .agg(F.sum("label").alias("right"), F.count("label").alias("all")).orderBy(F.desc("step")).collect())
-    threshold, right, total = None, 0.0, 0
-    for row in steps:
-        right, total = right + row["right"], total + row["all"]
-        if right >= PRECISION * total:
-            threshold = row["step"] / 50
-    if threshold is None:
-        return proposed.where(F.lit(False)).select("key", "kind", "start", "end")
-    scored = model.transform(VectorAssembler(inputCols=names, outputCol="features").transform(proposed))
-    return scored.where(chance >= threshold).select("key", "kind", "start", "end")
+    enough = F.lit(False)
+    for kind in PROPOSALS:
+        right, total, threshold = 0.0, 0, 1.0
+        for row in (r for r in steps if r["kind"] == kind):
+            right, total = right + row["right"], total + row["all"]
+            if right >= PRECISION * total:
+                threshold = row["step"] / 50
+        enough |= (F.col("kind") == kind) & (chance >= threshold)
+    proposed = _features(candidates.where(F.col("kind").isin(*PROPOSALS) & ~F.col("inside")))[0]
+    return model.transform(vector.transform(proposed)).where(enough).select("key", "kind", "start", "end")
 
 
 def _text_spans(documents: DataFrame, text_col: str, keep: list[Column]) -> tuple[DataFrame, DataFrame]:

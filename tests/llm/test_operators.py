@@ -1,6 +1,8 @@
 """Each operator against a plain version of the same rule, on small made-up rows."""
 
+import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -259,6 +261,37 @@ def test_personal_data_in_looser_formats(spark):
         assert all(redacted[texts.index(t)] == t for t in more if t in noise)
 
 
+def test_other_documents_do_not_change_what_is_redacted(spark):
+    # Made-up numbers, tokens and addresses.
+    texts = ["call 555-123-4567", "token=abcd1234efgh5678ijkl", "look at the dot there", "order 2504982509303916", "commit 0f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c4d3e2f1a"]
+    others = ["tel 030 12345678", "on 2024-01-31", "jo at example dot org", "+1 (555) 555-1234"]
+    found = []
+    for more in ([], others[:1], others):
+        rows = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
+        found.append({r.doc_id: r.text for r in redact_personal_data(rows).collect()})
+    assert [found[0][i] for i in range(5)] == ["call [NUMBER]", "token=[SECRET]", *texts[2:]]
+    assert found[0].items() <= found[1].items() <= found[2].items() and found[1][5] == "tel [NUMBER]"
+    assert find_personal_data(rows.where("false")).count() == 0
+
+
+def test_base_spans_equal_plain_regular_expressions(spark):
+    """Random texts of the characters that matter; all of it is made up."""
+    random = np.random.default_rng(4)
+    parts = ["a@b.co", "@", ".", "-", "+", " ", "(", ")", "1.2.3.4", "255", "999", "4111 1111 1111 1111", "4111111111111112", "+1 555 555 1234", "x", "é", "\n", "0"]
+    texts = ["".join(random.choice(parts, size=random.integers(1, 14))) for _ in range(1500)]
+    digits = lambda hit: [int(c) for c in hit if c.isdigit()]
+    luhn = lambda d: sum(n if i % 2 == 0 else sum(divmod(2 * n, 10)) for i, n in enumerate(reversed(d))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda hit: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda hit: all(int(n) <= 255 for n in hit.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda hit: 16 <= len(digits(hit)) <= 19 and luhn(digits(hit))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: 8 <= len(digits(hit)) <= 15)}
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for row in found.collect():
+        spans = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, texts[row.doc_id]) if valid(m[0]))
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest(), texts[row.doc_id]
+
+
 def test_stages_leave_other_columns_alone_whatever_their_names(spark):
     """All words and addresses are made up for the test."""
     names = ["score", "basis", "lang_pred", "spans", "_id", "_key", "_hash", "key", "row", "hash", "id", "kept_id"]
