@@ -29,27 +29,30 @@ PROPOSALS = {
 KINDS = [*RULES, *PROPOSALS]
 #: A text without any of these characters, or words, cannot hold the format.
 _NEEDS = {"email": "@", "phone": "+", "ip": ".", "address": "dot"}
-#: Words shortly before a span that speak for personal data.
+#: Words shortly before a span that speak for personal data, the last ones against it.
 _CUES = {"cue_mail": "mail|write|contact", "cue_call": "call|phone|tel|mobile|fax", "cue_pay": "card|visa|pay|account|iban",
-         "cue_host": "host|server|address|login", "cue_key": "token|key|secret|password|passwd"}
+         "cue_host": "host|server|address|login", "cue_key": "token|key|secret|password|passwd",
+         "cue_sum": "commit|revision|checksum|digest|sha[0-9]|md5"}
 _ASSIGNED = r"(?i)(?:token|key|secret|password|passwd)\s*[=:]\s*[\"']?$"
 
 #: Made-up examples for (1) and against (0) each looser format, and what may stand before them. In
-#: each copy, # becomes a digit, ~ a hexadecimal digit and ^ a letter or digit.
+#: each copy, # becomes a digit, ~ a hexadecimal digit, ^ a letter or digit, % a small and $ a capital letter.
 EXAMPLES = [
     ("number", 1.0, ["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "(0##) #### ####", "0## #######", "0## ########", "0#### ######", "0# ## ## ## ##", "1-###-###-####"],
-                      ["", "the ", "call ", "phone: ", "me at ", "tel. ", "tel ", "mobile "]),
+     ["", "the ", "call ", "phone: ", "me at ", "tel. ", "tel ", "mobile "]),
     ("number", 0.0, ["20##-0#-1#", "19##-1#-2#", "2#.1#.20##", "0#.0#.19##", "19##-20##", "##.###.###", "# ### ###", "########", "##########", "############", "################",
-                       "#### #### #### ####", "#.#.#.#.#.#.#", "3##.1##.#.#", "20##-0#-2# 1#", "978-#-##-######-#", "#######", "###.######"],
-                      ["", "on ", "order ", "of ", "number ", "card ", "call "]),
+                     "#### #### #### ####", "#.#.#.#.#.#.#", "3##.1##.#.#", "20##-0#-2# 1#", "978-#-##-######-#", "#######", "###.######"],
+     ["", "on ", "order ", "of ", "number ", "card ", "call "]),
     ("address", 1.0, ["jo at example dot org", "jo.doe [at] example [dot] com", "info (at) example (dot) net", "m#^^ at mail## dot de", "a.b^^^^ [at] ^^^^^^ [dot] org"],
-                       ["", "to ", "write to ", "mail: ", "contact ", "is "]),
+     ["", "to ", "write to ", "mail: ", "contact ", "is "]),
     ("address", 0.0, ["look at the dot there", "stare at that dot until", "aim at a dot near", "arrive at each dot then", "was at this dot before", "meet at one dot or"],
-                       ["", "to ", "write to ", "we ", "contact "]),
+     ["", "to ", "write to ", "we ", "contact "]),
     ("secret", 1.0, ["^^^^^^^^^^^^^^^^", "^^^^^^^^^^^^^^^^^^^^", "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "sk_live_^^^^^^^^^^^^^^^^", "abcd####efgh####ijkl"],
                       ["token=", "key: ", "password = '", "secret=", "token = \"", "my password is ", "the key "]),
     ("secret", 0.0, ["internationalization", "some_long_variable_name", "----------------", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "well-known-and-long-word", "chapter_##_of_the_book",
-                       "THE_NAME_OF_A_SETTING", "20##-0#-1#_1#-##-##", "################"], ["", "the ", "a ", "key = ", "token: ", "password="]),
+                     "THE_NAME_OF_A_SETTING", "20##-0#-1#_1#-##-##", "################"], ["", "the ", "a ", "key = ", "token: ", "password="]),
+    ("secret", 0.0, ["%" * 16, "%" * 20, "%" * 27, "%" * 40, "$" + "%" * 17, "$" + "%" * 24, "$" * 16, "$" * 22, "%%%%%-%%%%%%%-%%%%%%", "$%%%%%%-$%%%%%%%%%%"],
+     ["", "the ", "a ", "key ", "token ", "password: "]),
     ("secret", 0.0, ["~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"], ["commit ", "sha1 ", "revision ", "checksum: "]),
 ]
 #: Copies of each example in each context, with other digits and letters.
@@ -106,9 +109,10 @@ def _examples(spark: SparkSession) -> DataFrame:
     letters = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
     def filled(mark: Column, place: Column) -> Column:
-        reach = F.when(mark == "#", 10).when(mark == "~", 16).when(mark == "^", len(letters))
+        reach = F.when(mark == "#", 10).when(mark == "~", 16).when(mark == "^", len(letters)).when(mark.isin("%", "$"), 26)
+        first = F.when(mark == "%", 11).when(mark == "$", 37).otherwise(1)
         drawn = F.pmod(F.xxhash64("copy", "form", "before", place), reach)
-        return F.when(reach.isNull(), mark).otherwise(F.substring(F.lit(letters), drawn.cast("int") + 1, F.lit(1)))
+        return F.when(reach.isNull(), mark).otherwise(F.substring(F.lit(letters), drawn.cast("int") + first, F.lit(1)))
 
     copies = spark.range(0, COPIES, 1, 1).select(F.col("id").alias("copy"), F.explode(F.array(*rows)).alias("e")).select("copy", "e.*")
     return copies.withColumn("hit", F.array_join(F.transform(F.split("form", ""), filled), ""))
@@ -119,7 +123,8 @@ def _chosen(candidates: DataFrame) -> DataFrame:
 
     The trees learn from EXAMPLES alone, so a span's fate depends on its format and context and
     never on what other documents hold. Each kind has its own threshold: the lowest at which
-    PRECISION of the selections among the held-out quarter of its examples are right.
+    PRECISION of the selections among the held-out quarter of its examples are right, and never
+    below an even chance.
     """
     examples, names = _features(_examples(candidates.sparkSession))
     vector = VectorAssembler(inputCols=names, outputCol="features")
@@ -134,7 +139,7 @@ def _chosen(candidates: DataFrame) -> DataFrame:
         right, total, threshold = 0.0, 0, 1.0
         for row in (r for r in steps if r["kind"] == kind):
             right, total = right + row["right"], total + row["all"]
-            if right >= PRECISION * total:
+            if row["step"] >= 25 and right >= PRECISION * total:
                 threshold = row["step"] / 50
         enough |= (F.col("kind") == kind) & (chance >= threshold)
     proposed = _features(candidates.where(F.col("kind").isin(*PROPOSALS) & ~F.col("inside")))[0]

@@ -263,14 +263,15 @@ def test_personal_data_in_looser_formats(spark):
 
 def test_other_documents_do_not_change_what_is_redacted(spark):
     # Made-up numbers, tokens and addresses.
-    texts = ["call 555-123-4567", "token=abcd1234efgh5678ijkl", "look at the dot there", "order 2504982509303916", "commit 0f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c4d3e2f1a"]
+    texts = ["call 555-123-4567", "token=abcd1234efgh5678ijkl", "look at the dot there", "order 2504982509303916", "commit 0f9a8b7c6d5e4f3a2b1c0d9e8f7a6b5c4d3e2f1a",
+             "die enkeitlichenzuversch und Donaudampfschifffahrt", "THE INTERNATIONALISATION", "the token geschwindigkeitsmesser"]
     others = ["tel 030 12345678", "on 2024-01-31", "jo at example dot org", "+1 (555) 555-1234"]
     found = []
     for more in ([], others[:1], others):
         rows = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
         found.append({r.doc_id: r.text for r in redact_personal_data(rows).collect()})
-    assert [found[0][i] for i in range(5)] == ["call [NUMBER]", "token=[SECRET]", *texts[2:]]
-    assert found[0].items() <= found[1].items() <= found[2].items() and found[1][5] == "tel [NUMBER]"
+    assert [found[0][i] for i in range(8)] == ["call [NUMBER]", "token=[SECRET]", *texts[2:]]
+    assert found[0].items() <= found[1].items() <= found[2].items() and found[1][8] == "tel [NUMBER]"
     assert find_personal_data(rows.where("false")).count() == 0
 
 
