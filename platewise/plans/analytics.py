@@ -71,14 +71,15 @@ def order_anomalies(report: DataFrame) -> DataFrame:
 
 
 def rank_orders_correlation(report: DataFrame, min_days: int = 10) -> DataFrame:
-    """Pearson correlation of daily rank and counted orders per listing."""
-    rows = report.where(F.col("avg_daily_rank").isNotNull())
-    agg = (rows.groupBy("listing_id")
+    """Pearson correlation of daily rank and counted orders per listing, NULL where either never changes."""
+    rank, orders = F.col("avg_daily_rank"), F.col("actual_orders").cast("double")
+    # Not ``corr``: in ANSI mode it fails as a whole when one listing's values never change.
+    agg = (report.where(rank.isNotNull()).groupBy("listing_id")
            .agg(F.count(F.lit(1)).alias("n_days"),
-                F.var_pop("avg_daily_rank").alias("_vr"), F.var_pop(F.col("actual_orders").cast("double")).alias("_vo"),
-                F.corr("avg_daily_rank", F.col("actual_orders").cast("double")).alias("_c")))
+                ((F.min(rank) < F.max(rank)) & (F.min(orders) < F.max(orders))).alias("_varied"),
+                F.covar_pop(rank, orders).alias("_cov"), F.stddev_pop(rank).alias("_sr"), F.stddev_pop(orders).alias("_so")))
     return agg.where(F.col("n_days") >= min_days).select(
-        "listing_id", "n_days", F.when((F.col("_vr") > 0) & (F.col("_vo") > 0), F.col("_c")).alias("correlation"))
+        "listing_id", "n_days", F.when(F.col("_varied"), F.col("_cov") / (F.col("_sr") * F.col("_so"))).alias("correlation"))
 
 
 def colocated_outlet_groups(stg_outlet: DataFrame, max_m: float = 50.0) -> DataFrame:

@@ -19,6 +19,15 @@ def test_matches_sql(spark, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, d), duckdb_query(d, sql))
 
 
+def test_rank_correlation_of_unchanging_listings_is_null(spark):
+    # Made-up days: listing 1 varies in both, 2 never changes its rank (split over partitions), 3 never its orders, 4 has nine days.
+    rows = [(1, float(i), 30 - 2 * i) for i in range(12)] + [(2, 3.7, i) for i in range(40)] + \
+           [(3, float(i), 5) for i in range(10)] + [(4, float(i), i) for i in range(9)]
+    report = spark.createDataFrame(rows, "listing_id long, avg_daily_rank double, actual_orders long").repartition(7)
+    found = {r["listing_id"]: (r["n_days"], r["correlation"]) for r in analytics.rank_orders_correlation(report).collect()}
+    assert found == {1: (12, pytest.approx(-1)), 2: (40, None), 3: (10, None)}
+
+
 def test_weather_sensitivity_equals_least_squares(spark):
     d = data_dir("odd")
     rep = duckdb_query(d, ref.DAILY_REPORTING_SQL)
