@@ -186,6 +186,20 @@ def test_an_article_at_two_addresses_is_not_boilerplate(spark):
     assert {r.page_id: r.text for r in main_text(rows).collect()} == {0: f"{article} today", 1: f"{article} yesterday", 2: "another text of its own"}
 
 
+def test_unmarked_notices_on_nearly_every_article_of_a_host_go(spark):
+    notice = "all orders are subject to the terms of this shop"
+    shared = "a passage that some of the articles have in common here"
+    own = [" ".join(f"own{i}x{j}" for j in range(30)) for i in range(6)]
+    bodies = [f"<h2>Summary</h2><p>{own[i]}</p>" + (f"<p>{shared}</p>" if i < 4 else "") + (f"<p>{notice}</p>" if i else "") for i in range(6)]
+    rows = [(i, f"http://h/{i}", f"<article>{b}</article>") for i, b in enumerate([*bodies, bodies[0], bodies[0]])]
+    same = " ".join(f"word{i}" for i in range(80))
+    rows += [(10 + i, f"http://g/{i}", f"<article><p>{same}</p><p>edition {i}</p></article>") for i in range(6)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    texts = [f"Summary\n\n{own[i]}" + (f"\n\n{shared}" if i < 4 else "") for i in range(6)]
+    assert [found[i] for i in range(8)] == [*texts, texts[0], texts[0]]
+    assert [found[10 + i] for i in range(6)] == [f"{same}\n\nedition {i}" for i in range(6)]
+
+
 def test_languages_of_documents_not_learned_from(spark):
     english, german = "the cat and the dog were in the house with them", "der hund und die katze waren mit ihnen in dem haus"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)]
