@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from platewise.operators.dedup import keep_first
+from platewise.operators.lookup import look_up
 from platewise.plans.summaries import placed_orders
 
 
@@ -37,7 +38,7 @@ def weather_dedup(stg_weather: DataFrame) -> DataFrame:
 def orders_with_hourly_weather(stg_orders: DataFrame, stg_listing: DataFrame, hourly: DataFrame) -> DataFrame:
     """Each order (distinct id, listing, time) with the weather at its outlet in that hour."""
     orders = placed_orders(stg_orders).select("order_id", "listing_id", "placed_at").distinct()
-    with_outlet = orders.join(stg_listing.select("listing_id", "outlet_id"), "listing_id", "left") \
+    with_outlet = look_up(orders, stg_listing.select("listing_id", "outlet_id"), "listing_id", "order_id") \
         .withColumn("weather_date", F.to_date("placed_at")) \
         .withColumn("weather_hour", F.hour("placed_at").cast("long"))
     h = hourly.select("outlet_id", "weather_date", "weather_hour", "avg_temperature", "avg_wind_speed", "avg_humidity")
