@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -13,7 +14,6 @@ from platewise.plans.history import backfill_date_range
 from platewise.plans.models import Models
 from platewise.plans.views import view_texts
 from platewise.plans.weather import weather_locations
-from platewise.session import checkpoint
 from platewise.sources.extracts import load_raw_extracts
 from platewise.sources.raw import RawTables
 from platewise.sources.tables import (ensure_database, has_marker, overwriting_partitions, replace_table, table_exists,
@@ -110,10 +110,11 @@ def publish_models(spark: SparkSession, m: Models, database: str, loaded_at: dt.
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text}")
     replace_table(report.build_daily_reporting(m, loaded_at), database, "daily_reporting")
     kinds = dict.fromkeys(texts, "view") | {"daily_reporting": "table"}
-    # One query for all counts, so that views share the work they have in common.
-    return checkpoint(spark.sql(" UNION ALL ".join(
+    # One query for all counts, so that views share the work they have in common. It runs when the
+    # counts are read: a caller that only publishes does not compute every view for them.
+    return spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS model, '{kind}' AS kind, count(*) AS row_count FROM {database}.{name}"
-        for name, kind in kinds.items())))
+        for name, kind in kinds.items()))
 
 
 # The checks recorded by the nightly refresh: name -> function of (models, report, today).
@@ -128,6 +129,9 @@ REFRESH_CHECKS: dict[str, Callable[[Models, DataFrame, dt.date | None], DataFram
     "invalid_outlet_coordinates": lambda m, r, t: summaries.invalid_outlet_coordinates(r),
 }
 
+# Read by the report and by several checks.
+DAILY_MODELS = ["int_daily_orders", "int_daily_ratings", "int_daily_rank", "int_daily_weather"]
+
 REFRESH_STAGES = ["raw_extract_load", "weather_response_load", "publish_models", "checks"]
 
 
@@ -152,8 +156,12 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
     ensure_database(spark, database, location)
     weather_table = f"{database}.weather"
 
-    def raw_tables() -> RawTables:
-        return RawTables.from_catalog(spark, database)
+    @cache
+    def models() -> Models:
+        """The models over this night's tables, first asked for once these are loaded; the daily ones are computed once."""
+        m = Models(RawTables.from_catalog(spark, database))
+        m.materialize(*DAILY_MODELS)
+        return m
 
     def run(stage: str, body: Callable[[], None]) -> None:
         marker = f"{state}/_stages/{run_id}/{stage}"
@@ -176,10 +184,10 @@ def reporting_refresh(spark: SparkSession, extract_dir: str, weather: DataFrame,
                                f"{database}.weather_rejects")
 
     def publish_stage() -> None:
-        publish_models(spark, Models(raw_tables()), database, loaded_at, location)
+        publish_models(spark, models(), database, loaded_at, location)
 
     def checks_stage() -> None:
-        m = Models(raw_tables())
+        m = models()
         stored = spark.table(f"{database}.daily_reporting")
         summary = []
         for name, check in REFRESH_CHECKS.items():

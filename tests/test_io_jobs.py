@@ -81,6 +81,11 @@ def test_missing_extract_fails(spark):
         load_raw_extracts(spark, work, "extract_missing", f"{work}/db")
 
 
+def test_publishing_leaves_the_counts_to_their_reader(spark):
+    counts = refresh.publish_models(spark, Models(RawTables.from_folder(spark, data_dir("sf0.001"))), "counts_test", location=f"{_fresh('counts-')}/db")
+    assert counts.columns == ["model", "kind", "row_count"] and counts.inputFiles()
+
+
 def test_views_equal_their_models_and_follow_reloads(spark):
     raw = RawTables.from_folder(spark, data_dir("odd"))
     spark.sql(f"CREATE DATABASE views_test LOCATION '{_fresh('views-')}/db'")
